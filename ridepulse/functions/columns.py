@@ -125,3 +125,22 @@ def in_box(lat: Column, lon: Column, clat: Column, clon: Column, dlat: float, dl
     """Inclusive box test; false (never null) when any coordinate is null."""
     inside = (lat.between(clat - dlat, clat + dlat)) & (lon.between(clon - dlon, clon + dlon))
     return F.coalesce(inside, F.lit(False))
+
+
+def dense_grid(bounds: DataFrame, lo: str, hi: str, unit: str, name: str) -> DataFrame:
+    """Every ``unit`` ('day', 'hour' or 'minute') from ``lo`` to ``hi`` of a one-row frame.
+
+    The grid is built in two levels - days first, then the units of each day - so
+    no single array grows with the length of the time range.  ``lo`` and ``hi``
+    must already be truncated to ``unit``; a null bound gives no rows.
+    """
+    day = F.expr("INTERVAL 1 DAY")
+    days = (bounds.where(F.col(lo).isNotNull() & F.col(hi).isNotNull())
+            .select(F.explode(F.sequence(F.date_trunc("day", F.col(lo)), F.date_trunc("day", F.col(hi)),
+                                         day)).alias("_day"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi")))
+    if unit == "day":
+        return days.select(F.col("_day").alias(name))
+    step = F.expr(f"INTERVAL 1 {unit.upper()}")
+    first = F.greatest(F.col("_day"), F.col("_lo"))
+    last = F.least(F.col("_day") + day - step, F.col("_hi"))
+    return days.select(F.explode(F.sequence(first, last, step)).alias(name))

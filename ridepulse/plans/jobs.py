@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.operators import lifecycle
+from ridepulse.operators import lifecycle, operations
 from ridepulse.sources.tables import RideTables
 
 
@@ -66,3 +66,61 @@ def ride_metrics(spark, data_dir):
 
 def lifecycle_audit(spark, data_dir):
     return lifecycle.lifecycle_audit(_t(spark, data_dir).ride_events)
+
+
+# ---- operations ------------------------------------------------------------
+
+def hourly_requests_dense(spark, data_dir):
+    return operations.hourly_requests_dense(_t(spark, data_dir).ride_events)
+
+
+def hourly_request_stats(spark, data_dir):
+    return operations.hourly_request_stats(_t(spark, data_dir).ride_events)
+
+
+def counts_by_hour_of_day(spark, data_dir):
+    return operations.counts_by_hour_of_day(_t(spark, data_dir).ride_events)
+
+
+def requests_by_weekday(spark, data_dir):
+    return operations.requests_by_weekday(_t(spark, data_dir).ride_events)
+
+
+def peak_hours(spark, data_dir):
+    return operations.peak_hours(_t(spark, data_dir).ride_events)
+
+
+def busiest_days(spark, data_dir):
+    return operations.busiest_days(_t(spark, data_dir).ride_events)
+
+
+def rolling_efficiency(spark, data_dir):
+    return operations.rolling_efficiency(_t(spark, data_dir).ride_events)
+
+
+def driver_rating_tier(spark, data_dir):
+    return operations.driver_rating_tier(_t(spark, data_dir).ride_events)
+
+
+def driver_scorecard(spark, data_dir):
+    return operations.driver_scorecard(_t(spark, data_dir).ride_events)
+
+
+def driver_tier_summary(spark, data_dir):
+    return operations.driver_tier_summary(_t(spark, data_dir).ride_events)
+
+
+def driver_performance_tier(spark, data_dir):
+    return operations.driver_performance_tier(_t(spark, data_dir).drivers_dynamic)
+
+
+def driver_rollup(spark, data_dir):
+    return operations.driver_rollup(_t(spark, data_dir).ride_events)
+
+
+def weekly_tier_counts(spark, data_dir):
+    return operations.weekly_tier_counts(_t(spark, data_dir).ride_events)
+
+
+def weekly_tier_change(spark, data_dir):
+    return operations.weekly_tier_change(_t(spark, data_dir).ride_events)

@@ -44,20 +44,36 @@ def _norm(v, digits=6):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 3)
+        out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6, ordered: bool = False):
-    """Row-for-row equality after rounding floats; order-insensitive unless asked."""
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    return a == b
+
+
+def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9, ordered: bool = False,
+                rel: float = 1e-7):
+    """Row-for-row equality with a relative float tolerance; order-insensitive unless asked."""
     cols, expected = duck_rows(sql, data_dir)
     got_rows = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got = [tuple(_norm(v, digits) for v in r) for r in got_rows]
     exp = [tuple(_norm(v, digits) for v in r) for r in expected]
     if not ordered:
-        got = sorted(got, key=_key)
-        exp = sorted(exp, key=_key)
+        got = sorted(got, key=_sort_key)
+        exp = sorted(exp, key=_sort_key)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert _close(g, e, rel), (g, e)

@@ -30,3 +30,20 @@ def attach_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
     large side is never shuffled.
     """
     return df.join(F.broadcast(scalars), how="left", on=F.lit(True))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (what Spark itself uses to pick joins)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 1 << 62
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Hint a broadcast only when the estimated size is below ``max_bytes``.
+
+    Larger inputs are returned unhinted, so the planner falls back to a shuffled
+    sort-merge join (and AQE may still convert it at run time).
+    """
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

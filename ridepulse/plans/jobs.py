@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.operators import lifecycle, operations
+from ridepulse.operators import emissions, lifecycle, operations
+from ridepulse.session import work_path
 from ridepulse.sources.tables import RideTables
 
 
@@ -124,3 +125,74 @@ def weekly_tier_counts(spark, data_dir):
 
 def weekly_tier_change(spark, data_dir):
     return operations.weekly_tier_change(_t(spark, data_dir).ride_events)
+
+
+# ---- emissions -------------------------------------------------------------
+
+def _em(spark, data_dir):
+    t = _t(spark, data_dir)
+    return emissions.ride_emissions(t.ride_events, t.drivers_static)
+
+
+def ride_emissions(spark, data_dir):
+    return _em(spark, data_dir)
+
+
+def ride_emissions_by_class(spark, data_dir):
+    t = _t(spark, data_dir)
+    return emissions.ride_emissions_by_class(t.ride_events, t.drivers_static)
+
+
+def emission_totals(spark, data_dir):
+    return emissions.emission_totals(_em(spark, data_dir))
+
+
+def peak_offpeak_emissions(spark, data_dir):
+    return emissions.peak_offpeak_emissions(_em(spark, data_dir))
+
+
+def hourly_emissions_per_ride(spark, data_dir):
+    return emissions.hourly_emissions_per_ride(_em(spark, data_dir))
+
+
+def emissions_by_hour_of_day(spark, data_dir):
+    return emissions.emissions_by_hour_of_day(_em(spark, data_dir))
+
+
+def emissions_by_weekday(spark, data_dir):
+    return emissions.emissions_by_weekday(_em(spark, data_dir))
+
+
+def avg_daily_emissions(spark, data_dir):
+    return emissions.avg_daily_emissions(_em(spark, data_dir))
+
+
+def traffic_delay_pivot(spark, data_dir):
+    return emissions.traffic_delay_pivot(_em(spark, data_dir))
+
+
+def emission_hotspots(spark, data_dir):
+    return emissions.emission_hotspots(_em(spark, data_dir))
+
+
+def emission_spike_rides(spark, data_dir):
+    return emissions.emission_spike_rides(_em(spark, data_dir))
+
+
+def emission_sessions(spark, data_dir):
+    return emissions.emission_sessions(_em(spark, data_dir))
+
+
+def emission_spike_sessions(spark, data_dir):
+    return emissions.emission_spike_sessions(emissions.emission_sessions(_em(spark, data_dir)))
+
+
+def emission_filter_domains(spark, data_dir):
+    return emissions.emission_filter_domains(_em(spark, data_dir))
+
+
+def export_emissions_csv(spark, data_dir, date_range=("All", "All"), powertrain="All",
+                         traffic_level="All", area="All"):
+    path = work_path(spark, "exports", "emissions_csv")
+    return emissions.export_emissions_csv(_em(spark, data_dir), path, date_range=date_range,
+                                          powertrain=powertrain, traffic_level=traffic_level, area=area)

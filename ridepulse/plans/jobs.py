@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.operators import emissions, lifecycle, operations
+from ridepulse.operators import emissions, lifecycle, operations, profiles, specials
 from ridepulse.session import work_path
 from ridepulse.sources.tables import RideTables
 
@@ -196,3 +196,106 @@ def export_emissions_csv(spark, data_dir, date_range=("All", "All"), powertrain=
     path = work_path(spark, "exports", "emissions_csv")
     return emissions.export_emissions_csv(_em(spark, data_dir), path, date_range=date_range,
                                           powertrain=powertrain, traffic_level=traffic_level, area=area)
+
+
+# ---- special events --------------------------------------------------------
+
+def _flat_specials(spark, data_dir):
+    return specials.flatten_specials(_t(spark, data_dir).special_events)
+
+
+def _write_and_read(df: DataFrame, spark: SparkSession, *name: str) -> DataFrame:
+    """Write a snapshot table as Parquet under the work folder and return it read back."""
+    path = work_path(spark, *name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def ingest_special_events(spark, data_dir):
+    return _write_and_read(_flat_specials(spark, data_dir), spark, "tables", "special_events_flat")
+
+
+def specials_active(spark, data_dir, as_of=None):
+    return specials.specials_active(_flat_specials(spark, data_dir), as_of)
+
+
+def specials_starting_soon(spark, data_dir, as_of=None):
+    return specials.specials_starting_soon(_flat_specials(spark, data_dir), as_of)
+
+
+def specials_ending_soon(spark, data_dir, as_of=None):
+    return specials.specials_ending_soon(_flat_specials(spark, data_dir), as_of)
+
+
+def specials_ride_volumes(spark, data_dir):
+    return specials.specials_ride_volumes(_flat_specials(spark, data_dir))
+
+
+def specials_attendees_by_zone(spark, data_dir):
+    return specials.specials_attendees_by_zone(_flat_specials(spark, data_dir))
+
+
+def specials_conversion(spark, data_dir):
+    return specials.specials_conversion(_flat_specials(spark, data_dir))
+
+
+def specials_by_type(spark, data_dir):
+    return specials.specials_by_type(_flat_specials(spark, data_dir))
+
+
+def specials_duration(spark, data_dir):
+    return specials.specials_duration(_flat_specials(spark, data_dir))
+
+
+def specials_timeline(spark, data_dir):
+    return specials.specials_timeline(_flat_specials(spark, data_dir))
+
+
+# ---- profiles and population statistics -------------------------------------
+
+def _user_profiles(spark, data_dir):
+    t = _t(spark, data_dir)
+    return profiles.user_profiles(t.users_static, t.users_dynamic)
+
+
+def _driver_profiles(spark, data_dir):
+    t = _t(spark, data_dir)
+    return profiles.driver_profiles(t.drivers_static, t.drivers_dynamic)
+
+
+def user_profiles(spark, data_dir):
+    return _write_and_read(_user_profiles(spark, data_dir), spark, "tables", "user_profiles")
+
+
+def driver_profiles(spark, data_dir):
+    return _write_and_read(_driver_profiles(spark, data_dir), spark, "tables", "driver_profiles")
+
+
+def age_stats(spark, data_dir):
+    return profiles.age_stats(_user_profiles(spark, data_dir), _driver_profiles(spark, data_dir))
+
+
+def age_by_gender(spark, data_dir):
+    return profiles.age_by_gender(_user_profiles(spark, data_dir), _driver_profiles(spark, data_dir))
+
+
+def age_correlations(spark, data_dir):
+    return profiles.age_correlations(_user_profiles(spark, data_dir), _driver_profiles(spark, data_dir))
+
+
+def category_shares(spark, data_dir):
+    return profiles.category_shares(_user_profiles(spark, data_dir), _driver_profiles(spark, data_dir))
+
+
+def powertrain_crosstab(spark, data_dir):
+    return profiles.powertrain_crosstab(_driver_profiles(spark, data_dir))
+
+
+def powertrain_performance(spark, data_dir):
+    return profiles.powertrain_performance(_driver_profiles(spark, data_dir))
+
+
+def dataset_summary(spark, data_dir):
+    t = _t(spark, data_dir)
+    return profiles.dataset_summary(t.users_static, t.users_dynamic, t.drivers_static, t.drivers_dynamic,
+                                    t.ride_events, t.special_events)

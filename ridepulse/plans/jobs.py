@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridepulse.operators import emissions, lifecycle, operations, profiles, specials
 from ridepulse.session import work_path
 from ridepulse.sources.tables import RideTables
+from ridepulse.streaming import windows
 
 
 def _t(spark: SparkSession, data_dir: str) -> RideTables:
@@ -299,3 +300,45 @@ def dataset_summary(spark, data_dir):
     t = _t(spark, data_dir)
     return profiles.dataset_summary(t.users_static, t.users_dynamic, t.drivers_static, t.drivers_dynamic,
                                     t.ride_events, t.special_events)
+
+
+# ---- event-time windows and sessions ----------------------------------------
+
+def window_requests(spark, data_dir):
+    return windows.window_requests(_t(spark, data_dir).ride_events)
+
+
+def window_completions(spark, data_dir):
+    return windows.window_completions(_t(spark, data_dir).ride_events)
+
+
+def window_cancellations(spark, data_dir):
+    return windows.window_cancellations(_t(spark, data_dir).ride_events)
+
+
+def window_avg_duration(spark, data_dir):
+    return windows.window_avg_duration(_t(spark, data_dir).ride_events)
+
+
+def window_avg_surge(spark, data_dir):
+    return windows.window_avg_surge(_t(spark, data_dir).ride_events)
+
+
+def window_revenue(spark, data_dir):
+    return windows.window_revenue(_t(spark, data_dir).ride_events)
+
+
+def window_ratings(spark, data_dir):
+    return windows.window_ratings(_t(spark, data_dir).ride_events)
+
+
+def hopping_avg_fare(spark, data_dir):
+    return windows.hopping_avg_fare(_t(spark, data_dir).ride_events)
+
+
+def ride_sessions(spark, data_dir):
+    return windows.ride_sessions(_t(spark, data_dir).ride_events)
+
+
+def user_sessions(spark, data_dir):
+    return windows.user_sessions(_t(spark, data_dir).ride_events)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.operators import emissions, lifecycle, operations, profiles, specials
+from ridepulse.operators import emissions, lifecycle, operations, profiles, rules, specials, venues
 from ridepulse.session import work_path
 from ridepulse.sources.tables import RideTables
 from ridepulse.streaming import windows
@@ -342,3 +342,68 @@ def ride_sessions(spark, data_dir):
 
 def user_sessions(spark, data_dir):
     return windows.user_sessions(_t(spark, data_dir).ride_events)
+
+
+# ---- venues ----------------------------------------------------------------
+
+def enrich_ride_events(spark, data_dir):
+    t = _t(spark, data_dir)
+    return venues.enrich_ride_events(t.ride_events, t.special_events)
+
+
+def venue_direction(spark, data_dir):
+    t = _t(spark, data_dir)
+    return venues.venue_direction(t.ride_events, t.special_events)
+
+
+def venue_proximity(spark, data_dir):
+    t = _t(spark, data_dir)
+    return venues.venue_proximity(t.ride_events, t.special_events)
+
+
+# ---- business rules --------------------------------------------------------
+
+def trip_geometry(spark, data_dir):
+    return rules.trip_geometry(_t(spark, data_dir).ride_events)
+
+
+def assign_zones(spark, data_dir):
+    t = _t(spark, data_dir)
+    return rules.assign_zones(t.ride_events, t.zones)
+
+
+def fare_audit(spark, data_dir):
+    return rules.fare_audit(_t(spark, data_dir).ride_events)
+
+
+def expected_rating(spark, data_dir):
+    t = _t(spark, data_dir)
+    return rules.expected_rating(t.ride_events, t.drivers_dynamic)
+
+
+def day_type(spark, data_dir):
+    return rules.day_type(_t(spark, data_dir).ride_events)
+
+
+def demand_index(spark, data_dir):
+    t = _t(spark, data_dir)
+    return rules.demand_index(t.ride_events, t.special_events)
+
+
+def demand_forecast(spark, data_dir):
+    t = _t(spark, data_dir)
+    return rules.demand_forecast(t.ride_events, t.special_events)
+
+
+def traffic_index(spark, data_dir):
+    t = _t(spark, data_dir)
+    return rules.traffic_index(t.ride_events, t.special_events)
+
+
+def surge_pricing(spark, data_dir):
+    t = _t(spark, data_dir)
+    return rules.surge_pricing(t.ride_events, t.special_events, t.drivers_static)
+
+
+def vehicle_class(spark, data_dir):
+    return rules.vehicle_class(_t(spark, data_dir).drivers_static)

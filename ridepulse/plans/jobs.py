@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.operators import emissions, lifecycle, operations, profiles, rules, specials, venues
+from ridepulse.operators import emissions, fraud, lifecycle, operations, profiles, rules, specials, venues
 from ridepulse.session import work_path
 from ridepulse.sources.tables import RideTables
 from ridepulse.streaming import windows
@@ -407,3 +407,29 @@ def surge_pricing(spark, data_dir):
 
 def vehicle_class(spark, data_dir):
     return rules.vehicle_class(_t(spark, data_dir).drivers_static)
+
+
+# ---- fraud -----------------------------------------------------------------
+
+def fraud_circular_rides(spark, data_dir):
+    return fraud.fraud_circular_rides(_t(spark, data_dir).ride_events)
+
+
+def fraud_impossible_trips(spark, data_dir):
+    return fraud.fraud_impossible_trips(_t(spark, data_dir).ride_events)
+
+
+def fraud_fake_surge(spark, data_dir):
+    return fraud.fraud_fake_surge(_t(spark, data_dir).ride_events)
+
+
+def fraud_collusion(spark, data_dir):
+    return fraud.fraud_collusion(_t(spark, data_dir).ride_events)
+
+
+def fraud_rating_manipulation(spark, data_dir):
+    return fraud.fraud_rating_manipulation(_t(spark, data_dir).ride_events)
+
+
+def fraud_watchlist_report(spark, data_dir):
+    return fraud.fraud_watchlist_report(_t(spark, data_dir).ride_events)

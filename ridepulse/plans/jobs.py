@@ -9,11 +9,15 @@ session's checkpoint folder and return the rows read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridepulse.operators import emissions, fraud, lifecycle, operations, profiles, rules, specials, venues
 from ridepulse.session import work_path
-from ridepulse.sources.tables import RideTables
-from ridepulse.streaming import windows
+from ridepulse.sources import avro, sinks
+from ridepulse.sources.kafka import topic_file_source
+from ridepulse.sources.schemas import RIDE_EVENT
+from ridepulse.sources.tables import RideTables, table_path
+from ridepulse.streaming import consumer, vectors, windows
 
 
 def _t(spark: SparkSession, data_dir: str) -> RideTables:
@@ -433,3 +437,59 @@ def fraud_rating_manipulation(spark, data_dir):
 
 def fraud_watchlist_report(spark, data_dir):
     return fraud.fraud_watchlist_report(_t(spark, data_dir).ride_events)
+
+
+# ---- topic ingestion, user vectors and the stream consumer ------------------
+
+def ingest_ride_messages(spark, data_dir):
+    """Backfill the ride topic into the flat rides table (restartable), then read it."""
+    paths = consumer.ConsumerPaths(work_path(spark, "streams", "ingest_ride_messages"))
+    messages = topic_file_source(spark, table_path(data_dir, "ride_messages"))
+    consumer.start_rides_ingest(messages, paths).awaitTermination()
+    return consumer.read_flat_rides(spark, paths)
+
+
+def late_event_audit(spark, data_dir):
+    decoded = avro.decode_ride_messages(_t(spark, data_dir).ride_messages)
+    return consumer.late_event_audit(decoded)
+
+
+def user_vectors(spark, data_dir):
+    t = _t(spark, data_dir)
+    return vectors.user_vectors(t.ride_events, t.users_static)
+
+
+def user_vectors_health(spark, data_dir):
+    return vectors.user_vectors_health(user_vectors(spark, data_dir))
+
+
+def latest_user_vectors(spark, data_dir):
+    """Merge all windows into the per-user snapshot, commit it as a new version and read it back."""
+    root = work_path(spark, "tables", "user_vectors_latest")
+    merged = vectors.merge_latest(sinks.read_snapshot(spark, root), user_vectors(spark, data_dir))
+    sinks.write_snapshot(merged, root)
+    return sinks.read_snapshot(spark, root)
+
+
+def ride_stream_consumer(spark, data_dir):
+    """Run the whole consumer as a backfill; return the user vectors of the whole decoded topic."""
+    t = _t(spark, data_dir)
+    messages = topic_file_source(spark, table_path(data_dir, "ride_messages"))
+    run = consumer.run_consumer(spark, messages, table_path(data_dir, "special_events"), t.users_static,
+                                work_path(spark, "streams", "ride_stream_consumer"))
+    flat = consumer.read_flat_rides(spark, run["paths"])
+    return vectors.user_vectors(flat, t.users_static)
+
+
+def publish_ride_events(spark, data_dir):
+    """Encode every schema-valid ride event as a (key, value) topic record."""
+    enc = avro.encode_ride_events(_t(spark, data_dir).ride_events)
+    return enc.where(F.col("encode_error").isNull()).select(F.encode("ride_id", "UTF-8").alias("key"), "value")
+
+
+def export_rides_avro(spark, data_dir):
+    """Write ride events as Avro container files and read them back."""
+    path = work_path(spark, "exports", "rides_avro")
+    sinks.write_ride_events_avro(_t(spark, data_dir).ride_events, path)
+    back = sinks.read_ride_events_avro(spark, path)
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RIDE_EVENT.fields])

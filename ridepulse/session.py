@@ -63,3 +63,34 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "ridepulse", *parts, uuid.uuid4().hex)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (for Arrow-batched Python steps).
+
+    The package folder is zipped once per Spark context and added with
+    ``addPyFile``, which Spark distributes to every executor.  Deployments that
+    install the package on the executors get the same result.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    import ridepulse
+
+    root = os.path.dirname(os.path.abspath(ridepulse.__file__))
+    folder = tempfile.mkdtemp(prefix="ridepulse-pkg-")
+    path = os.path.join(folder, "ridepulse.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("ridepulse", os.path.relpath(full, root)))
+    sc.addPyFile(path)
+    _SHIPPED.add(key)

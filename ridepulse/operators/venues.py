@@ -153,22 +153,35 @@ FROM e LEFT JOIN b USING (rid)
 """
 
 
-def venue_direction(events: DataFrame, specials: DataFrame, half: tuple[float, float] = RELATION_BOX) -> DataFrame:
-    """leaving / coming per row from the last venue of each event type (first type wins)."""
+def with_venue_direction(events: DataFrame, specials: DataFrame,
+                         half: tuple[float, float] = RELATION_BOX) -> DataFrame:
+    """Add ``direction`` (leaving / coming) and ``event_name`` (the venue type) to every row.
+
+    Venues are deduplicated and reduced to the last venue of each event type in
+    arrivals order; types are taken in the order of their first venue, and the
+    first type whose box holds the pickup (leaving) or else the dropoff (coming)
+    wins.  A null endpoint is outside every box.
+    """
     v = venues(specials, distinct=True)
-    # Last venue of each type in arrivals order; types ordered by their first venue.
     per_type = v.groupBy("v_type").agg(
         F.max_by(F.struct("v_lat", "v_lon"), "v_order").alias("_last"), F.min("v_order").alias("t_order"))
     kept = per_type.select("v_type", "t_order", F.col("_last.v_lat").alias("v_lat"),
                            F.col("_last.v_lon").alias("v_lon"))
     cells = venue_cells(kept, half, ["t_order", "v_type", "v_lat", "v_lon"])
-    r = _attach_candidates(_endpoints(events.select("event_id", "pickup_location", "dropoff_location")), cells, half)
+    r = _attach_candidates(_endpoints(events), cells, half)
     tagged = F.transform("_cand", lambda x: F.struct(
         x["t_order"].alias("o"), x["v_type"].alias("n"),
         F.when(_p_in(x, half), "leaving").when(_d_in(x, half), "coming").alias("d")))
     first = F.array_min(F.filter(tagged, lambda s: s["d"].isNotNull()))
-    return r.withColumn("_f", first).select("event_id", F.col("_f.d").alias("direction"),
-                                            F.col("_f.n").alias("event_name"))
+    return (r.withColumn("_f", first)
+            .withColumn("direction", F.col("_f.d")).withColumn("event_name", F.col("_f.n"))
+            .drop("_f", "_cand", "_plat", "_plon", "_dlat", "_dlon"))
+
+
+def venue_direction(events: DataFrame, specials: DataFrame, half: tuple[float, float] = RELATION_BOX) -> DataFrame:
+    """leaving / coming per row from the last venue of each event type (first type wins)."""
+    slim = events.select("event_id", "pickup_location", "dropoff_location")
+    return with_venue_direction(slim, specials, half).select("event_id", "direction", "event_name")
 
 
 VENUE_DIRECTION_SQL = """

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.operators import emissions, fraud, lifecycle, operations, profiles, rules, specials, venues
-from ridepulse.session import work_path
+from ridepulse.operators import (
+    emissions, fraud, lifecycle, operations, outliers, profiles, rules, segments, specials, venues,
+)
+from ridepulse.session import registry_path, work_path
 from ridepulse.sources import avro, sinks
 from ridepulse.sources.kafka import topic_file_source
 from ridepulse.sources.schemas import RIDE_EVENT
@@ -493,3 +495,138 @@ def export_rides_avro(spark, data_dir):
     sinks.write_ride_events_avro(_t(spark, data_dir).ride_events, path)
     back = sinks.read_ride_events_avro(spark, path)
     return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RIDE_EVENT.fields])
+
+
+# ---- customer segmentation -------------------------------------------------
+
+def user_features(spark, data_dir):
+    t = _t(spark, data_dir)
+    return segments.user_features(t.ride_events, t.special_events)
+
+
+def _matrix(spark, data_dir):
+    t = _t(spark, data_dir)
+    return segments.user_feature_matrix(t.ride_events, t.special_events, t.users_static)
+
+
+def user_feature_matrix(spark, data_dir):
+    return _matrix(spark, data_dir)
+
+
+def user_ride_metrics(spark, data_dir):
+    t = _t(spark, data_dir)
+    return segments.user_ride_metrics(t.users_static, t.ride_events)
+
+
+def rule_segments(spark, data_dir):
+    t = _t(spark, data_dir)
+    return segments.rule_segments(segments.user_ride_metrics(t.users_static, t.ride_events), t.users_static)
+
+
+def _segments(spark, data_dir, k=4):
+    m = _matrix(spark, data_dir).persist()
+    return m, segments.kmeans_segments(m, k=k)
+
+
+def kmeans_segments(spark, data_dir):
+    return _segments(spark, data_dir)[1]
+
+
+def cluster_centroids(spark, data_dir):
+    m, seg = _segments(spark, data_dir)
+    return segments.cluster_centroids(m, seg)
+
+
+def segment_distribution(spark, data_dir):
+    return segments.segment_distribution(_segments(spark, data_dir)[1], k=4)
+
+
+def cluster_deviation(spark, data_dir):
+    t = _t(spark, data_dir)
+    seg = _segments(spark, data_dir)[1]
+    return segments.cluster_deviation(seg, segments.user_ride_metrics(t.users_static, t.ride_events), t.ride_events)
+
+
+def kmeans_select_k(spark, data_dir):
+    return segments.kmeans_select_k(_matrix(spark, data_dir))
+
+
+def train_segmentation_models(spark, data_dir, k=4):
+    """Fit scaler and clustering once, save them, reload them and score all users with the loaded model."""
+    root = work_path(spark, "models", "segmentation")
+    m = _matrix(spark, data_dir).persist()
+    loaded = segments.load_segmentation(spark, root)
+    if loaded is None or loaded["k"] != k:
+        segments.save_segmentation(spark, segments.fit_segmentation(m, k=k), root)
+        loaded = segments.load_segmentation(spark, root)
+    return segments.assign_segments(m, loaded["scaler"], loaded["centroids"])
+
+
+# ---- outliers --------------------------------------------------------------
+
+def outlier_features(spark, data_dir):
+    ev = _t(spark, data_dir).ride_events
+    return outliers.outlier_features(ev, outliers.fit_traffic_codes(ev))
+
+
+def _fit_and_save_forest(spark, data_dir):
+    ev = _t(spark, data_dir).ride_events
+    codes = outliers.fit_traffic_codes(ev)
+    feats = outliers.outlier_features(ev, codes).persist()
+    model = outliers.fit_isolation_forest(feats)
+    version = sinks.write_version_folder(registry_path(spark, "outlier_forest", data_dir))
+    outliers.save_forest(spark, model, codes, version)
+    return feats, model
+
+
+def isolation_forest(spark, data_dir):
+    """Fit the forest, save it with the traffic codes, and score every completed ride."""
+    feats, model = _fit_and_save_forest(spark, data_dir)
+    return outliers.isolation_forest_scores(feats, model)
+
+
+def outlier_model_roundtrip(spark, data_dir):
+    """Score with the saved forest and codes; fit and save first when none is saved or it is stale."""
+    root = registry_path(spark, "outlier_forest", data_dir)
+    latest = sinks.latest_version_folder(spark, root, marker="metadata")
+    loaded = outliers.load_forest(spark, latest) if latest else None
+    if loaded is None or loaded[0].features != outliers.OUTLIER_FEATURES:
+        _fit_and_save_forest(spark, data_dir)
+        loaded = outliers.load_forest(spark, sinks.latest_version_folder(spark, root, marker="metadata"))
+    model, codes = loaded
+    feats = outliers.outlier_features(_t(spark, data_dir).ride_events, codes)
+    return outliers.isolation_forest_scores(feats, model)
+
+
+def outlier_explanations(spark, data_dir):
+    feats, model = _fit_and_save_forest(spark, data_dir)
+    scores = outliers.isolation_forest_scores(feats, model)
+    return outliers.outlier_explanations(feats, scores, model)
+
+
+def outlier_ride_table(spark, data_dir):
+    feats, model = _fit_and_save_forest(spark, data_dir)
+    scores = outliers.isolation_forest_scores(feats, model)
+    return outliers.outlier_ride_table(scores, _t(spark, data_dir).ride_events)
+
+
+def outliers_iqr(spark, data_dir):
+    return outliers.outliers_iqr(_t(spark, data_dir).ride_events)
+
+
+def outliers_zscore(spark, data_dir):
+    return outliers.outliers_zscore(_t(spark, data_dir).ride_events)
+
+
+def outliers_multi_metric(spark, data_dir):
+    return outliers.outliers_multi_metric(_t(spark, data_dir).ride_events)
+
+
+def user_outlier_rates(spark, data_dir):
+    t = _t(spark, data_dir)
+    return outliers.user_outlier_rates(segments.user_features(t.ride_events, t.special_events),
+                                       outliers.outliers_multi_metric(t.ride_events))
+
+
+def outlier_rate_summary(spark, data_dir):
+    return outliers.outlier_rate_summary(outliers.outliers_multi_metric(_t(spark, data_dir).ride_events))

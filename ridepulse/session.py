@@ -94,3 +94,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("ridepulse", os.path.relpath(full, root)))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def registry_path(spark: SparkSession, name: str, key: str) -> str:
+    """A stable folder for saved models of one kind and one dataset, under the checkpoint folder."""
+    import hashlib
+
+    base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = base[len("file:"):]
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
+    return os.path.join(base, "ridepulse", "models", name, digest)

@@ -54,6 +54,24 @@ def read_snapshot(spark: SparkSession, root: str, schema=None) -> DataFrame | No
     return reader.parquet(versions[-1])
 
 
+def write_version_folder(root: str) -> str:
+    """Path of a new version folder under ``root`` (names sort by creation time)."""
+    return f"{root.rstrip('/')}/version={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version_folder(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """The newest version folder under ``root`` that holds ``marker`` (a file or a folder)."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return None
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)):
+            best = st.getPath().toString() if best is None or st.getPath().toString() > best else best
+    return best
+
+
 def valid_ride_events(events: DataFrame) -> DataFrame:
     return events.where(F.col("event_type").isin(RIDE_EVENT_SYMBOLS))
 

@@ -630,3 +630,24 @@ def user_outlier_rates(spark, data_dir):
 
 def outlier_rate_summary(spark, data_dir):
     return outliers.outlier_rate_summary(outliers.outliers_multi_metric(_t(spark, data_dir).ride_events))
+
+
+# ---- dashboards ------------------------------------------------------------
+
+def operations_dashboard_refresh(spark, data_dir):
+    """All operations figures from every ride file of the folder."""
+    from ridepulse.plans import dashboards
+    from ridepulse.sources.schemas import RIDE_EVENT
+    from ridepulse.sources.tables import scan_glob
+
+    rides = scan_glob(spark, f"{data_dir.rstrip('/')}/ride_events*.parquet", schema=RIDE_EVENT)
+    return dashboards.operations_dashboard_refresh(rides)
+
+
+def emissions_dashboard_refresh(spark, data_dir, date_range=("All", "All"), powertrain="All",
+                                traffic_level="All", area="All"):
+    """All carbon footprint figures for the chosen filters (all disabled by default)."""
+    from ridepulse.plans import dashboards
+
+    return dashboards.emissions_dashboard_refresh(_em(spark, data_dir), date_range=date_range,
+                                                  powertrain=powertrain, traffic_level=traffic_level, area=area)

@@ -106,10 +106,13 @@ def event_relation(events: DataFrame, specials: DataFrame, half: tuple[float, fl
     v = venues(specials)
     cells = venue_cells(v, half, ["v_order", "v_name", "v_lat", "v_lon"])
     r = _attach_candidates(_endpoints(events), cells, half)
+    complete = (F.col("_plat").isNotNull() & F.col("_plon").isNotNull() & F.col("_dlat").isNotNull()
+                & F.col("_dlon").isNotNull())
     rel = F.transform("_cand", lambda x: F.struct(
         x["v_order"].alias("o"), x["v_name"].alias("n"),
-        F.when(_p_in(x, half) & ~_d_in(x, half), "from_event").when(_d_in(x, half) & ~_p_in(x, half), "to_event").alias("r")))
-    best = F.array_max(F.filter(rel, lambda s: s["r"].isNotNull()))
+        F.when(_p_in(x, half) & ~_d_in(x, half), "from_event")
+        .when(_d_in(x, half) & ~_p_in(x, half), "to_event").alias("r")))
+    best = F.when(complete, F.array_max(F.filter(rel, lambda s: s["r"].isNotNull())))
     return (r.withColumn("_best", best)
             .withColumn("event_relation", F.coalesce(F.col("_best.r"), F.lit("none")))
             .withColumn("event_name", F.col("_best.n"))
@@ -139,11 +142,12 @@ e AS (SELECT row_number() OVER () AS rid, event_id, ride_id, "timestamp", pickup
              pickup_location.longitude AS plon, dropoff_location.latitude AS dlat, dropoff_location.longitude AS dlon
       FROM ride_events),
 m AS (SELECT e.rid, vo.v_order, vo.v_name,
+             plat IS NOT NULL AND plon IS NOT NULL AND dlat IS NOT NULL AND dlon IS NOT NULL AS complete,
              coalesce(plat BETWEEN v_lat - 0.004949 AND v_lat + 0.004949 AND plon BETWEEN v_lon - 0.00059 AND v_lon + 0.00059, false) AS pin,
              coalesce(dlat BETWEEN v_lat - 0.004949 AND v_lat + 0.004949 AND dlon BETWEEN v_lon - 0.00059 AND v_lon + 0.00059, false) AS din
       FROM e, vo),
 b AS (SELECT rid, arg_max(CASE WHEN pin THEN 'from_event' ELSE 'to_event' END, v_order) AS rel, arg_max(v_name, v_order) AS nm
-      FROM m WHERE pin <> din GROUP BY rid)
+      FROM m WHERE pin <> din AND complete GROUP BY rid)
 SELECT event_id, ride_id, "timestamp", month("timestamp")::INTEGER AS month, day("timestamp")::INTEGER AS day,
        hour("timestamp")::INTEGER AS hour, (dayofweek("timestamp") + 1)::INTEGER AS day_of_week,
        dayofyear("timestamp")::INTEGER AS day_of_year,

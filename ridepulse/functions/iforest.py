@@ -9,6 +9,9 @@ ceil(log2(sample size)) is reached.  A point's path length is the depth of its
 leaf plus c(leaf size), the average path length of an unsuccessful search in a
 binary search tree of that size.
 
+Each split node also records the range of its split feature over the node's
+training sample (``lo``, ``hi``), which the saved node table keeps for inspection.
+
 Explanations are path-dependent TreeSHAP (Lundberg, Erion and Lee 2018,
 Algorithm 2) of the path length, evaluated for a whole batch at once: the tree
 walk is shared by all rows and only the one-fractions differ per row.
@@ -21,7 +24,8 @@ import math
 import numpy as np
 
 EULER_GAMMA = 0.5772156649015329
-NODE_FIELDS = ["node", "feature", "threshold", "left", "right", "size", "depth"]
+NODE_FIELDS = ["node", "feature", "threshold", "left", "right", "size", "depth", "lo", "hi"]
+FLOAT_FIELDS = {"threshold", "lo", "hi"}
 
 
 def c_factor(n) -> np.ndarray:
@@ -40,7 +44,7 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[s
 
     def grow(idx: np.ndarray, depth: int) -> int:
         nid = len(cols["node"])
-        for k, v in zip(NODE_FIELDS, (nid, -1, 0.0, -1, -1, len(idx), depth)):
+        for k, v in zip(NODE_FIELDS, (nid, -1, 0.0, -1, -1, len(idx), depth, 0.0, 0.0)):
             cols[k].append(v)
         if depth >= max_depth or len(idx) <= 1:
             return nid
@@ -53,6 +57,7 @@ def grow_tree(X: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[s
         t = float(rng.uniform(lo[f], hi[f]))
         go_left = sub[:, f] <= t
         cols["feature"][nid], cols["threshold"][nid] = f, t
+        cols["lo"][nid], cols["hi"][nid] = float(lo[f]), float(hi[f])
         cols["left"][nid] = grow(idx[go_left], depth + 1)
         cols["right"][nid] = grow(idx[~go_left], depth + 1)
         return nid
@@ -70,7 +75,7 @@ def path_lengths(tree: dict[str, np.ndarray], X: np.ndarray) -> np.ndarray:
     rows = np.arange(len(X))
     node = np.zeros(len(X), dtype=np.int64)
     feature, threshold, left, right = tree["feature"], tree["threshold"], tree["left"], tree["right"]
-    for _ in range(int(tree["depth"].max()) + 1):
+    for _ in range(len(feature)):
         f = feature[node]
         internal = f >= 0
         if not internal.any():

@@ -182,7 +182,7 @@ FROM a
 # ---------------------------------------------------------------- isolation forest
 
 TREE_SCHEMA = T.StructType([T.StructField("tree", T.IntegerType())] + [
-    T.StructField(n, T.DoubleType() if n == "threshold" else T.IntegerType()) for n in iforest.NODE_FIELDS])
+    T.StructField(n, T.DoubleType() if n in iforest.FLOAT_FIELDS else T.IntegerType()) for n in iforest.NODE_FIELDS])
 
 
 def _grow_group(seed: int, max_depth: int):
@@ -193,7 +193,7 @@ def _grow_group(seed: int, max_depth: int):
         t = iforest.grow_tree(X, np.random.default_rng([seed, tree_id]), max_depth)
         out = pd.DataFrame({k: t[k] for k in iforest.NODE_FIELDS})
         out.insert(0, "tree", tree_id)
-        return out.astype({"tree": "int32", **{k: ("float64" if k == "threshold" else "int32")
+        return out.astype({"tree": "int32", **{k: ("float64" if k in iforest.FLOAT_FIELDS else "int32")
                                                for k in iforest.NODE_FIELDS}})
     return grow
 
@@ -214,7 +214,7 @@ class IsolationForestModel:
         trees = []
         for tid in sorted(by_tree):
             nodes = sorted(by_tree[tid], key=lambda r: r["node"])
-            trees.append({k: np.array([n[k] for n in nodes], dtype=float if k == "threshold" else np.int64)
+            trees.append({k: np.array([n[k] for n in nodes], dtype=float if k in iforest.FLOAT_FIELDS else np.int64)
                           for k in iforest.NODE_FIELDS})
         return cls(trees, **kw)
 
@@ -222,7 +222,7 @@ class IsolationForestModel:
         out = []
         for tid, t in enumerate(self.trees):
             for i in range(len(t["node"])):
-                out.append((tid, *[float(t[k][i]) if k == "threshold" else int(t[k][i])
+                out.append((tid, *[float(t[k][i]) if k in iforest.FLOAT_FIELDS else int(t[k][i])
                                    for k in iforest.NODE_FIELDS]))
         return out
 

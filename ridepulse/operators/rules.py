@@ -324,10 +324,14 @@ def _product_covering(arr: str, t: Column) -> Column:
     return F.aggregate(hit, F.lit(1.0), lambda acc, x: acc * x["f"])
 
 
-def demand_multiplier(t: Column) -> Column:
-    """Hourly factor for the day type x weekday factor x month factor (events excluded)."""
-    date = F.to_date(t)
-    return (_hourly(HOURLY_DEMAND, day_type_of(date), F.hour(t)) * _lookup(WEEKDAY_DEMAND, F.weekday(t))
+def demand_multiplier(t: Column, day_type: Column | None = None) -> Column:
+    """Hourly factor for the day type x weekday factor x month factor (events excluded).
+
+    Pass a precomputed ``day_type`` column to keep the holiday calendar out of
+    every factor lookup.
+    """
+    kind = day_type if day_type is not None else day_type_of(F.to_date(t))
+    return (_hourly(HOURLY_DEMAND, kind, F.hour(t)) * _lookup(WEEKDAY_DEMAND, F.weekday(t))
             * _lookup(MONTH_DEMAND, F.month(t) - 1))
 
 
@@ -337,16 +341,21 @@ def _activity_hours(events: DataFrame) -> DataFrame:
     return dense_grid(b, "lo", "hi", "hour", "hour_start")
 
 
+def _with_day_type(df: DataFrame, ts: str) -> DataFrame:
+    return df.withColumn("_day_type", day_type_of(F.to_date(F.col(ts))))
+
+
 def demand_index(events: DataFrame, specials: DataFrame) -> DataFrame:
     """Expected demand multiplier of every hour of the ride activity range.
 
     City-wide weather events covering the hour multiply it by their demand factor;
     venue events are area-specific and leave the city-wide index unchanged.
     """
-    hours = _activity_hours(events).join(_event_windows(specials), how="left", on=F.lit(True))
+    hours = _with_day_type(_activity_hours(events), "hour_start").join(
+        _event_windows(specials), how="left", on=F.lit(True))
     t = F.col("hour_start")
-    base = demand_multiplier(t)
-    return hours.select("hour_start", day_type_of(F.to_date(t)).alias("day_type"), base.alias("base_multiplier"),
+    base = demand_multiplier(t, F.col("_day_type"))
+    return hours.select("hour_start", F.col("_day_type").alias("day_type"), base.alias("base_multiplier"),
                         (base * _product_covering("_weather", t)).alias("demand_multiplier"))
 
 
@@ -359,16 +368,17 @@ def demand_forecast(events: DataFrame, specials: DataFrame, base_demand: float =
     hi = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("hi")) / step) * step)
     grid = b.select(F.explode(F.sequence(lo, hi, F.expr(f"INTERVAL {granularity_minutes} MINUTES")))
                     .alias("interval_start"))
-    ev = _event_windows(specials)
-    g = grid.join(ev, how="left", on=F.lit(True))
-    samples = [F.col("interval_start") + F.expr(f"INTERVAL {int(i * step / 4)} SECONDS") for i in range(4)]
-    mults = [demand_multiplier(s) * _product_covering("_weather", s) for s in samples]
-    avg = sum(mults[1:], mults[0]) / 4.0
-    expected = F.floor(F.lit(base_demand) * avg * (granularity_minutes / 60.0)).cast("bigint")
+    offsets = F.array(*[F.lit(int(i * step / 4)) for i in range(4)])
+    samples = grid.select("interval_start", F.explode(offsets).alias("_off")).withColumn(
+        "_t", F.timestamp_seconds(F.unix_seconds("interval_start") + F.col("_off")))
+    samples = _with_day_type(samples, "_t").join(_event_windows(specials), how="left", on=F.lit(True))
+    mult = demand_multiplier(F.col("_t"), F.col("_day_type")) * _product_covering("_weather", F.col("_t"))
+    per = samples.groupBy("interval_start").agg(F.avg(mult).alias("avg_multiplier"))
+    expected = F.floor(F.lit(base_demand) * F.col("avg_multiplier") * (granularity_minutes / 60.0)).cast("bigint")
     observed = (events.where(is_type(REQUESTED))
                 .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / step) * step).alias("interval_start"))
                 .agg(F.count(F.lit(1)).alias("observed_requests")))
-    return (g.select("interval_start", avg.alias("avg_multiplier"), expected.alias("expected_rides"))
+    return (per.select("interval_start", "avg_multiplier", expected.alias("expected_rides"))
             .join(observed, "interval_start", "left")
             .select("interval_start", "avg_multiplier", "expected_rides",
                     F.coalesce("observed_requests", F.lit(0)).cast("bigint").alias("observed_requests")))
@@ -409,9 +419,10 @@ def surge_pricing(events: DataFrame, specials: DataFrame, drivers_static: DataFr
             .groupBy(F.window("timestamp", window).alias("w"))
             .agg(F.count_distinct("driver_id").alias("busy_drivers"), F.count(F.lit(1)).alias("assignments")))
     ev = _event_windows(specials)
-    j = busy.join(fleet, how="left", on=F.lit(True)).join(ev, how="left", on=F.lit(True))
+    j = _with_day_type(busy.withColumn("_ws", F.col("w.start")), "_ws").join(fleet, how="left", on=F.lit(True))
+    j = j.join(ev, how="left", on=F.lit(True))
     t = F.col("w.start")
-    demand = demand_multiplier(t) * _product_covering("_weather", t)
+    demand = demand_multiplier(t, F.col("_day_type")) * _product_covering("_weather", t)
     free = F.col("fleet") - F.col("busy_drivers")
     raw = 1.0 + F.least(F.lit(2.0), F.greatest(F.lit(0.0), (demand - 1.0) + 0.5 / free.cast("double")))
     surge = F.when(free <= 0, F.lit(3.0)).otherwise(F.round(raw, 1))

@@ -133,3 +133,25 @@ def test_saved_segmentation_round_trip(spark, clustered):
     loaded = segments.load_segmentation(spark, path)
     again = segments.assign_segments(m, loaded["scaler"], loaded["centroids"])
     assert again.exceptAll(seg).count() == 0
+
+
+def test_silhouette_matches_mllib(spark, clustered):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.functions import array_to_vector
+
+    m, fitted, _ = clustered
+    scaled = segments.standardize(m, fitted["scaler"]).select("scaled")
+    fits = segments.multi_kmeans(scaled, [(3, 1), (5, 2)])
+    mine = segments.squared_silhouettes(scaled, fits)
+    for f, s in zip(fits, mine):
+        pred = scaled.withColumn("c", segments._assign(scaled, [list(c) for c in f["centers"]]).cast("double"))
+        ref = ClusteringEvaluator(featuresCol="v", predictionCol="c").evaluate(
+            pred.select(array_to_vector("scaled").alias("v"), "c"))
+        assert s == pytest.approx(ref, abs=1e-9)
+
+
+def test_select_k_marks_one_choice(spark, clustered):
+    m, _, _ = clustered
+    rows = segments.kmeans_select_k(m, k_values=range(2, 5), n_init=2, max_iter=10).collect()
+    assert [r.k for r in rows] == [2, 3, 4] and sum(r.chosen for r in rows) == 1
+    assert rows[0].inertia_drop == 0.0

@@ -283,22 +283,27 @@ def decode_ride_messages(messages: DataFrame) -> DataFrame:
 
 
 def _encode_batches(batches):
+    """Encode Arrow batches of flat columns (record null flags included) to datums."""
     for batch in batches:
-        rows = batch.to_pylist()
-        out, ok = [], []
-        for r in rows:
-            ts = r.get("timestamp")
+        cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
+        n_rows = batch.num_rows
+        out, err = [None] * n_rows, [None] * n_rows
+        for i in range(n_rows):
             try:
-                if ts is None:
+                row = {}
+                for name, kind, _nullable, leaves in LAYOUT:
+                    if kind == "record":
+                        row[name] = None if cols[f"{name}__null"][i] else {
+                            leaf: cols[f"{name}__{leaf}"][i] for leaf, _lk, _lo in leaves}
+                    else:
+                        row[name] = cols[name][i]
+                if row["timestamp"] is None:
                     raise ValueError("timestamp is required")
-                r = dict(r, timestamp=int(ts))
-                out.append(encode_ride_event(r))
-                ok.append(None)
+                out[i] = encode_ride_event(row)
             except (ValueError, TypeError, OverflowError, struct.error) as ex:
-                out.append(None)
-                ok.append(str(ex))
+                err[i] = str(ex)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("ride_id"), pa.array(out, type=pa.binary()), pa.array(ok, type=pa.string())],
+            [batch.column("ride_id"), pa.array(out, type=pa.binary()), pa.array(err, type=pa.string())],
             names=["ride_id", "value", "encode_error"])
 
 
@@ -308,8 +313,15 @@ ENCODED = T.StructType([T.StructField("ride_id", T.StringType()), T.StructField(
 
 def encode_ride_events(events: DataFrame) -> DataFrame:
     """Encode nested ride events to (ride_id, value, encode_error); the timestamp goes as epoch millis."""
-    cols = [F.unix_millis(F.col(f.name)).alias(f.name) if f.name == "timestamp" else F.col(f.name)
-            for f in RIDE_EVENT.fields]
+    cols = []
+    for f in RIDE_EVENT.fields:
+        if isinstance(f.dataType, T.StructType):
+            cols.append(F.col(f.name).isNull().alias(f"{f.name}__null"))
+            cols += [F.col(f"{f.name}.{leaf.name}").alias(f"{f.name}__{leaf.name}") for leaf in f.dataType.fields]
+        elif f.name == "timestamp":
+            cols.append(F.unix_millis(F.col(f.name)).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
     ship_package(events.sparkSession)
     src = events.select(*cols)
     return src.mapInArrow(_encode_batches, ENCODED)

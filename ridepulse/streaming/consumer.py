@@ -115,10 +115,22 @@ def start_specials_ingest(spark: SparkSession, specials_source: str, paths: Cons
     return w.start()
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large aggregation state in RocksDB (off-heap, spill-friendly) unless a provider is chosen."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def start_user_vectors(messages: DataFrame, users_static: DataFrame, paths: ConsumerPaths,
                        watermark: str = DEFAULT_WATERMARK, available_now: bool = True,
                        name: str = "user_vectors") -> StreamingQuery:
     """Append closed user windows to the user vectors table."""
+    use_rocksdb_state(messages.sparkSession)
     flat = good_rows(decode_ride_messages(messages))
     vec = user_vectors(flat, users_static, watermark=watermark)
     w = (vec.writeStream.queryName(name).format("parquet").option("path", paths.vectors)

@@ -109,3 +109,20 @@ WHERE event_type IN ('RIDE_REQUESTED', 'DRIVER_ASSIGNED', 'RIDE_STARTED', 'RIDE_
                      'RIDE_CANCELED_BY_DRIVER', 'DRIVER_ARRIVED', 'PAYMENT_COMPLETED', 'USER_RATED_DRIVER',
                      'DRIVER_RATED_USER')
 """
+
+
+def json_to_avro(spark: SparkSession, json_path: str, schema, avro_schema_json: str, out_path: str,
+                 timestamp_columns: tuple[str, ...] = (), json_lines: bool = False) -> DataFrame:
+    """Convert JSON to Avro container files under a named schema.
+
+    By default each input file holds one JSON array of records (the generator's
+    output); ``json_lines=True`` reads one record per line instead.  ``schema``
+    is the Spark schema used to read the JSON; timestamp columns are written as
+    epoch milliseconds when the Avro schema says timestamp-millis.  Returns the
+    written rows read back.
+    """
+    df = spark.read.schema(schema).option("multiLine", not json_lines).json(json_path)
+    for c in timestamp_columns:
+        df = df.withColumn(c, F.col(c).cast("timestamp"))
+    df.write.format(AVRO_FORMAT).option("avroSchema", avro_schema_json).mode("errorifexists").save(out_path)
+    return spark.read.format(AVRO_FORMAT).option("avroSchema", avro_schema_json).load(out_path)

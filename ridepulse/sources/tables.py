@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridepulse.sources.schemas import TABLE_SCHEMAS
 
@@ -107,7 +108,34 @@ def scan_glob(spark: SparkSession, pattern: str, schema=None, fallback: str | No
     return out
 
 
-def conform_columns(df: DataFrame, defaults: dict) -> DataFrame:
-    """Add absent columns with a default value (the dashboards' tolerant loading)."""
+def conform_columns(df: DataFrame, defaults: dict, types: dict | None = None) -> DataFrame:
+    """Tolerant loading: add absent columns with a default and type the given ones.
+
+    ``types`` maps a column to a Spark type name; values that do not parse
+    become null (``try_cast``) instead of failing the job.
+    """
     missing = {c: F.lit(v) for c, v in defaults.items() if c not in df.columns}
-    return df.withColumns(missing) if missing else df
+    out = df.withColumns(missing) if missing else df
+    for c, t in (types or {}).items():
+        if c in out.columns:
+            out = out.withColumn(c, F.col(c).try_cast(t))
+    return out
+
+
+# Defaults the analytics pages fill in for absent columns.
+PAGE_DEFAULTS = {"timestamp": "2023-01-01 00:00:00", "pickup_latitude": 40.0, "pickup_longitude": -3.0,
+                 "dropoff_latitude": 40.0, "dropoff_longitude": -3.0, "traffic_level": "MEDIUM"}
+
+
+def read_rides_tolerant(spark: SparkSession, pattern: str, schema) -> DataFrame:
+    """Ride files of any known format and column set, conformed to ``schema``.
+
+    Absent location, time and traffic columns get the page defaults, other
+    absent numbers 0 and absent text null; values that do not parse as the
+    declared type become null instead of failing the job.
+    """
+    raw = scan_glob(spark, pattern)
+    defaults = {f.name: PAGE_DEFAULTS.get(f.name, 0 if isinstance(
+        f.dataType, (T.IntegerType, T.LongType, T.FloatType, T.DoubleType)) else None) for f in schema.fields}
+    out = conform_columns(raw, defaults, {f.name: f.dataType.simpleString() for f in schema.fields})
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])

@@ -216,3 +216,45 @@ def late_event_audit(decoded: DataFrame, delay_seconds: int = 20, bucket_seconds
     lateness = (F.unix_micros(prior) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (j.withColumn("lateness_seconds", lateness).where(F.col("lateness_seconds") > delay_seconds)
             .select("partition", "offset", "event_id", "event_time", "lateness_seconds"))
+
+
+# ---------------------------------------------------------------- generic stream sinks
+
+def write_stream_to_memory(df: DataFrame, query_name: str, checkpoint: str, output_mode: str = "update"):
+    """Expose a stream as a queryable in-memory table (small results only)."""
+    return (df.writeStream.format("memory").queryName(query_name).outputMode(output_mode)
+            .option("checkpointLocation", checkpoint).start())
+
+
+def write_stream_to_parquet(df: DataFrame, query_name: str, path: str, checkpoint: str,
+                            trigger_interval: str = "20 seconds", output_mode: str = "append"):
+    """Checkpointed, exactly-once append to Parquet on a processing-time trigger."""
+    return (df.writeStream.format("parquet").queryName(query_name).outputMode(output_mode)
+            .option("path", path).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=trigger_interval).start())
+
+
+def write_stream_mirrored(df: DataFrame, query_name: str, uris: list[str], checkpoint: str,
+                          trigger_interval: str = "20 seconds"):
+    """Write every micro-batch to several locations (for example local storage and an object store).
+
+    Each batch overwrites its own ``batch_id=N`` folder under every URI, so a
+    replayed batch replaces its output; write errors fail the query.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            for uri in uris:
+                batch.write.mode("overwrite").parquet(f"{uri.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return (df.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=trigger_interval).foreachBatch(write).start())
+
+
+def write_stream_to_console(df: DataFrame, query_name: str, trigger_interval: str = "20 seconds",
+                            output_mode: str = "append"):
+    """Print appended rows of a stream (for inspection)."""
+    return (df.writeStream.format("console").queryName(query_name).outputMode(output_mode)
+            .option("truncate", False).trigger(processingTime=trigger_interval).start())

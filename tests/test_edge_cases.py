@@ -190,3 +190,26 @@ def test_sessions_merge_exact_gap(spark):
     s = windows.ride_sessions(ev).orderBy("session_start").collect()
     assert [r.events for r in s] == [2, 1]
     assert s[0].session_end == at(240)
+
+
+def test_read_rides_tolerant_fills_and_nulls(spark, tmp_path):
+    from ridepulse.sources.avro import FLAT_RIDE
+    from ridepulse.sources.tables import read_rides_tolerant
+
+    # Made-up flat ride rows: one lacks most columns, one has an unparseable fare.
+    path = tmp_path / "rides.json"
+    path.write_text('[{"ride_id": "r1", "event_type": "RIDE_COMPLETED", "total_fare": "12.5"},'
+                    ' {"ride_id": "r2", "total_fare": "n/a", "timestamp": "2024-03-01 10:00:00"}]')
+    out = read_rides_tolerant(spark, str(tmp_path / "*.json"), FLAT_RIDE)
+    assert out.schema.simpleString() == FLAT_RIDE.simpleString()
+    rows = {r.ride_id: r for r in out.collect()}
+    assert rows["r1"].total_fare == 12.5 and rows["r2"].total_fare is None
+    assert rows["r1"].pickup_latitude == 40.0 and rows["r1"].pickup_longitude == -3.0
+    assert rows["r1"].traffic_level == "MEDIUM"
+    # The column exists in the folder, so a row without it stays null; a folder
+    # without the column gets the default time.
+    assert rows["r1"].timestamp is None and str(rows["r2"].timestamp) == "2024-03-01 10:00:00"
+    (tmp_path / "only").mkdir()
+    (tmp_path / "only" / "r.json").write_text('[{"ride_id": "r3"}]')
+    only = read_rides_tolerant(spark, str(tmp_path / "only" / "*.json"), FLAT_RIDE).collect()
+    assert str(only[0].timestamp) == "2023-01-01 00:00:00" and only[0].traffic_level == "MEDIUM"

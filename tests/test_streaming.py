@@ -126,3 +126,42 @@ def test_consumer_runs_every_query(spark, sf0001):
     out = jobs.ride_stream_consumer(spark, sf0001)
     assert out.count() > 0
     assert not spark.streams.active
+
+
+def test_generic_sinks_and_json_to_avro(spark, sf001):
+    from ridepulse.sources.schemas import RIDE_EVENT_SYMBOLS, USERS_STATIC
+    from ridepulse.sources.tables import conform_columns
+
+    root = tempfile.mkdtemp(prefix="sinks-")
+    stream = parquet_stream(spark, table_path(sf001, "ride_events"), RIDE_EVENT)
+    w = windows.window_requests(stream, watermark="1 day")
+    q = consumer.write_stream_to_memory(w, "mem_requests", os.path.join(root, "ck1"), output_mode="update")
+    q.processAllAvailable()
+    q.stop()
+    assert spark.table("mem_requests").count() > 0
+    mq = consumer.write_stream_mirrored(stream.select("event_id"), "mirror", [os.path.join(root, "a"),
+                                                                           os.path.join(root, "b")],
+                                        os.path.join(root, "ck2"))
+    mq.processAllAvailable()
+    mq.stop()
+    n = RideTables(spark, sf001).ride_events.count()
+    assert spark.read.parquet(os.path.join(root, "a")).count() == n == spark.read.parquet(os.path.join(root, "b")).count()
+    users = RideTables(spark, sf001).users_static
+    users.write.json(os.path.join(root, "users_json"))
+    schema = '{"type": "record", "name": "User", "fields": [' + ", ".join(
+        f'{{"name": "{f.name}", "type": ["null", "{"int" if f.name == "age" else "string"}"]}}'
+        for f in USERS_STATIC.fields) + "]}"
+    back = sinks.json_to_avro(spark, os.path.join(root, "users_json"), USERS_STATIC, schema,
+                              os.path.join(root, "users_avro"), json_lines=True)
+    assert back.count() == users.count()
+    assert back.exceptAll(users).count() == 0
+    # A JSON array file, as the generator writes it (made-up rows for the test).
+    os.makedirs(os.path.join(root, "array_json"))
+    with open(os.path.join(root, "array_json", "users.json"), "w") as fh:
+        fh.write('[{"user_id": "u1", "age": 30}, {"user_id": "u2", "age": null}, {"user_id": "u3"}]')
+    arr = sinks.json_to_avro(spark, os.path.join(root, "array_json"), USERS_STATIC, schema,
+                             os.path.join(root, "array_avro"))
+    assert sorted(r.user_id for r in arr.collect()) == ["u1", "u2", "u3"]
+    conformed = conform_columns(users, {"platform": "Web"}, {"signup_date": "date"})
+    assert "platform" in conformed.columns and dict(conformed.dtypes)["signup_date"] == "date"
+    assert len(RIDE_EVENT_SYMBOLS) == 10

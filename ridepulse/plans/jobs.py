@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ridepulse.operators import (
     emissions, fraud, lifecycle, operations, outliers, profiles, rules, segments, specials, venues,
 )
-from ridepulse.session import registry_path, work_path
+from ridepulse.session import ensure_checkpoint_dir, registry_path, work_path
 from ridepulse.sources import avro, sinks
 from ridepulse.sources.kafka import topic_file_source
 from ridepulse.sources.schemas import RIDE_EVENT
@@ -523,8 +523,19 @@ def rule_segments(spark, data_dir):
     return segments.rule_segments(segments.user_ride_metrics(t.users_static, t.ride_events), t.users_static)
 
 
+def _saved_matrix(spark, data_dir):
+    """The per-user matrix written once to the checkpoint folder.
+
+    Fitting reads it many times (moments, seeding, every Lloyd step, assignment);
+    a reliable checkpoint computes the features from the ride events once and
+    survives lost executors without replaying that lineage.
+    """
+    ensure_checkpoint_dir(spark)
+    return _matrix(spark, data_dir).checkpoint(eager=True)
+
+
 def _segments(spark, data_dir, k=4):
-    m = _matrix(spark, data_dir).persist()
+    m = _saved_matrix(spark, data_dir)
     return m, segments.kmeans_segments(m, k=k)
 
 
@@ -548,13 +559,13 @@ def cluster_deviation(spark, data_dir):
 
 
 def kmeans_select_k(spark, data_dir):
-    return segments.kmeans_select_k(_matrix(spark, data_dir))
+    return segments.kmeans_select_k(_saved_matrix(spark, data_dir))
 
 
 def train_segmentation_models(spark, data_dir, k=4):
     """Fit scaler and clustering once, save them, reload them and score all users with the loaded model."""
     root = work_path(spark, "models", "segmentation")
-    m = _matrix(spark, data_dir).persist()
+    m = _saved_matrix(spark, data_dir)
     loaded = segments.load_segmentation(spark, root)
     if loaded is None or loaded["k"] != k:
         segments.save_segmentation(spark, segments.fit_segmentation(m, k=k), root)

@@ -3,8 +3,9 @@
 Trip geometry, zone tagging, the fare formula, the expected-rating rule, the
 national holiday calendar and the demand, traffic and surge models are written
 as column expressions, so each rule is a projection or a small aggregate over
-the ride table.  Small rule tables (zones, factors, weather and venue events)
-are attached as one-row arrays when their estimated size is small.
+the ride table.  Fixed rule tables (zones, factors) are attached as one-row
+arrays when their estimated size is small; weather and venue windows, which
+grow with the event feed, are matched to time points by a bucketed range join.
 """
 
 from __future__ import annotations
@@ -301,27 +302,50 @@ def _hourly(table: dict, kind: Column, hour: Column) -> Column:
 
 
 def _event_windows(specials: DataFrame) -> DataFrame:
-    """One-row frame of the weather and venue windows that modify demand and traffic."""
+    """(kind, s, e, f, weather_type) of the weather and venue windows that modify demand and traffic.
+
+    Weather windows span the event and carry its demand factor; venue windows
+    span arrivals to departures and carry the venue type's traffic factor.
+    """
     w = specials.select(
         "type", "weather_type", parse_event_time("event_start").alias("s"),
         parse_event_time("event_end").alias("e"), "demand_factor",
         parse_event_time("arrivals_start").alias("a"), parse_event_time("departures_end").alias("d"))
     wx = w.where(F.col("type") == "weather").select(
-        F.struct("s", "e", F.col("demand_factor").cast("double").alias("f"), "weather_type").alias("x"))
+        F.lit("weather").alias("kind"), "s", "e", F.col("demand_factor").cast("double").alias("f"), "weather_type")
+    venue_factor = F.try_element_at(F.create_map(*[x for k, v in VENUE_TRAFFIC.items()
+                                                   for x in (F.lit(k), F.lit(v))]), F.col("type"))
     venues = w.where(F.col("type").isin(list(VENUE_TRAFFIC))).select(
-        F.struct(F.col("a").alias("s"), F.col("d").alias("e"),
-                 F.try_element_at(F.create_map(*[x for k, v in VENUE_TRAFFIC.items()
-                                                 for x in (F.lit(k), F.lit(v))]), F.col("type")).alias("f"),
-                 F.col("type").alias("weather_type")).alias("x"))
-    return broadcast_if_small(
-        wx.agg(F.collect_list("x").alias("_weather"))
-        .join(venues.agg(F.collect_list("x").alias("_venues")), how="left", on=F.lit(True)))
+        F.lit("venue").alias("kind"), F.col("a").alias("s"), F.col("d").alias("e"), venue_factor.alias("f"),
+        F.col("type").alias("weather_type"))
+    return wx.unionByName(venues)
+
 
+def _covering_product(points: DataFrame, t: str, windows: DataFrame, kind: str, name: str,
+                      bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``name``: the product of factors of ``kind`` windows with s <= t <= e (1.0 when none).
 
-def _product_covering(arr: str, t: Column) -> Column:
-    hit = F.filter(arr, lambda x: x["s"].isNotNull() & x["e"].isNotNull() & (x["s"] <= t) & (t <= x["e"])
-                   & x["f"].isNotNull())
-    return F.aggregate(hit, F.lit(1.0), lambda acc, x: acc * x["f"])
+    A range join done as an equi-join: each window is sent to the time buckets
+    it overlaps (clipped to the buckets of the points), matched with the points
+    of those buckets and checked exactly, then multiplied per point.  Work grows
+    with the matches, never with points x windows, and no list of windows is
+    gathered into one row.  ``t`` must identify a point (one row per value).
+    """
+    p = points.select(F.col(t).alias("_t")).where(F.col("_t").isNotNull()).withColumn(
+        "_bk", F.floor(F.unix_seconds("_t") / bucket_seconds))
+    span = p.agg(F.min("_bk").alias("_lo"), F.max("_bk").alias("_hi"))
+    win = (windows.where((F.col("kind") == kind) & F.col("s").isNotNull() & F.col("e").isNotNull()
+                         & F.col("f").isNotNull() & (F.col("s") <= F.col("e")))
+           .select("s", "e", "f"))
+    first = F.greatest(F.floor(F.unix_seconds("s") / bucket_seconds), F.col("_lo"))
+    last = F.least(F.floor(F.unix_seconds("e") / bucket_seconds), F.col("_hi"))
+    # span is a single row; the windows are the side that grows.
+    spread = (win.join(F.broadcast(span), how="inner", on=F.lit(True)).where(first <= last)
+              .select("s", "e", "f", F.explode(F.sequence(first, last)).alias("_bk")))
+    hits = (p.join(spread, "_bk").where((F.col("s") <= F.col("_t")) & (F.col("_t") <= F.col("e")))
+            .groupBy("_t").agg(F.product("f").alias(name)))
+    out = points.join(hits.withColumnRenamed("_t", t), t, "left")
+    return out.withColumn(name, F.coalesce(F.col(name), F.lit(1.0)).cast("double"))
 
 
 def demand_multiplier(t: Column, day_type: Column | None = None) -> Column:
@@ -351,12 +375,12 @@ def demand_index(events: DataFrame, specials: DataFrame) -> DataFrame:
     City-wide weather events covering the hour multiply it by their demand factor;
     venue events are area-specific and leave the city-wide index unchanged.
     """
-    hours = _with_day_type(_activity_hours(events), "hour_start").join(
-        _event_windows(specials), how="left", on=F.lit(True))
+    hours = _covering_product(_with_day_type(_activity_hours(events), "hour_start"), "hour_start",
+                              _event_windows(specials), "weather", "_weather")
     t = F.col("hour_start")
     base = demand_multiplier(t, F.col("_day_type"))
     return hours.select("hour_start", F.col("_day_type").alias("day_type"), base.alias("base_multiplier"),
-                        (base * _product_covering("_weather", t)).alias("demand_multiplier"))
+                        (base * F.col("_weather")).alias("demand_multiplier"))
 
 
 def demand_forecast(events: DataFrame, specials: DataFrame, base_demand: float = 100.0,
@@ -371,8 +395,9 @@ def demand_forecast(events: DataFrame, specials: DataFrame, base_demand: float =
     offsets = F.array(*[F.lit(int(i * step / 4)) for i in range(4)])
     samples = grid.select("interval_start", F.explode(offsets).alias("_off")).withColumn(
         "_t", F.timestamp_seconds(F.unix_seconds("interval_start") + F.col("_off")))
-    samples = _with_day_type(samples, "_t").join(_event_windows(specials), how="left", on=F.lit(True))
-    mult = demand_multiplier(F.col("_t"), F.col("_day_type")) * _product_covering("_weather", F.col("_t"))
+    samples = _covering_product(_with_day_type(samples, "_t"), "_t", _event_windows(specials), "weather",
+                                "_weather", bucket_seconds=max(1, step // 4))
+    mult = demand_multiplier(F.col("_t"), F.col("_day_type")) * F.col("_weather")
     per = samples.groupBy("interval_start").agg(F.avg(mult).alias("avg_multiplier"))
     expected = F.floor(F.lit(base_demand) * F.col("avg_multiplier") * (granularity_minutes / 60.0)).cast("bigint")
     observed = (events.where(is_type(REQUESTED))
@@ -394,15 +419,20 @@ def traffic_index(events: DataFrame, specials: DataFrame) -> DataFrame:
     level = hourly level x weekday factor x that date's weather factor x every
     venue event covering the hour, clipped to 0.05 .. 1.
     """
-    hours = _activity_hours(events).join(_event_windows(specials), how="left", on=F.lit(True))
+    windows = _event_windows(specials)
+    wmap = F.create_map(*[x for k, v in WEATHER_TRAFFIC.items() for x in (F.lit(k), F.lit(v))])
+    # Weather acts on the whole date it starts on: one factor per date.
+    by_date = (windows.where((F.col("kind") == "weather") & F.col("s").isNotNull())
+               .groupBy(F.to_date("s").alias("_date"))
+               .agg(F.product(F.coalesce(F.try_element_at(wmap, F.col("weather_type")), F.lit(1.0)))
+                    .alias("_wx")))
+    hours = _covering_product(_activity_hours(events), "hour_start", windows, "venue", "_venues")
+    hours = hours.withColumn("_date", F.to_date("hour_start")).join(by_date, "_date", "left")
     t = F.col("hour_start")
     kind = F.when(F.weekday(t) >= 5, "weekend").otherwise("weekday")
     base = _hourly(HOURLY_TRAFFIC, kind, F.hour(t)) * _lookup(WEEKDAY_TRAFFIC, F.weekday(t))
-    wmap = F.create_map(*[x for k, v in WEATHER_TRAFFIC.items() for x in (F.lit(k), F.lit(v))])
-    same_day = F.filter("_weather", lambda x: F.to_date(x["s"]) == F.to_date(t))
-    weather = F.aggregate(same_day, F.lit(1.0),
-                          lambda acc, x: acc * F.coalesce(F.try_element_at(wmap, x["weather_type"]), F.lit(1.0)))
-    level = F.least(F.greatest(base * weather * _product_covering("_venues", t), F.lit(0.05)), F.lit(1.0))
+    weather = F.coalesce(F.col("_wx"), F.lit(1.0))
+    level = F.least(F.greatest(base * weather * F.col("_venues"), F.lit(0.05)), F.lit(1.0))
     return hours.select("hour_start", level.alias("traffic_level"),
                         traffic_descriptor(level).alias("traffic_descriptor"),
                         (1.0 + 1.5 * level).alias("delay_factor"))
@@ -418,11 +448,10 @@ def surge_pricing(events: DataFrame, specials: DataFrame, drivers_static: DataFr
     busy = (events.where(is_type(ASSIGNED) & F.col("driver_id").isNotNull())
             .groupBy(F.window("timestamp", window).alias("w"))
             .agg(F.count_distinct("driver_id").alias("busy_drivers"), F.count(F.lit(1)).alias("assignments")))
-    ev = _event_windows(specials)
     j = _with_day_type(busy.withColumn("_ws", F.col("w.start")), "_ws").join(fleet, how="left", on=F.lit(True))
-    j = j.join(ev, how="left", on=F.lit(True))
+    j = _covering_product(j, "_ws", _event_windows(specials), "weather", "_weather")
     t = F.col("w.start")
-    demand = demand_multiplier(t, F.col("_day_type")) * _product_covering("_weather", t)
+    demand = demand_multiplier(t, F.col("_day_type")) * F.col("_weather")
     free = F.col("fleet") - F.col("busy_drivers")
     raw = 1.0 + F.least(F.lit(2.0), F.greatest(F.lit(0.0), (demand - 1.0) + 0.5 / free.cast("double")))
     surge = F.when(free <= 0, F.lit(3.0)).otherwise(F.round(raw, 1))

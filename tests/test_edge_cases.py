@@ -213,3 +213,34 @@ def test_read_rides_tolerant_fills_and_nulls(spark, tmp_path):
     (tmp_path / "only" / "r.json").write_text('[{"ride_id": "r3"}]')
     only = read_rides_tolerant(spark, str(tmp_path / "only" / "*.json"), FLAT_RIDE).collect()
     assert str(only[0].timestamp) == "2023-01-01 00:00:00" and only[0].traffic_level == "MEDIUM"
+
+
+def test_covering_product_equals_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2024, 1, 1)
+    points = [base + dt.timedelta(minutes=15 * i) for i in range(200)]
+    windows = []
+    for _ in range(60):
+        s = base + dt.timedelta(minutes=rng.randrange(-600, 3600))
+        e = s + dt.timedelta(minutes=rng.randrange(-30, 900))
+        windows.append(("weather", s, e, round(rng.uniform(0.5, 2.0), 3), "rain"))
+    # Odd rows: null bounds, null factor, a window ending before it starts,
+    # one covering the whole range, one outside it, a venue window (other kind)
+    # and bounds exactly on points.
+    windows += [("weather", None, points[5], 3.0, None), ("weather", points[5], None, 3.0, None),
+                ("weather", points[3], points[9], None, None), ("weather", points[9], points[3], 5.0, None),
+                ("weather", dt.datetime(2000, 1, 1), dt.datetime(2100, 1, 1), 1.5, None),
+                ("weather", dt.datetime(1990, 1, 1), dt.datetime(1990, 2, 1), 9.0, None),
+                ("venue", points[0], points[-1], 7.0, "concert"),
+                ("weather", points[10], points[10], 2.5, None)]
+    pts = spark.createDataFrame([(p, i) for i, p in enumerate(points)], "t timestamp, i int")
+    win = spark.createDataFrame(windows, "kind string, s timestamp, e timestamp, f double, weather_type string")
+    got = {r.i: r.factor for r in rules._covering_product(pts, "t", win, "weather", "factor", 3600).collect()}
+    for i, p in enumerate(points):
+        want = 1.0
+        for kind, s, e, f, _ in windows:
+            if kind == "weather" and s is not None and e is not None and f is not None and s <= p <= e:
+                want *= f
+        assert got[i] == pytest.approx(want, rel=1e-12), i

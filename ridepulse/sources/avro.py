@@ -1,9 +1,11 @@
 """Headerless Avro datums of the ride event schema, encoded and decoded on executors.
 
 Spark's own ``from_avro`` / ``to_avro`` need the spark-avro package on the
-classpath.  When it is present the native functions are used; otherwise the
-small codec below runs inside ``mapInArrow`` tasks, one Arrow batch at a time,
-so the work is spread over all executors like any other projection.  The codec
+classpath, which plain Spark does not ship.  The small codec below runs inside
+``mapInArrow`` tasks instead, one Arrow batch at a time, so the work is spread
+over all executors like any other projection.  Encoding is vectorised over
+whole columns with numpy; decoding walks each datum, since every varint and
+union branch decides where the next field starts.  The codec
 only knows the fixed ride event schema (strings, an enum, longs, ints, floats,
 doubles and nullable records), which is all the topic carries.
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import struct
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -282,29 +285,151 @@ def decode_ride_messages(messages: DataFrame) -> DataFrame:
     return src.mapInArrow(_decode_batches, DECODED)
 
 
+def _zigzag_varints(v: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Avro long encoding of a whole column: (bytes per row, concatenated bytes); absent rows get none."""
+    v = v.astype(np.int64)
+    z = ((v << 1) ^ (v >> 63)).view(np.uint64)
+    n = np.ones(len(z), dtype=np.int64)
+    for k in range(1, 10):
+        n += (z >> np.uint64(7 * k)) != 0
+    n = np.where(present, n, 0)
+    mat = np.empty((len(z), 10), dtype=np.uint8)
+    for k in range(10):
+        low = ((z >> np.uint64(7 * k)) & np.uint64(0x7F)).astype(np.uint8)
+        mat[:, k] = low | np.where(n > k + 1, 0x80, 0).astype(np.uint8)
+    return n, mat[np.arange(10)[None, :] < n[:, None]]
+
+
+def _const_byte(byte: int, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    n = present.astype(np.int64)
+    return n, np.full(int(n.sum()), byte, dtype=np.uint8)
+
+
+def _fixed_width(col: pa.Array, dtype, width: int, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Little-endian IEEE bytes of the present rows (Avro float / double)."""
+    vals = col.fill_null(0).to_numpy(zero_copy_only=False).astype(dtype)
+    n = np.where(present, width, 0).astype(np.int64)
+    return n, vals[present].astype(dtype.newbyteorder("<")).view(np.uint8)
+
+
+def _utf8_pieces(col: pa.Array, present: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Length varint and UTF-8 bytes of the present rows (Avro string)."""
+    import pyarrow.compute as pc
+
+    filled = pc.if_else(pa.array(present), col.fill_null(""), pa.scalar("", pa.string())).cast(pa.large_binary())
+    filled = filled.combine_chunks() if isinstance(filled, pa.ChunkedArray) else filled
+    offs = np.frombuffer(filled.buffers()[1], dtype=np.int64)[filled.offset:filled.offset + len(filled) + 1]
+    data_buf = filled.buffers()[2]
+    data = (np.frombuffer(data_buf, dtype=np.uint8)[offs[0]:offs[-1]] if data_buf is not None
+            else np.zeros(0, dtype=np.uint8))
+    lengths = np.diff(offs)
+    return [_zigzag_varints(lengths, present), (lengths, data)]
+
+
+def _scalar_pieces(kind: str, col: pa.Array, present: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    if kind in ("long", "int"):
+        return [_zigzag_varints(col.fill_null(0).to_numpy(zero_copy_only=False), present)]
+    if kind == "float":
+        return [_fixed_width(col, np.dtype(np.float32), 4, present)]
+    if kind == "double":
+        return [_fixed_width(col, np.dtype(np.float64), 8, present)]
+    return _utf8_pieces(col, present)
+
+
+def _join_rows(pieces: list[tuple[np.ndarray, np.ndarray]], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Concatenate, row by row, the pieces of every field: (row offsets, bytes)."""
+    lens = np.stack([p[0] for p in pieces]) if pieces else np.zeros((0, n_rows), dtype=np.int64)
+    row_off = np.zeros(n_rows + 1, dtype=np.int64)
+    np.cumsum(lens.sum(axis=0), out=row_off[1:])
+    starts = row_off[:-1][None, :] + np.cumsum(lens, axis=0) - lens
+    out = np.empty(int(row_off[-1]), dtype=np.uint8)
+    for (n, data), start in zip(pieces, starts):
+        if len(data) == 0:
+            continue
+        piece_off = np.cumsum(n) - n
+        out[np.repeat(start - piece_off, n) + np.arange(len(data))] = data
+    return row_off, out
+
+
+def encode_ride_batch(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array]:
+    """Encode a batch of flat ride columns to datums, column at a time: (value, encode_error).
+
+    Produces the same bytes and errors as ``encode_ride_event`` row by row; a row
+    that does not fit the schema gets a null value and the first error in field
+    order (a missing timestamp first of all).
+    """
+    n_rows = batch.num_rows
+    pieces: list[tuple[np.ndarray, np.ndarray]] = []
+    err = np.full(n_rows, None, dtype=object)
+    checks: list[tuple[np.ndarray, object]] = []
+    everyone = np.ones(n_rows, dtype=bool)
+
+    def valid(name):
+        return np.asarray(batch.column(name).is_valid())
+
+    for name, kind, nullable, leaves in LAYOUT:
+        if kind == "record":
+            rec = ~batch.column(f"{name}__null").fill_null(True).to_numpy(zero_copy_only=False).astype(bool)
+            pieces.append(_const_byte(0x02, rec))
+            pieces.append(_const_byte(0x00, ~rec))
+            for leaf, lkind, lopt in leaves:
+                col = batch.column(f"{name}__{leaf}")
+                has = valid(f"{name}__{leaf}")
+                if lopt:
+                    pieces.append(_const_byte(0x00, rec & has))
+                    pieces.append(_const_byte(0x02, rec & ~has))
+                else:
+                    checks.append((rec & ~has, f"{name}.{leaf} is required"))
+                pieces += _scalar_pieces(lkind, col, rec & has)
+        elif kind == "enum":
+            import pyarrow.compute as pc
+
+            col = batch.column(name)
+            idx = pc.index_in(col, value_set=pa.array(RIDE_EVENT_SYMBOLS))
+            ok = np.asarray(idx.is_valid())
+            bad = np.flatnonzero(~ok)
+            if len(bad):
+                names = col.take(pa.array(bad)).to_pylist()
+                msgs = np.full(n_rows, None, dtype=object)
+                msgs[bad] = [f"event_type {v!r} is not a schema symbol" for v in names]
+                checks.append((~ok, msgs))
+            pieces.append(_zigzag_varints(idx.fill_null(0).to_numpy(zero_copy_only=False), everyone))
+        else:
+            col = batch.column(name)
+            has = valid(name)
+            if nullable:
+                pieces.append(_const_byte(0x00, has))
+                pieces.append(_const_byte(0x02, ~has))
+            elif name != "timestamp":
+                checks.append((~has, f"{name} is required"))
+            pieces += _scalar_pieces(kind, col, has)
+    checks.append((~valid("timestamp"), "timestamp is required"))
+    # Assign later checks first so that the first failure in field order stays;
+    # the timestamp check, applied last, overrides them all.
+    for failed, msg in reversed(checks[:-1]):
+        err[failed] = msg if isinstance(msg, str) else msg[failed]
+    err[checks[-1][0]] = checks[-1][1]
+    row_off, data = _join_rows(pieces, n_rows)
+    if row_off[-1] < 2 ** 31:
+        values = pa.Array.from_buffers(pa.binary(), n_rows, [None, pa.py_buffer(row_off.astype(np.int32)),
+                                                             pa.py_buffer(data)])
+    else:
+        values = pa.Array.from_buffers(pa.large_binary(), n_rows, [None, pa.py_buffer(row_off),
+                                                                   pa.py_buffer(data)]).cast(pa.binary())
+    failed = np.array([e is not None for e in err], dtype=bool)
+    if failed.any():
+        import pyarrow.compute as pc
+
+        values = pc.if_else(pa.array(~failed), values, pa.scalar(None, pa.binary()))
+    return values, pa.array(err.tolist(), type=pa.string())
+
+
 def _encode_batches(batches):
     """Encode Arrow batches of flat columns (record null flags included) to datums."""
     for batch in batches:
-        cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-        n_rows = batch.num_rows
-        out, err = [None] * n_rows, [None] * n_rows
-        for i in range(n_rows):
-            try:
-                row = {}
-                for name, kind, _nullable, leaves in LAYOUT:
-                    if kind == "record":
-                        row[name] = None if cols[f"{name}__null"][i] else {
-                            leaf: cols[f"{name}__{leaf}"][i] for leaf, _lk, _lo in leaves}
-                    else:
-                        row[name] = cols[name][i]
-                if row["timestamp"] is None:
-                    raise ValueError("timestamp is required")
-                out[i] = encode_ride_event(row)
-            except (ValueError, TypeError, OverflowError, struct.error) as ex:
-                err[i] = str(ex)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("ride_id"), pa.array(out, type=pa.binary()), pa.array(err, type=pa.string())],
-            names=["ride_id", "value", "encode_error"])
+        values, errors = encode_ride_batch(batch)
+        yield pa.RecordBatch.from_arrays([batch.column("ride_id"), values, errors],
+                                         names=["ride_id", "value", "encode_error"])
 
 
 ENCODED = T.StructType([T.StructField("ride_id", T.StringType()), T.StructField("value", T.BinaryType()),

@@ -98,6 +98,56 @@ def test_codec_values_exact():
         avro.encode_ride_event(dict(row, event_type="RIDE_CANCELED_BY_SYSTEM"))
 
 
+def _flat_batch(rows: list[dict]):
+    import pyarrow as pa
+
+    cols = {}
+    for name, kind, _nullable, leaves in avro.LAYOUT:
+        if kind == "record":
+            cols[f"{name}__null"] = pa.array([r[name] is None for r in rows])
+            for leaf, lkind, _opt in leaves:
+                t = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "float": pa.float32(),
+                     "double": pa.float64()}[lkind]
+                cols[f"{name}__{leaf}"] = pa.array([None if r[name] is None else r[name].get(leaf) for r in rows],
+                                                   type=t)
+        else:
+            cols[name] = pa.array([r[name] for r in rows], type=pa.int64() if name == "timestamp" else pa.string())
+    return pa.RecordBatch.from_pydict(cols)
+
+
+def test_batch_encoder_equals_row_encoder():
+    # Made-up ride events, including rows that do not fit the schema.
+    base = {"event_id": "e_1", "ride_id": "R-1", "event_type": "RIDE_REQUESTED", "timestamp": 1_700_000_000_123,
+            "user_id": "U1", "driver_id": "D9",
+            "pickup_location": {"latitude": 40.5, "longitude": -3.25, "address": "Calle 1", "city": "Madrid"},
+            "dropoff_location": None,
+            "ride_details": {"distance_km": 2.5, "estimated_duration_minutes": -7, "actual_duration_minutes": 2 ** 31 - 1,
+                             "vehicle_type": "", "base_fare": None, "surge_multiplier": 1.5, "total_fare": 1e30},
+            "payment_info": None, "ratings": {"user_to_driver_rating": 5.0, "driver_to_user_rating": None,
+                                              "user_comment": "ÿ comentário 🚗", "driver_comment": None},
+            "cancellation_info": None, "traffic_conditions": {"traffic_level": "LOW", "estimated_delay_minutes": 0},
+            "driver_location": {"latitude": -90.0, "longitude": 180.0, "heading": None, "speed_kmh": -0.0},
+            "app_version": "1", "platform": "Web", "session_id": "S"}
+    rows = [base,
+            dict(base, driver_id=None, timestamp=-5, event_type="DRIVER_RATED_USER"),
+            dict(base, timestamp=None, event_type="NOT_A_TYPE"),
+            dict(base, event_type="NOT_A_TYPE", user_id=None),
+            dict(base, pickup_location=dict(base["pickup_location"], city=None), event_type=None),
+            dict(base, session_id=None),
+            dict(base, ride_details=None, ratings=None, traffic_conditions=None, driver_location=None,
+                 timestamp=2 ** 62)]
+    values, errors = avro.encode_ride_batch(_flat_batch(rows))
+    for row, value, error in zip(rows, values.to_pylist(), errors.to_pylist()):
+        try:
+            if row["timestamp"] is None:
+                raise ValueError("timestamp is required")
+            want, want_err = avro.encode_ride_event(row), None
+        except ValueError as ex:
+            want, want_err = None, str(ex)
+        assert (value, error) == (want, want_err)
+    assert [e is None for e in errors.to_pylist()] == [True, True, False, False, False, False, True]
+
+
 def test_user_vectors_stream_subset_of_batch(spark, sf001):
     t = RideTables(spark, sf001)
     stream = parquet_stream(spark, table_path(sf001, "ride_events"), RIDE_EVENT)

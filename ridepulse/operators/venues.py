@@ -12,7 +12,7 @@ estimated size is small (otherwise it is an ordinary shuffled join).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import time_features
@@ -27,7 +27,13 @@ PROXIMITY_BOX = (0.00449, 0.0059)
 
 
 def venues(specials: DataFrame, distinct: bool = False) -> DataFrame:
-    """Venue events with coordinates, numbered by arrivals_start (nulls first), then name."""
+    """Venue events with coordinates and ``v_order``, their arrivals order key.
+
+    ``v_order`` is the struct (arrivals_start, name, type, latitude, longitude):
+    Spark orders structs field by field with nulls first, so comparing keys
+    (``max_by``, ``array_max``, ``min``) follows arrivals order without
+    numbering the venues in one global window.
+    """
     v = specials.where(F.col("type").isin(VENUE_TYPES) & F.col("venue_location.latitude").isNotNull()
                        & F.col("venue_location.longitude").isNotNull())
     if distinct:
@@ -36,10 +42,7 @@ def venues(specials: DataFrame, distinct: bool = False) -> DataFrame:
                  F.col("venue_location.latitude").cast("double").alias("v_lat"),
                  F.col("venue_location.longitude").cast("double").alias("v_lon"),
                  parse_event_time("arrivals_start").alias("v_arrivals"))
-    # The venue feed is a small dimension; this window orders venues, never rides.
-    w = Window.orderBy(F.col("v_arrivals").asc_nulls_first(), F.col("v_name"), F.col("v_type"),
-                       F.col("v_lat"), F.col("v_lon"))
-    return v.withColumn("v_order", F.row_number().over(w))
+    return v.withColumn("v_order", F.struct("v_arrivals", "v_name", "v_type", "v_lat", "v_lon"))
 
 
 def _cell(x: Column, size: float) -> Column:

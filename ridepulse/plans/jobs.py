@@ -2,7 +2,7 @@
 ``data_dir`` and returns the lazy result DataFrame of one analytics operator.
 
 The caller chooses the sink (``show``, ``write.parquet``, a dashboard).  Jobs
-whose contract includes writing (profiles, exports, streams) write under the
+whose purpose includes writing (profiles, exports, streams) write under the
 session's checkpoint folder and return the rows read back.
 """
 

@@ -194,24 +194,27 @@ def run_consumer(spark: SparkSession, messages: DataFrame, specials_source: str,
     return {"paths": paths, "dropped_by_watermark": rows_dropped_by_watermark(q3)}
 
 
-def late_event_audit(decoded: DataFrame, delay_seconds: int = 20, bucket_seconds: int = 60) -> DataFrame:
+def late_event_audit(decoded: DataFrame, delay_seconds: int = 20, ranges: int | None = None) -> DataFrame:
     """Records whose event time lags the greatest earlier event time by more than ``delay_seconds``.
 
     Records are ordered by broker time, then partition, then offset.  The running
-    maximum is computed in two levels: the broker timeline is cut into buckets;
-    each bucket's maximum event time is carried forward over the (calendar-bounded)
-    bucket sequence, and within a bucket the running maximum is a window
-    partitioned by bucket.  No partition holds more than one bucket of records.
+    maximum is a distributed prefix scan: the ordered records are cut into
+    ``ranges`` key ranges of about equal size by range partitioning (sampled, so
+    a burst in one minute is spread over several ranges); each range's maximum
+    is carried forward over the range sequence (one row per range), and inside a
+    range the running maximum is a window over that range alone.
     """
+    spark = decoded.sparkSession
+    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["broker_timestamp", "partition", "offset"]
     rec = decoded.where(F.col("decode_error").isNull()).select(
-        "partition", "offset", "event_id", F.col("timestamp").alias("event_time"), "broker_timestamp",
-        F.floor(F.unix_micros("broker_timestamp") / F.lit(bucket_seconds * 1_000_000)).alias("_b"))
-    per_bucket = rec.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
-    bw = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("_b", F.max("_bmax").over(bw).alias("_before"))
-    w = (Window.partitionBy("_b").orderBy("broker_timestamp", "partition", "offset")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    j = rec.join(carried, "_b", "left").withColumn("_inside", F.max("event_time").over(w))
+        "partition", "offset", "event_id", F.col("timestamp").alias("event_time"), "broker_timestamp")
+    ranged = rec.repartitionByRange(n, *order).withColumn("_r", F.spark_partition_id())
+    per_range = ranged.groupBy("_r").agg(F.max("event_time").alias("_rmax"))
+    before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    carried = per_range.select("_r", F.max("_rmax").over(before).alias("_before"))
+    w = Window.partitionBy("_r").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    j = ranged.join(F.broadcast(carried), "_r", "left").withColumn("_inside", F.max("event_time").over(w))
     prior = F.greatest(F.col("_before"), F.col("_inside"))
     lateness = (F.unix_micros(prior) - F.unix_micros("event_time")) / F.lit(1_000_000.0)
     return (j.withColumn("lateness_seconds", lateness).where(F.col("lateness_seconds") > delay_seconds)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridepulse.operators import outliers, segments
 from ridepulse.plans import dashboards, jobs
@@ -87,3 +88,33 @@ def test_dashboard_refresh_holds_every_figure(spark, sf001):
             assert (rows[k] is None and v is None) or rows[k] == pytest.approx(v, nan_ok=True)
     figures = {f for f, _, _ in rows}
     assert figures == set(dashboards.operations_figures(events))
+
+
+def _late_brute_force(rows, delay=20):
+    want, prior = {}, None
+    for _broker, part, off, event_time in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        if prior is not None and (prior - event_time).total_seconds() > delay:
+            want[(part, off)] = (prior - event_time).total_seconds()
+        prior = event_time if prior is None else max(prior, event_time)
+    return want
+
+
+def test_late_event_audit_spreads_a_burst(spark):
+    import datetime as dt
+    import random
+
+    # Made-up topic records: every record reaches the broker in the same second.
+    rng = random.Random(3)
+    burst = dt.datetime(2024, 5, 1, 12, 0, 0)
+    rows = [(burst, p, o, burst - dt.timedelta(seconds=rng.randrange(0, 90))) for p in range(3) for o in range(400)]
+    decoded = spark.createDataFrame(
+        [(b, p, o, f"e{p}-{o}", t, None) for b, p, o, t in rows],
+        "broker_timestamp timestamp, partition int, offset long, event_id string, timestamp timestamp, "
+        "decode_error string")
+    got = {(r.partition, r.offset): r.lateness_seconds
+           for r in consumer.late_event_audit(decoded, ranges=4).collect()}
+    want = _late_brute_force(rows)
+    assert want and got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(v) for k, v in want.items())
+    spread = decoded.repartitionByRange(4, "broker_timestamp", "partition", "offset")
+    assert spread.select(F.spark_partition_id()).distinct().count() > 1

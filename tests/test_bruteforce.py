@@ -118,3 +118,36 @@ def test_late_event_audit_spreads_a_burst(spark):
     assert all(got[k] == pytest.approx(v) for k, v in want.items())
     spread = decoded.repartitionByRange(4, "broker_timestamp", "partition", "offset")
     assert spread.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_cluster_deviation_equals_direct_means(spark, sf001, segmented):
+    _matrix, seg = segmented
+    t = RideTables(spark, sf001)
+    metrics = segments.user_ride_metrics(t.users_static, t.ride_events)
+    m = {r.user_id: (r.avg_distance, r.avg_duration) for r in metrics.collect()}
+    fares: dict[str, list[float]] = {}
+    for r in t.ride_events.where("event_type = 'RIDE_COMPLETED'").select(
+            "user_id", "ride_details.total_fare").collect():
+        if r.total_fare is not None:
+            fares.setdefault(r.user_id, []).append(float(r.total_fare))
+    rows = []
+    for r in seg.collect():
+        d, dur = m.get(r.user_id, (None, None))
+        f = fares.get(r.user_id)
+        rows.append((r.cluster, d, dur, math.fsum(f) / len(f) if f else 0.0))
+
+    def mean(vals):
+        vals = [v for v in vals if v is not None]
+        return math.fsum(vals) / len(vals) if vals else None
+
+    overall = [mean([r[i] for r in rows]) for i in (1, 2, 3)]
+    got = {r.cluster: r for r in segments.cluster_deviation(seg, metrics, t.ride_events).collect()}
+    assert set(got) == {r[0] for r in rows}
+    for c, out in got.items():
+        members = [r for r in rows if r[0] == c]
+        pcts = []
+        for i, o in zip((1, 2, 3), overall):
+            cm = mean([r[i] for r in members])
+            pcts.append(0.0 if not o else 100.0 * (cm - o) / o)
+        assert [out.distance_pct, out.duration_pct, out.fare_pct] == pytest.approx(pcts, rel=1e-9, abs=1e-9)
+        assert out.overall_pct == pytest.approx(sum(pcts) / 3.0, rel=1e-9, abs=1e-9)

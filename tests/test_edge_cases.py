@@ -244,3 +244,29 @@ def test_covering_product_equals_brute_force(spark):
             if kind == "weather" and s is not None and e is not None and f is not None and s <= p <= e:
                 want *= f
         assert got[i] == pytest.approx(want, rel=1e-12), i
+
+
+def test_weather_and_venue_windows_scale_demand_and_traffic(spark):
+    # A made-up rain spell (13:00-15:00) and concert (arrivals 16:00 to departures 17:00).
+    names = SPECIAL_EVENT.fieldNames()
+    weather = [None] * len(names)
+    weather[names.index("type")] = "weather"
+    weather[names.index("weather_type")] = "rain"
+    weather[names.index("event_start")] = "2026-03-16 13:00:00"
+    weather[names.index("event_end")] = "2026-03-16 15:00:00"
+    weather[names.index("demand_factor")] = 1.5
+    concert = list(venue("Made-up Concert", "concert", 40.0, -3.0, arrivals_start="2026-03-16 16:00:00"))
+    concert[names.index("departures_end")] = "2026-03-16T17:00:00"
+    ev = rides(spark, [ride_row("e1", "r1", "RIDE_REQUESTED", 0), ride_row("e2", "r2", "RIDE_REQUESTED", 5 * 3600)])
+    with_events = specials(spark, [tuple(weather), tuple(concert)])
+    none = specials(spark, [])
+    demand = {r.hour_start.hour: r for r in rules.demand_index(ev, with_events).collect()}
+    assert sorted(demand) == [12, 13, 14, 15, 16, 17]
+    for h, r in demand.items():
+        factor = 1.5 if 13 <= h <= 15 else 1.0
+        assert r.demand_multiplier == pytest.approx(r.base_multiplier * factor)
+    plain = {r.hour_start.hour: r.traffic_level for r in rules.traffic_index(ev, none).collect()}
+    busy = {r.hour_start.hour: r.traffic_level for r in rules.traffic_index(ev, with_events).collect()}
+    for h in plain:
+        factor = 1.2 * (1.8 if h in (16, 17) else 1.0)
+        assert busy[h] == pytest.approx(min(max(plain[h] * factor, 0.05), 1.0))

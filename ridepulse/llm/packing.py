@@ -13,6 +13,8 @@ rank among the pieces of its length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -27,38 +29,58 @@ from ridepulse.session import ensure_checkpoint_dir, ship_package
 
 SEQUENCE = 4096
 END_ID = 1
-#: Distinct chunks of text whose ids a task remembers.
-KNOWN_CHUNKS = 400_000
+#: Distinct chunks of text and distinct words whose ids a task remembers.
+KNOWN_CHUNKS = 500_000
+KNOWN_WORDS = 1_000_000
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A word of Latin letters and the marks after it; an apostrophe may bind to letters and is left to the tokenizer.
+PLAIN_CHUNK = re.compile(rf"([{LATIN}]+)([!-&(-/:-@\[-`{{-~]*)")
 #: Pieces of one length are ranked in so many groups, so a very common length is no single group.
 RANK_GROUPS = 64
 ID_BYTES = 4
 
 
-class ChunkTokenizer:
-    """Token ids of whole texts as little-endian 32-bit integers, remembered per chunk between spaces.
+class ChunkTokenizer(dict):
+    """Token ids of chunks of text between spaces, as little-endian 32-bit integers, found once and remembered.
 
-    It fits tokenizers whose tokens never reach over white space and which drop it: then a text's ids are those of
-    its chunks, one after another.
+    It fits tokenizers that lower-case, drop white space and split letters from marks, with byte-level merges: a
+    text's ids are then those of its chunks, one after another, and a plain chunk's are those of its word and its
+    marks.  Words of Latin letters go straight to the merges; all else goes through the whole tokenizer.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self.encode = Tokenizer.from_file(path).encode_batch
-        self.known: dict[str, bytes] = {"": b""}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = list({c for chunks in split for c in chunks if c not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            for chunk, code in zip(part, self.encode(part, add_special_tokens=False), strict=True):
-                known[chunk] = np.array(code.ids, dtype="<u4").tobytes()
-        out = [b"".join([known[c] for c in chunks]) for chunks in split]
-        if len(known) > KNOWN_CHUNKS:
-            self.known = {"": b""}
-        return out
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        super().__init__({"": b""})
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {i: spell(chr(i))[0][0] for i in range(0xDF, 0x100) if i != 0xF7}
+        self.words: dict[str, bytes] = {}
+
+    def __missing__(self, chunk: str) -> bytes:
+        plain = PLAIN_CHUNK.fullmatch(chunk)
+        if plain is None:
+            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        else:
+            word = plain[1].lower()
+            ids = self.words.get(word)
+            if ids is None:
+                found = [t.id for t in self.merge(word if word.isascii() else word.translate(self.spelling))]
+                ids = self.words[word] = struct.pack(f"<{len(found)}I", *found)
+            if plain[2]:
+                ids += self[plain[2]]
+        self[chunk] = ids
+        return ids
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a whole text."""
+        if len(self) > KNOWN_CHUNKS:
+            self.clear()
+            self[""] = b""
+        if len(self.words) > KNOWN_WORDS:
+            self.words.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def cut(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataFrame:
@@ -80,13 +102,13 @@ def cut(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataF
         with tempfile.NamedTemporaryFile(suffix=".json") as file:
             file.write(vocabulary.value)
             file.flush()
-            tokenize = ChunkTokenizer(file.name)
+            tokenizer = ChunkTokenizer(file.name)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
                 where, piece, start, length, crc = [], [], [], [], []
-                for i, ids in enumerate(tokenize([t or "" for t in rows.column("text").to_pylist()])):
-                    ids += end
+                for i, text in enumerate(rows.column("text").to_pylist()):
+                    ids = tokenizer.ids(text or "") + end
                     for k, at in enumerate(range(0, len(ids), sequence * ID_BYTES)):
                         part = ids[at:at + sequence * ID_BYTES]
                         where.append(i)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ridepulse.llm.components import components
-from ridepulse.llm.text import IS_SPACE, LOWER, Block, blocks
+from ridepulse.llm.text import Block, blocks
 from ridepulse.session import ensure_checkpoint_dir, ship_package
 
 SEED = 42
@@ -39,17 +39,11 @@ LANES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder=
 
 def block_fingerprints(block: Block, shingle_words: int) -> np.ndarray:
     """One unsigned fingerprint for each document of the block; zero for a document without words."""
-    starts, ends, first = block.words()
+    joined, begin, stop, first = block.joined()
     counts = np.diff(first)
     out = np.zeros(len(counts), dtype=np.uint64)
-    if not len(starts):
+    if not len(begin):
         return out
-    kept = ~IS_SPACE[block.data]
-    kept[ends[ends < len(kept)]] = True
-    place = np.cumsum(kept)
-    joined = LOWER[np.where(IS_SPACE[block.data], 32, block.data)[kept]].tobytes()
-    begin = place[starts] - 1
-    stop = begin + ends - starts
     shingles = np.where(counts > 0, np.maximum(counts - shingle_words + 1, 1), 0)
     row = np.repeat(np.arange(len(counts)), shingles)
     bounds = np.concatenate(([0], np.cumsum(shingles)))

@@ -60,6 +60,20 @@ class Block:
         ends = np.flatnonzero(solid & ~after) + 1
         return starts, ends, np.searchsorted(starts, self.bounds)
 
+    def joined(self, is_gap: np.ndarray = IS_SPACE, fold: bool = True) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+        """All words with one space between a document's words, their byte starts and ends, and each document's first word.
+
+        ``fold`` turns A to Z into lower case.
+        """
+        starts, ends, first = self.words(is_gap)
+        kept = ~is_gap[self.data]
+        kept[ends[ends < len(kept)]] = True
+        place = np.cumsum(kept)
+        spaced = np.where(is_gap[self.data], np.uint8(32), self.data)[kept]
+        text = (LOWER[spaced] if fold else spaced).tobytes()
+        begin = place[starts] - 1
+        return text, begin, begin + ends - starts, first
+
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[Block]:
     """Split batches into blocks of a few megabytes of text; a null text is an empty one."""

@@ -15,9 +15,11 @@ from __future__ import annotations
 import os
 import re
 import struct
+import tempfile
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +85,15 @@ class ChunkTokenizer(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def tokenizer_from(file_bytes: bytes) -> ChunkTokenizer:
+    """The tokenizer of a file's content; a Python worker keeps it, and what it remembers, from task to task."""
+    with tempfile.NamedTemporaryFile(suffix=".json") as file:
+        file.write(file_bytes)
+        file.flush()
+        return ChunkTokenizer(file.name)
+
+
 def cut(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataFrame:
     """Pieces of the documents: ``doc_id, doc_key, piece, start, length, ids_crc32``.
 
@@ -96,13 +107,8 @@ def cut(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataF
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tempfile
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        with tempfile.NamedTemporaryFile(suffix=".json") as file:
-            file.write(vocabulary.value)
-            file.flush()
-            tokenizer = ChunkTokenizer(file.name)
+        tokenizer = tokenizer_from(vocabulary.value)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 rows = batch.slice(first, 500)
@@ -127,26 +133,47 @@ def cut(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE) -> DataF
     return keyed.mapInArrow(run, "doc_id long, doc_key long, piece int, start long, length long, ids_crc32 long")
 
 
-def _complement(left: np.ndarray, gap: int, parts: int) -> list[int] | None:
-    """Up to ``parts`` lengths with pieces left that sum to ``gap`` exactly, the fewest and longest first."""
-    if gap < 1:
-        return None
-    if left[gap]:
-        return [gap]
-    if parts >= 2 and gap >= 2:
+class Complements:
+    """Lengths with pieces left, and which sums two of them make.
+
+    The index of sums is renewed when it has named too many sums whose pieces are used up; it never misses one.
+    """
+
+    def __init__(self, left: np.ndarray) -> None:
+        self.left, self.stale = left, 0
+        self._index()
+
+    def _index(self) -> None:
+        self.stale, self.sums = 0, np.zeros(len(self.left), dtype=bool)
+        there = self.left > 0
+        for one in np.flatnonzero(there):
+            self.sums[one:] |= there[:len(there) - one]
+
+    def pair(self, gap: int) -> list[int] | None:
+        """Two lengths that sum to ``gap``, the most unequal first."""
         one = np.arange(gap - 1, (gap - 1) // 2, -1)
         other = gap - one
-        fits = np.flatnonzero((left[one] > 0) & (left[other] > 0) & ((one != other) | (left[one] > 1)))
-        if len(fits):
-            return [int(one[fits[0]]), int(other[fits[0]])]
-    if parts >= 3:
-        for one in np.flatnonzero(left[:gap - 1])[::-1]:
-            left[one] -= 1
-            rest = _complement(left, gap - int(one), 2)
-            left[one] += 1
+        fits = np.flatnonzero((self.left[one] > 0) & (self.left[other] > 0) & ((one != other) | (self.left[one] > 1)))
+        return [int(one[fits[0]]), int(other[fits[0]])] if len(fits) else None
+
+    def fill(self, gap: int) -> list[int] | None:
+        """One, two or three lengths that sum to ``gap`` exactly, the fewest that can."""
+        if self.left[gap]:
+            return [gap]
+        found = self.pair(gap) if self.sums[gap] else None
+        if found:
+            return found
+        ones = np.flatnonzero(self.left[:gap])
+        for one in ones[self.sums[gap - ones]][::-1]:
+            self.left[one] -= 1
+            rest = self.pair(gap - int(one))
+            self.left[one] += 1
             if rest:
                 return [int(one), *rest]
-    return None
+            self.stale += 1
+            if self.stale > 200:
+                self._index()
+        return None
 
 
 def plan(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[tuple[int, ...], int]]:
@@ -164,11 +191,11 @@ def plan(counts: dict[int, int], sequence: int = SEQUENCE) -> list[tuple[tuple[i
 
     if left[sequence]:
         use([sequence])
-    residual = np.zeros_like(left)
+    residual, complements = np.zeros_like(left), Complements(left)
     for length in range(sequence - 1, 0, -1):
         while left[length]:
             left[length] -= 1
-            rest = _complement(left, sequence - length, 3)
+            rest = complements.fill(sequence - length)
             left[length] += 1
             if rest is None:
                 residual[length], left[length] = left[length], 0

@@ -438,24 +438,26 @@ def traffic_index(events: DataFrame, specials: DataFrame) -> DataFrame:
                         (1.0 + 1.5 * level).alias("delay_factor"))
 
 
-def surge_pricing(events: DataFrame, specials: DataFrame, drivers_static: DataFrame,
-                  window: str = "1 hour") -> DataFrame:
-    """Surge each window should carry: 1 + clip(demand - 1 + 0.5 / free drivers, 0, 2), 3.0 with none free.
+def surge_pricing(events: DataFrame, specials: DataFrame, drivers_static: DataFrame) -> DataFrame:
+    """Surge each hour should carry: 1 + clip(demand - 1 + 0.5 / free drivers, 0, 2), 3.0 with none free.
 
-    free = fleet size minus distinct drivers assigned in the window.
+    free = fleet size minus distinct drivers assigned in the hour.  Every hour of the ride activity range has a
+    row; an hour without assignments has no busy drivers.
     """
     fleet = drivers_static.agg(F.count(F.lit(1)).alias("fleet"))
     busy = (events.where(is_type(ASSIGNED) & F.col("driver_id").isNotNull())
-            .groupBy(F.window("timestamp", window).alias("w"))
-            .agg(F.count_distinct("driver_id").alias("busy_drivers"), F.count(F.lit(1)).alias("assignments")))
-    j = _with_day_type(busy.withColumn("_ws", F.col("w.start")), "_ws").join(fleet, how="left", on=F.lit(True))
+            .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
+            .agg(F.count_distinct("driver_id").alias("busy_drivers")))
+    hours = (_activity_hours(events).join(busy, "hour_start", "left").fillna(0, ["busy_drivers"])
+             .withColumnRenamed("hour_start", "_ws"))
+    j = _with_day_type(hours, "_ws").join(fleet, how="left", on=F.lit(True))
     j = _covering_product(j, "_ws", _event_windows(specials), "weather", "_weather")
-    t = F.col("w.start")
+    t = F.col("_ws")
     demand = demand_multiplier(t, F.col("_day_type")) * F.col("_weather")
     free = F.col("fleet") - F.col("busy_drivers")
     raw = 1.0 + F.least(F.lit(2.0), F.greatest(F.lit(0.0), (demand - 1.0) + 0.5 / free.cast("double")))
     surge = F.when(free <= 0, F.lit(3.0)).otherwise(F.round(raw, 1))
-    return j.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    return j.select(t.alias("window_start"), (t + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                     demand.alias("demand_multiplier"), "busy_drivers", free.alias("free_drivers"),
                     surge.alias("surge_multiplier"))
 

@@ -243,9 +243,22 @@ def _arrow_type(dt):
             T.TimestampType: pa.timestamp("us", tz="UTC")}[type(dt)]
 
 
+#: Microseconds of the first and last instant that a timestamp column can hold (years 1 to 9999).
+TIMESTAMP_RANGE = (-62_135_596_800_000_000, 253_402_300_799_999_999)
+
+
+def _check_ranges(rec: list, ts_idx: int, int_idx: list[int]) -> None:
+    """Reject numbers that their columns can't hold, so that the datum is quarantined and not the batch lost."""
+    if not TIMESTAMP_RANGE[0] <= rec[ts_idx] <= TIMESTAMP_RANGE[1]:
+        raise DecodeError("timestamp out of range")
+    if any(rec[i] is not None and not -(1 << 31) <= rec[i] < 1 << 31 for i in int_idx):
+        raise DecodeError("integer out of range")
+
+
 def _decode_batches(batches):
     n_flat = len(FLAT_RIDE.fields)
     ts_idx = FLAT_RIDE.fieldNames().index("timestamp")
+    int_idx = [i for i, f in enumerate(FLAT_RIDE.fields) if isinstance(f.dataType, T.IntegerType)]
     types = [_arrow_type(f.dataType) for f in DECODED.fields]
     for batch in batches:
         values = batch.column("value").to_pylist()
@@ -258,6 +271,7 @@ def _decode_batches(batches):
             try:
                 rec = decode_ride_datum(v)
                 rec[ts_idx] = rec[ts_idx] * 1000
+                _check_ranges(rec, ts_idx, int_idx)
                 e = None
             except (DecodeError, ValueError, OverflowError) as ex:
                 rec = [None] * n_flat

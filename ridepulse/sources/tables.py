@@ -6,7 +6,6 @@ reads two leaves (nested schema pruning) and filters reach the scan.
 
 from __future__ import annotations
 
-import glob as _glob
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,12 +49,20 @@ def scan_parquet(spark: SparkSession, uri: str, schema=None) -> DataFrame:
     return reader.parquet(uri)
 
 
+def expand_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a path or wildcard, in any file system that Spark can read."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(s.getPath().toString() for s in found or [])
+
+
 def scan_json(spark: SparkSession, uri: str, schema, multiline: bool = True) -> DataFrame:
     """Read a JSON array file (or JSON Lines with ``multiline=False``) with a fixed schema.
 
     A missing path gives an empty table of that schema rather than an error.
     """
-    if uri.startswith("/") and not _glob.glob(uri):
+    if not expand_paths(spark, uri):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("multiLine", multiline).json(uri)
 
@@ -80,7 +87,7 @@ def scan_glob(spark: SparkSession, pattern: str, schema=None, fallback: str | No
     Files whose extension is unknown are skipped; when the first pattern matches
     nothing, ``fallback`` is tried.  Columns missing from a format come back null.
     """
-    paths = sorted(_glob.glob(pattern)) if "://" not in pattern else [pattern]
+    paths = expand_paths(spark, pattern)
     if not paths and fallback:
         return scan_glob(spark, fallback, schema=schema)
     by_format: dict[str, list[str]] = {}

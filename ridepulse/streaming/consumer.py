@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridepulse.functions.columns import time_features
 from ridepulse.operators.specials import flatten_specials
 from ridepulse.operators.venues import event_relation
+from ridepulse.session import ensure_checkpoint_dir
 from ridepulse.sources.avro import DECODED, FLAT_RIDE, decode_ride_messages
 from ridepulse.sources.kafka import parquet_stream
 from ridepulse.sources.schemas import SPECIAL_EVENT
@@ -202,14 +203,17 @@ def late_event_audit(decoded: DataFrame, delay_seconds: int = 20, ranges: int |
     ``ranges`` key ranges of about equal size by range partitioning (sampled, so
     a burst in one minute is spread over several ranges); each range's maximum
     is carried forward over the range sequence (one row per range), and inside a
-    range the running maximum is a window over that range alone.
+    range the running maximum is a window over that range alone.  The ranged
+    records are written once to the checkpoint folder: both steps must see the
+    same ranges, and range partitioning samples new ones each time it runs.
     """
     spark = decoded.sparkSession
+    ensure_checkpoint_dir(spark)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = ["broker_timestamp", "partition", "offset"]
     rec = decoded.where(F.col("decode_error").isNull()).select(
         "partition", "offset", "event_id", F.col("timestamp").alias("event_time"), "broker_timestamp")
-    ranged = rec.repartitionByRange(n, *order).withColumn("_r", F.spark_partition_id())
+    ranged = rec.repartitionByRange(n, *order).withColumn("_r", F.spark_partition_id()).checkpoint()
     per_range = ranged.groupBy("_r").agg(F.max("event_time").alias("_rmax"))
     before = Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     carried = per_range.select("_r", F.max("_rmax").over(before).alias("_before"))

@@ -276,6 +276,56 @@ FROM b WHERE delay_bucket IS NOT NULL GROUP BY 1
 """)
 
 
+def emissions_by_traffic_level(em: DataFrame) -> DataFrame:
+    """Rides and mean emissions for each traffic level, as stored; rides without a level are left out."""
+    return (em.where(F.col("traffic_level").isNotNull()).groupBy("traffic_level")
+            .agg(F.count(F.lit(1)).alias("rides"), F.avg("total_emissions").alias("avg_emissions")))
+
+
+EMISSIONS_BY_TRAFFIC_LEVEL_SQL = _em("""
+SELECT traffic_level, count(*) AS rides, avg(total_emissions) AS avg_emissions
+FROM em WHERE traffic_level IS NOT NULL GROUP BY 1
+""")
+
+
+def emissions_by_vehicle_type(em: DataFrame) -> DataFrame:
+    """Rides, total and mean emissions of each powertrain, and its share of all emissions in percent."""
+    by_type = em.groupBy("vehicle_emissions_type").agg(
+        F.count(F.lit(1)).alias("rides"), F.coalesce(F.sum("total_emissions"), F.lit(0.0)).alias("total_emissions"),
+        F.avg("total_emissions").alias("avg_emissions"))
+    everything = F.sum("total_emissions").over(Window.partitionBy(F.lit(0)))  # at most four rows
+    return by_type.withColumn("share_percent", F.when(everything != 0, 100.0 * F.col("total_emissions") / everything))
+
+
+EMISSIONS_BY_VEHICLE_TYPE_SQL = _em("""
+SELECT vehicle_emissions_type, count(*) AS rides, coalesce(sum(total_emissions), 0.0) AS total_emissions,
+       avg(total_emissions) AS avg_emissions,
+       100.0 * coalesce(sum(total_emissions), 0.0) / nullif((SELECT sum(total_emissions) FROM em), 0) AS share_percent
+FROM em GROUP BY 1
+""")
+
+
+def delay_emissions_fit(em: DataFrame) -> DataFrame:
+    """How emissions depend on traffic delay: Pearson correlation and least-squares line over all rides, in one row.
+
+    Without two different delays there is no line; without two different emissions there is no correlation.
+    """
+    x, y = F.col("estimated_delay_minutes").cast("double"), F.col("total_emissions")
+    delays_differ, emissions_differ = F.min(x) != F.max(x), F.min(y) != F.max(y)
+    return em.where(x.isNotNull() & y.isNotNull()).agg(
+        F.count(F.lit(1)).alias("rides"), F.when(delays_differ & emissions_differ, F.corr(x, y)).alias("correlation"),
+        F.when(delays_differ, F.regr_slope(y, x)).alias("slope"),
+        F.when(delays_differ, F.regr_intercept(y, x)).alias("intercept"))
+
+
+DELAY_EMISSIONS_FIT_SQL = _em("""
+SELECT count(*) AS rides, corr(total_emissions, estimated_delay_minutes) AS correlation,
+       regr_slope(total_emissions, estimated_delay_minutes) AS slope,
+       regr_intercept(total_emissions, estimated_delay_minutes) AS intercept
+FROM em WHERE estimated_delay_minutes IS NOT NULL AND total_emissions IS NOT NULL
+""")
+
+
 def emission_hotspots(em: DataFrame, cell: float = 0.01) -> DataFrame:
     """Emissions summed per pickup grid cell of ``cell`` degrees."""
     rows = em.where(F.col("pickup_latitude").isNotNull() & F.col("pickup_longitude").isNotNull())

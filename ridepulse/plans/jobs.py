@@ -178,6 +178,18 @@ def traffic_delay_pivot(spark, data_dir):
     return emissions.traffic_delay_pivot(_em(spark, data_dir))
 
 
+def emissions_by_traffic_level(spark, data_dir):
+    return emissions.emissions_by_traffic_level(_em(spark, data_dir))
+
+
+def emissions_by_vehicle_type(spark, data_dir):
+    return emissions.emissions_by_vehicle_type(_em(spark, data_dir))
+
+
+def delay_emissions_fit(spark, data_dir):
+    return emissions.delay_emissions_fit(_em(spark, data_dir))
+
+
 def emission_hotspots(spark, data_dir):
     return emissions.emission_hotspots(_em(spark, data_dir))
 

@@ -132,7 +132,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHAR
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^ \t\n\x0B\f\r]+")).cast("long")
     sized = docs.select("doc_id", F.xxhash64(document_key(docs), "source").alias("doc_key"), "source", size.alias("size")).checkpoint()
-    targets = source_targets(sized).checkpoint()
+    targets = source_targets(sized, weights, share).checkpoint()
     whole = sized.join(targets, sized.source.eqNullSafe(targets.source)).drop(targets.source)
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(share))
     rated = whole.withColumn("expected", copies).withColumn("least", F.floor("expected"))

@@ -14,7 +14,10 @@ windows share it, and consecutive windows mostly do too.  Three steps follow:
 
 Phrases and stretches that repeat within a task's own texts are settled there:
 one of them goes on, so a passage that a third of all documents share reaches
-its shard once per block of documents instead of once per document.
+its shard once per block of documents instead of once per document.  A phrase at
+the edge of such a passage stands in different stretches, though.  The stretches
+of these crowded phrases are split into their windows, which go to shards by
+their own words.
 """
 
 from __future__ import annotations
@@ -24,14 +27,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.llm.text import Block, blocks, document_key
-from ridepulse.session import ship_package
+from ridepulse.session import ensure_checkpoint_dir, ship_package
 
 WINDOW = 20
 PHRASE = 8
+#: A phrase is crowded if it has more than one in so many of all stretches (so there are no more such phrases), ...
+CROWDED_PART = 10_000
+#: ... and more than a shard handles in passing.
+CROWDED_LEAST = 1_000
+#: A shard's automaton is built for so many stretches at a time; those of one phrase stay together.
+SHARD_ROWS = 100_000
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
@@ -105,15 +115,18 @@ def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def recurring_phrases(keyed: DataFrame) -> DataFrame:
-    """``doc_key, phrase`` for phrases that come at least twice; ``keyed`` has ``doc_key`` and ``text``."""
+    """``doc_key, phrase, times`` for phrases that come at least twice; ``keyed`` has ``doc_key`` and ``text``.
+
+    One row of each phrase has in ``times`` how often it comes in all, the others have 0.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             value, owner, *_, again = stretches(block)
             keys = block.rows.column("doc_key").to_numpy()[owner]
             index, counts = _grouped(value)
             # The first one of this block stands for all; the others are known to recur and only travel along.
-            times, route = np.zeros(len(value), np.int32), keys.copy()
-            times[index] = np.minimum(counts + again[index], 2)
+            times, route = np.zeros(len(value), np.int64), keys.copy()
+            times[index] = counts + again[index]
             route[index] = value[index].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(route), pa.array(value.view(np.int64)), pa.array(keys), pa.array(times)],
                                              names=["route", "phrase", "doc_key", "times"])
@@ -123,21 +136,31 @@ def recurring_phrases(keyed: DataFrame) -> DataFrame:
         if parts:
             table = pa.Table.from_batches(parts)
             phrase, times = table["phrase"].to_numpy(), table["times"].to_numpy()
-            _, group = np.unique(phrase, return_inverse=True)
-            again = (times == 0) | (np.bincount(group, weights=times) > 1)[group]
-            yield from table.select(["doc_key", "phrase"]).filter(pa.array(again)).to_batches()
+            _, index, group = np.unique(phrase, return_index=True, return_inverse=True)
+            sums = np.bincount(group, weights=times).astype(np.int64)
+            again, total = (times == 0) | (sums > 1)[group], np.zeros(len(times), np.int64)
+            total[index] = sums
+            yield from table.select(["doc_key", "phrase"]).append_column("times", pa.array(total)).filter(pa.array(again)).to_batches()
+
+    counted = keyed.select("doc_key", "text").mapInArrow(count, "route long, phrase long, doc_key long, times long")
+    return counted.repartition("route").mapInArrow(keep, "doc_key long, phrase long, times long")
 
-    counted = keyed.select("doc_key", "text").mapInArrow(count, "route long, phrase long, doc_key long, times int")
-    return counted.repartition("route").mapInArrow(keep, "doc_key long, phrase long")
+
+def crowded_phrases(phrases: DataFrame, least: int = CROWDED_LEAST) -> np.ndarray:
+    """The phrases with more than ``least`` stretches and more than one in ``CROWDED_PART`` of all, which bounds their number."""
+    total = phrases.agg(F.sum("times")).first()[0] or 0
+    rows = phrases.where(F.col("times") > max(least, total // CROWDED_PART)).select("phrase").collect()
+    return np.array([r.phrase for r in rows], dtype=np.int64)
 
 
 STRETCH = "route long, doc_id long, doc_key long, low int, high int, phrase int, words string"
 
 
-def cut_stretches(marked: DataFrame) -> DataFrame:
+def cut_stretches(marked: DataFrame, crowded: np.ndarray) -> DataFrame:
     """The stretches around recurring phrases (``phrases`` of each row), as ``STRETCH``.
 
-    ``words`` is null for a stretch that stands in the same block before: all its windows repeat.
+    ``words`` is null for a stretch that stands in the same block before: all its windows repeat.  Stretches of
+    ``crowded`` phrases are split into windows, each a stretch that starts with its phrase.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -152,14 +175,25 @@ def cut_stretches(marked: DataFrame) -> DataFrame:
             ids, keys = (block.rows.column(n).to_numpy() for n in ("doc_id", "doc_key"))
             pick = pick[np.lexsort((low[pick], keys[owner[pick]], ids[owner[pick]]))]
             out, seen = [], {}
-            for hash_, row, a, b, p in zip(*(x[pick].tolist() for x in (value.view(np.int64), owner, low, high, phrase)), strict=True):
-                words = text[begin[a]:stop[b + WINDOW - 1]]
-                place = (int(keys[row]), a - int(first[row]))
-                before = seen.setdefault(words, place)
-                if before == place:
-                    out.append((hash_, int(ids[row]), place[0], place[1], b - int(first[row]), p - a, words.decode()))
+
+            def send(route: int | None, row: int, a: int, b: int, phrase: int) -> bool:
+                """Add windows a to b as one stretch; false if it is new and has no route yet."""
+                words, start = text[begin[a]:stop[b + WINDOW - 1]], int(first[row])
+                place = (int(keys[row]), a - start)
+                if seen.setdefault(words, place) != place:
+                    out.append((place[0], int(ids[row]), *place, b - start, phrase, None))
+                elif route is None and a < b:
+                    return False
                 else:
-                    out.append((place[0], int(ids[row]), place[0], place[1], b - int(first[row]), p - a, None))
+                    route = xxhash.xxh64_intdigest(words) - (1 << 63) if route is None else route
+                    out.append((route, int(ids[row]), *place, b - start, phrase, words.decode()))
+                return True
+
+            split = np.isin(value[pick].view(np.int64), crowded).tolist()
+            for hash_, row, a, b, p, apart in zip(*(x[pick].tolist() for x in (value.view(np.int64), owner, low, high, phrase)), split, strict=True):
+                if not send(None if apart else hash_, row, a, b, 0 if apart else p - a):
+                    for window in range(a, b + 1):
+                        send(None, row, window, window, 0)
             columns = zip(*out, strict=True) if out else [()] * 7
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
@@ -211,32 +245,43 @@ def shard_repeats(rows: list[tuple[int, int, int, int, int, str]]) -> Iterator[t
 
 def repeated_ranges(sent: DataFrame) -> DataFrame:
     """``doc_key, start, end`` of word ranges to remove; they may overlap."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, found = [], []
+    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int]]]:
+        rows, last = [], None
         for batch in batches:
-            for _, doc_id, key, low, high, phrase, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            found = []
+            for route, doc_id, key, low, high, phrase, words in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if words is None:
                     found.append((key, low, high + WINDOW))
-                else:
-                    rows.append((doc_id, key, low, high, phrase, words))
-        found += shard_repeats(rows)
-        if found:
+                    continue
+                if len(rows) >= SHARD_ROWS and route != last:
+                    found += shard_repeats(rows)
+                    rows = []
+                rows.append((doc_id, key, low, high, phrase, words))
+                last = route
+            yield found
+        yield list(shard_repeats(rows))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in filter(None, ranges(batches)):
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], names=["doc_key", "start", "end"])
 
-    return sent.repartition("route").mapInArrow(run, "doc_key long, start long, end long")
+    return sent.repartition("route").sortWithinPartitions("route").mapInArrow(run, "doc_key long, start long, end long")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, crowded_least: int = CROWDED_LEAST) -> DataFrame:
     """``doc_id, n_words, n_removed, kept_text`` for each row of ``docs``; kept words are joined by one space.
 
     Documents are ordered by id, null first, and documents with the same id by a hash of their text.  Rows that
     repeat both id and text count as one document and lose the same words.  Null texts have no words.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     ship_package(docs.sparkSession)
     least = F.lit(-(1 << 63))
     keyed = docs.select(F.coalesce("doc_id", least).alias("doc_id"), document_key(docs).alias("doc_key"), "text")
-    phrases = recurring_phrases(keyed).groupBy("doc_key").agg(F.collect_set("phrase").alias("phrases"))
-    ranges = repeated_ranges(cut_stretches(keyed.join(phrases, "doc_key").select("doc_id", "doc_key", "text", "phrases")))
+    recurring = recurring_phrases(keyed).checkpoint()
+    phrases = recurring.groupBy("doc_key").agg(F.collect_set("phrase").alias("phrases"))
+    marked = keyed.join(phrases, "doc_key").select("doc_id", "doc_key", "text", "phrases")
+    ranges = repeated_ranges(cut_stretches(marked, crowded_phrases(recurring, crowded_least)))
     gone = ranges.groupBy("doc_key").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ def direct(rows: list[tuple[int, str | None]]) -> dict:
     return out
 
 
-def test_removed_words_equal_direct_comparison(make_docs, spark, tmp_path):
+def test_removed_words_equal_direct_comparison(make_docs, spark, tmp_path, monkeypatch):
     rng = random.Random(8)
     vocabulary = ["a", "the", "of", "Été", "漢字", "x.", *(f"w{i}" for i in range(200))]
     some = lambda n: [rng.choice(vocabulary) for _ in range(n)]
@@ -41,6 +41,10 @@ def test_removed_words_equal_direct_comparison(make_docs, spark, tmp_path):
     make_docs(rows).repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages.deduplicated_documents(spark, str(tmp_path)).collect()}
     assert got == direct(rows)
+    # The same with every recurring phrase taken as crowded, and with shards of a few stretches.
+    monkeypatch.setattr(passages, "SHARD_ROWS", 10)
+    split = passages.without_repeats(make_docs(rows).repartition(5), crowded_least=0).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, hashlib.sha256(r.kept_text.encode()).hexdigest()) for r in split} == got
 
 
 def test_null_and_repeated_ids_and_empty_table(make_docs):

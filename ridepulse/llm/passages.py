@@ -41,7 +41,7 @@ CROWDED_PART = 10_000
 #: ... and more than a shard handles in passing.
 CROWDED_LEAST = 1_000
 #: A shard's automaton is built for so many stretches at a time; those of one phrase stay together.
-SHARD_ROWS = 100_000
+SHARD_ROWS = 20_000
 _RANDOM = np.random.default_rng(20240229)
 _BYTE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)

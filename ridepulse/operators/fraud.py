@@ -276,3 +276,50 @@ def _watch_sql() -> str:
 
 
 FRAUD_WATCHLIST_REPORT_SQL = _watch_sql()
+
+
+# Pattern names of the fraud labels and the watch list's count for each.
+LABELLED_PATTERNS = {
+    "circular_rides": "circular_rides",
+    "impossible_trips": "impossible_trips",
+    "fake_surge": "fake_surge_bursts",
+    "collusion": "collusion_pairs",
+    "rating_manipulation": "manipulated_rides",
+}
+
+
+def fraud_detector_evaluation(events: DataFrame, specials: DataFrame) -> DataFrame:
+    """Precision and recall of each detector against the users labelled in the event feed; always five rows."""
+    names = F.array(*[F.lit(p) for p in LABELLED_PATTERNS])
+    labelled = (specials.where(F.col("type") == "fraud_patterns")
+                .select(F.explode("fraud_users").alias("user_id"), "patterns")
+                .select("user_id", F.explode("patterns").alias("pattern"), F.lit(1).alias("label"), F.lit(0).alias("flag"))
+                .where(F.col("user_id").isNotNull() & F.array_contains(names, F.col("pattern"))))
+    counts = F.array(*[F.struct(F.lit(p).alias("pattern"), F.col(c).alias("n")) for p, c in LABELLED_PATTERNS.items()])
+    flagged = (fraud_watchlist_report(events).where(F.col("user_id").isNotNull())
+               .select("user_id", F.explode(counts).alias("c")).where("c.n > 0")
+               .select("user_id", "c.pattern", F.lit(0).alias("label"), F.lit(1).alias("flag")))
+    # One row without a user per pattern, so a pattern that nobody has still gets its row.
+    every = events.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("user_id"), F.explode(names).alias("pattern"), F.lit(0).alias("label"), F.lit(0).alias("flag"))
+    users = (labelled.unionByName(flagged).unionByName(every).groupBy("pattern", "user_id")
+             .agg(F.max("label").alias("label"), F.max("flag").alias("flag")))
+    totals = users.groupBy("pattern").agg(
+        F.sum("label").alias("labelled_users"), F.sum("flag").alias("flagged_users"),
+        F.sum(F.col("label") * F.col("flag")).alias("matched_users"))
+    share = lambda whole: F.when(F.col(whole) > 0, F.col("matched_users") / F.col(whole))
+    return totals.withColumns({"precision": share("flagged_users"), "recall": share("labelled_users")})
+
+
+FRAUD_DETECTOR_EVALUATION_SQL = """
+WITH w AS (""" + FRAUD_WATCHLIST_REPORT_SQL + """),
+f AS (""" + " UNION ALL ".join(f"SELECT '{p}' AS pattern, user_id FROM w WHERE {c} > 0" for p, c in LABELLED_PATTERNS.items()) + """),
+u AS (SELECT unnest(fraud_users) AS user_id, patterns FROM special_events WHERE type = 'fraud_patterns'),
+l AS (SELECT DISTINCT user_id, unnest(patterns) AS pattern FROM u WHERE user_id IS NOT NULL),
+p AS (SELECT unnest([""" + ", ".join(f"'{p}'" for p in LABELLED_PATTERNS) + """]) AS pattern),
+n AS (SELECT pattern, (SELECT count(DISTINCT user_id) FROM l WHERE l.pattern = p.pattern) AS labelled_users,
+             (SELECT count(DISTINCT user_id) FROM f WHERE f.pattern = p.pattern) AS flagged_users,
+             (SELECT count(DISTINCT f.user_id) FROM f JOIN l USING (user_id, pattern) WHERE f.pattern = p.pattern) AS matched_users
+      FROM p)
+SELECT *, matched_users / nullif(flagged_users, 0) AS "precision", matched_users / nullif(labelled_users, 0) AS recall FROM n
+"""

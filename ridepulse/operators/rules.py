@@ -69,23 +69,26 @@ FROM c
 """
 
 
-def assign_zones(events: DataFrame, zones: DataFrame) -> DataFrame:
-    """Key of the first zone (popularity desc, key asc) whose circle holds pickup / dropoff."""
+def with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``pickup_zone`` and ``dropoff_zone``: the first zone (popularity desc, key asc) whose circle holds the point."""
     zs = zones.select("key", F.col("center")[0].alias("clat"), F.col("center")[1].alias("clon"), "radius",
                       "popularity")
     arr = broadcast_if_small(zs.agg(F.array_sort(F.collect_list(F.struct(
         (-F.col("popularity")).alias("_p"), F.col("key"), "clat", "clon", "radius"))).alias("_zones")))
-    r = _distinct_of_type(events, REQUESTED).select(
-        "event_id", "ride_id", F.col("pickup_location.latitude").alias("plat"),
-        F.col("pickup_location.longitude").alias("plon"), F.col("dropoff_location.latitude").alias("dlat"),
-        F.col("dropoff_location.longitude").alias("dlon")).join(arr, how="left", on=F.lit(True))
 
-    def first_zone(lat, lon):
+    def first_zone(point):
+        lat, lon = F.col(f"{point}.latitude"), F.col(f"{point}.longitude")
         hit = F.filter("_zones", lambda z: haversine_km(lat, lon, z["clat"], z["clon"]) <= z["radius"])
         return F.when(lat.isNotNull() & lon.isNotNull(), F.try_element_at(hit, F.lit(1))["key"])
 
-    return r.select("event_id", "ride_id", first_zone(F.col("plat"), F.col("plon")).alias("pickup_zone"),
-                    first_zone(F.col("dlat"), F.col("dlon")).alias("dropoff_zone"))
+    return trips.join(arr, how="left", on=F.lit(True)).withColumns({
+        "pickup_zone": first_zone("pickup_location"), "dropoff_zone": first_zone("dropoff_location")}).drop("_zones")
+
+
+def assign_zones(events: DataFrame, zones: DataFrame) -> DataFrame:
+    """City zones of pickup and dropoff for every distinct request."""
+    return with_zones(_distinct_of_type(events, REQUESTED), zones).select(
+        "event_id", "ride_id", "pickup_zone", "dropoff_zone")
 
 
 def _hav_sql(lat, lon):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.operators import (
-    emissions, fraud, lifecycle, operations, outliers, profiles, rules, segments, specials, venues,
+    emissions, fraud, lifecycle, operations, outliers, profiles, rules, segments, specials, trips, venues,
 )
 from ridepulse.session import ensure_checkpoint_dir, registry_path, work_path
 from ridepulse.sources import avro, sinks
@@ -217,6 +217,23 @@ def export_emissions_csv(spark, data_dir, date_range=("All", "All"), powertrain=
                                           powertrain=powertrain, traffic_level=traffic_level, area=area)
 
 
+# ---- whole rides -----------------------------------------------------------
+
+def ride_facts(spark, data_dir):
+    """Write the table of one row per ride and read it back."""
+    return _write_and_read(trips.ride_facts(_t(spark, data_dir).ride_events), spark, "tables", "ride_facts")
+
+
+def zone_flows(spark, data_dir):
+    t = _t(spark, data_dir)
+    return trips.zone_flows(t.ride_events, t.zones)
+
+
+def special_event_impact(spark, data_dir):
+    t = _t(spark, data_dir)
+    return trips.special_event_impact(t.ride_events, t.special_events)
+
+
 # ---- special events --------------------------------------------------------
 
 def _flat_specials(spark, data_dir):
@@ -453,6 +470,11 @@ def fraud_watchlist_report(spark, data_dir):
     return fraud.fraud_watchlist_report(_t(spark, data_dir).ride_events)
 
 
+def fraud_detector_evaluation(spark, data_dir):
+    t = _t(spark, data_dir)
+    return fraud.fraud_detector_evaluation(t.ride_events, t.special_events)
+
+
 # ---- topic ingestion, user vectors and the stream consumer ------------------
 
 def ingest_ride_messages(spark, data_dir):

@@ -12,7 +12,7 @@ from ridepulse.plans import jobs
 MODULES = ["ridepulse.operators.lifecycle", "ridepulse.operators.operations", "ridepulse.operators.emissions",
            "ridepulse.operators.specials", "ridepulse.operators.profiles", "ridepulse.operators.venues",
            "ridepulse.operators.rules", "ridepulse.operators.fraud", "ridepulse.operators.segments",
-           "ridepulse.operators.outliers", "ridepulse.streaming.windows", "ridepulse.streaming.vectors",
+           "ridepulse.operators.outliers", "ridepulse.operators.trips", "ridepulse.streaming.windows", "ridepulse.streaming.vectors",
            "ridepulse.sources.sinks"]
 
 

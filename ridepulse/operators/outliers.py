@@ -239,14 +239,14 @@ def fit_isolation_forest(features: DataFrame, n_trees: int = 100, sample_size: i
     n = features.count()
     psi = max(1, min(sample_size, n))
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    target = min(n, oversample * n_trees * psi)
-    frac = target / max(n, 1)
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("event_id"))) % F.lit(1_000_000_007)) / F.lit(1_000_000_007.0)
-    pre = features.where(u < F.lit(frac)) if frac < 1.0 else features
-    keys = pre.select("event_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"))
-    w = Window.partitionBy("tree").orderBy(F.xxhash64(F.lit(seed), "tree", "event_id"), "event_id")
-    chosen = keys.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
-    samples = chosen.join(pre.select("event_id", "features"), "event_id")
+    # Each tree draws from the whole table: rows whose hash for the tree is low enough, of which the lowest are kept.
+    draw = lambda tree: F.xxhash64(F.lit(seed), tree, F.col("event_id"))
+    share = min(1.0, oversample * psi / max(n, 1))
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)),
+                     lambda t: F.pmod(draw(t), F.lit(1_000_000_007)) < F.lit(share * 1_000_000_007))
+    drawn = features.select("event_id", "features", F.explode(trees).alias("tree"))
+    w = Window.partitionBy("tree").orderBy(F.pmod(draw(F.col("tree")), F.lit(1_000_000_007)), "event_id")
+    samples = drawn.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).drop("_r")
     nodes = samples.groupBy("tree").applyInPandas(_grow_group(seed, max_depth), TREE_SCHEMA)
     model = IsolationForestModel.from_rows(nodes.collect(), sample_size=psi, offset=None,
                                            features=OUTLIER_FEATURES, contamination=contamination)
@@ -295,13 +295,11 @@ def save_forest(spark: SparkSession, model: IsolationForestModel, traffic_codes:
         f"{path}/metadata")
 
 
-def load_forest(spark: SparkSession, path: str) -> tuple[IsolationForestModel, DataFrame] | None:
-    try:
-        meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-        rows = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees").collect()
-        codes = spark.read.parquet(f"{path}/traffic_codes")
-    except Exception:
-        return None
+def load_forest(spark: SparkSession, path: str) -> tuple[IsolationForestModel, DataFrame]:
+    """The saved forest and its traffic codes."""
+    meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+    rows = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees").collect()
+    codes = spark.read.parquet(f"{path}/traffic_codes")
     model = IsolationForestModel.from_rows(rows, sample_size=meta["sample_size"], offset=meta["offset"],
                                            features=meta["features"], contamination=meta["contamination"])
     return model, codes

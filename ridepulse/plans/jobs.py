@@ -557,20 +557,43 @@ def rule_segments(spark, data_dir):
     return segments.rule_segments(segments.user_ride_metrics(t.users_static, t.ride_events), t.users_static)
 
 
+def _model_root(spark, data_dir, name, *tables):
+    """The folder of what was fitted on the present state of these tables; changed tables give another one."""
+    states = [sinks.path_state(spark, table_path(data_dir, t)) for t in tables]
+    return registry_path(spark, name, "\n".join(states))
+
+
+USER_TABLES = ("ride_events", "special_events", "users_static")
+
+
 def _saved_matrix(spark, data_dir):
-    """The per-user matrix written once to the checkpoint folder.
+    """The per-user matrix, written once for each state of the dataset.
 
-    Fitting reads it many times (moments, seeding, every Lloyd step, assignment);
-    a reliable checkpoint computes the features from the ride events once and
-    survives lost executors without replaying that lineage.
+    Fitting reads it many times (moments, seeding, every Lloyd step, assignment), and all segmentation jobs share
+    it, so the features are computed from the ride events once.
     """
-    ensure_checkpoint_dir(spark)
-    return _matrix(spark, data_dir).checkpoint(eager=True)
+    root = _model_root(spark, data_dir, "user_matrix", *USER_TABLES)
+    if sinks.latest_version_folder(spark, root) is None:
+        sinks.write_snapshot(_matrix(spark, data_dir), root)
+    return sinks.read_snapshot(spark, root)
+
+
+def _segmentation(spark, data_dir, k=4):
+    """The user matrix with the scaler and clusters fitted on it; fitted and saved first if none are saved."""
+    matrix = _saved_matrix(spark, data_dir)
+    root = _model_root(spark, data_dir, f"segmentation-{k}", *USER_TABLES)
+    saved = sinks.latest_version_folder(spark, root, marker="model/_SUCCESS")
+    fitted = segments.load_segmentation(spark, saved) if saved else None
+    if fitted is None:
+        saved = sinks.write_version_folder(root)
+        segments.save_segmentation(spark, segments.fit_segmentation(matrix, k=k), saved)
+        fitted = segments.load_segmentation(spark, saved)
+    return matrix, fitted
 
 
 def _segments(spark, data_dir, k=4):
-    m = _saved_matrix(spark, data_dir)
-    return m, segments.kmeans_segments(m, k=k)
+    matrix, fitted = _segmentation(spark, data_dir, k)
+    return matrix, segments.assign_segments(matrix, fitted["scaler"], fitted["centroids"])
 
 
 def kmeans_segments(spark, data_dir):
@@ -597,14 +620,8 @@ def kmeans_select_k(spark, data_dir):
 
 
 def train_segmentation_models(spark, data_dir, k=4):
-    """Fit scaler and clustering once, save them, reload them and score all users with the loaded model."""
-    root = work_path(spark, "models", "segmentation")
-    m = _saved_matrix(spark, data_dir)
-    loaded = segments.load_segmentation(spark, root)
-    if loaded is None or loaded["k"] != k:
-        segments.save_segmentation(spark, segments.fit_segmentation(m, k=k), root)
-        loaded = segments.load_segmentation(spark, root)
-    return segments.assign_segments(m, loaded["scaler"], loaded["centroids"])
+    """Score all users with the saved scaler and clusters, which are fitted first if the dataset has none."""
+    return _segments(spark, data_dir, k)[1]
 
 
 # ---- outliers --------------------------------------------------------------
@@ -614,44 +631,40 @@ def outlier_features(spark, data_dir):
     return outliers.outlier_features(ev, outliers.fit_traffic_codes(ev))
 
 
-def _fit_and_save_forest(spark, data_dir):
-    ev = _t(spark, data_dir).ride_events
-    codes = outliers.fit_traffic_codes(ev)
-    feats = outliers.outlier_features(ev, codes).persist()
-    model = outliers.fit_isolation_forest(feats)
-    version = sinks.write_version_folder(registry_path(spark, "outlier_forest", data_dir))
-    outliers.save_forest(spark, model, codes, version)
-    return feats, model
+def _forest(spark, data_dir):
+    """Outlier features and the forest for them; fitted and saved first if none is saved or its features differ."""
+    events = _t(spark, data_dir).ride_events
+    root = _model_root(spark, data_dir, "outlier_forest", "ride_events")
+    saved = sinks.latest_version_folder(spark, root, marker="metadata/_SUCCESS")
+    loaded = outliers.load_forest(spark, saved) if saved else None
+    if loaded is None or loaded[0].features != outliers.OUTLIER_FEATURES:
+        codes = outliers.fit_traffic_codes(events)
+        features = outliers.outlier_features(events, codes).persist()
+        saved = sinks.write_version_folder(root)
+        outliers.save_forest(spark, outliers.fit_isolation_forest(features), codes, saved)
+        features.unpersist()
+        loaded = outliers.load_forest(spark, saved)
+    model, codes = loaded
+    return outliers.outlier_features(events, codes), model
 
 
 def isolation_forest(spark, data_dir):
-    """Fit the forest, save it with the traffic codes, and score every completed ride."""
-    feats, model = _fit_and_save_forest(spark, data_dir)
-    return outliers.isolation_forest_scores(feats, model)
+    """Score every completed ride with the dataset's forest."""
+    return outliers.isolation_forest_scores(*_forest(spark, data_dir))
 
 
 def outlier_model_roundtrip(spark, data_dir):
     """Score with the saved forest and codes; fit and save first when none is saved or it is stale."""
-    root = registry_path(spark, "outlier_forest", data_dir)
-    latest = sinks.latest_version_folder(spark, root, marker="metadata")
-    loaded = outliers.load_forest(spark, latest) if latest else None
-    if loaded is None or loaded[0].features != outliers.OUTLIER_FEATURES:
-        _fit_and_save_forest(spark, data_dir)
-        loaded = outliers.load_forest(spark, sinks.latest_version_folder(spark, root, marker="metadata"))
-    model, codes = loaded
-    feats = outliers.outlier_features(_t(spark, data_dir).ride_events, codes)
-    return outliers.isolation_forest_scores(feats, model)
+    return outliers.isolation_forest_scores(*_forest(spark, data_dir))
 
 
 def outlier_explanations(spark, data_dir):
-    feats, model = _fit_and_save_forest(spark, data_dir)
-    scores = outliers.isolation_forest_scores(feats, model)
-    return outliers.outlier_explanations(feats, scores, model)
+    features, model = _forest(spark, data_dir)
+    return outliers.outlier_explanations(features, outliers.isolation_forest_scores(features, model), model)
 
 
 def outlier_ride_table(spark, data_dir):
-    feats, model = _fit_and_save_forest(spark, data_dir)
-    scores = outliers.isolation_forest_scores(feats, model)
+    scores = outliers.isolation_forest_scores(*_forest(spark, data_dir))
     return outliers.outlier_ride_table(scores, _t(spark, data_dir).ride_events)
 
 

@@ -23,6 +23,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
+def path_state(spark: SparkSession, path: str) -> str:
+    """A file's or folder's place, size, number of files and time of change; it differs once the data is rewritten."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return f"{path} missing"
+    summary = fs.getContentSummary(p)
+    return f"{path} {summary.getLength()} {summary.getFileCount()} {fs.getFileStatus(p).getModificationTime()}"
+
+
 def snapshot_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed versions of a snapshot table, oldest first."""
     fs, p = _fs(spark, root)
@@ -60,7 +69,7 @@ def write_version_folder(root: str) -> str:
 
 
 def latest_version_folder(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
-    """The newest version folder under ``root`` that holds ``marker`` (a file or a folder)."""
+    """The newest version folder under ``root`` that holds ``marker``, a file written last."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return None

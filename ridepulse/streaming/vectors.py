@@ -74,11 +74,6 @@ USER_VECTORS_HEALTH_SQL = ("WITH uv AS (" + USER_VECTORS_SQL + ")\n"
                            "SELECT count(*) AS vector_rows, count(*) FILTER (WHERE age IS NULL) AS null_age_rows FROM uv")
 
 
-def null_age_sample(vectors: DataFrame, n: int = 20) -> DataFrame:
-    """A sample of vectors lacking the user's age, for inspection (a report, capped by design)."""
-    return vectors.where(F.col("age").isNull()).limit(n)
-
-
 def latest_user_vectors(vectors: DataFrame) -> DataFrame:
     """One row per user: the vector of its latest window."""
     latest = vectors.groupBy("user_id").agg(F.max_by(F.struct(*VECTOR_COLUMNS[1:]), "window_start").alias("_v"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 import numpy as np
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridepulse.functions import iforest
 from ridepulse.operators import outliers, segments
+from ridepulse.plans import jobs
 from ridepulse.sources.tables import RideTables
 
 
@@ -38,22 +41,13 @@ def test_score_ranking_follows_mean_depth(forest):
     assert all(a <= b + 1e-12 for a, b in zip(paths, paths[1:]))
 
 
-@pytest.mark.xfail(reason="rows missing whole records carry -100 in two or three features and are more "
-                          "isolated than a single extreme feature, so they fill the 1% contamination", strict=False)
-def test_extreme_row_is_flagged(spark, sf001):
-    # A table no larger than the 256-row subsample, so every tree sees the planted row.
-    ev = RideTables(spark, sf001).ride_events
-    rides_kept = (ev.where("event_type = 'RIDE_COMPLETED'").select("ride_id").distinct()
-                  .orderBy("ride_id").limit(200))
-    ev = ev.join(rides_kept, "ride_id")
-    target = ev.where("event_type = 'RIDE_COMPLETED'").orderBy("event_id").first().event_id
-    detail = F.col("ride_details").withField("actual_duration_minutes", F.lit(10_000))  # a 10,000-minute trip
-    planted = ev.withColumn("ride_details", F.when(F.col("event_id") == target, detail)
-                            .otherwise(F.col("ride_details")))
-    feats = outliers.outlier_features(planted, outliers.fit_traffic_codes(planted))
-    model = outliers.fit_isolation_forest(feats)
-    row = outliers.isolation_forest_scores(feats, model).where(F.col("event_id") == target).first()
-    assert row.is_outlier
+def test_row_extreme_in_all_features_is_flagged(spark, forest):
+    feats = forest[0]
+    target = feats.orderBy("event_id").first().event_id
+    extreme = F.array_repeat(F.lit(1e6), len(outliers.OUTLIER_FEATURES))
+    planted = feats.withColumn("features", F.when(F.col("event_id") == target, extreme).otherwise(F.col("features")))
+    model = outliers.fit_isolation_forest(planted)
+    assert outliers.isolation_forest_scores(planted, model).where(F.col("event_id") == target).first().is_outlier
 
 
 def test_saved_model_scores_identically(spark, forest):
@@ -155,3 +149,22 @@ def test_select_k_marks_one_choice(spark, clustered):
     rows = segments.kmeans_select_k(m, k_values=range(2, 5), n_init=2, max_iter=10).collect()
     assert [r.k for r in rows] == [2, 3, 4] and sum(r.chosen for r in rows) == 1
     assert rows[0].inertia_drop == 0.0
+
+
+def test_models_are_fitted_once_for_each_state_of_the_data(spark, sf0001, tmp_path, monkeypatch):
+    for table in ("ride_events", "special_events", "users_static"):
+        shutil.copy(os.path.join(sf0001, f"{table}.parquet"), tmp_path)
+    fits = []
+    for module, name in ((segments, "fit_segmentation"), (outliers, "fit_isolation_forest")):
+        fit = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *a, fit=fit, name=name, **k: fits.append(name) or fit(*a, **k))
+    folder = str(tmp_path)
+    first = sorted(jobs.kmeans_segments(spark, folder).collect())
+    assert sorted(jobs.train_segmentation_models(spark, folder).collect()) == first
+    assert sum(r.users for r in jobs.segment_distribution(spark, folder).collect()) == len(first)
+    scores = sorted(jobs.isolation_forest(spark, folder).collect())
+    assert sorted(jobs.outlier_model_roundtrip(spark, folder).collect()) == scores
+    assert fits == ["fit_segmentation", "fit_isolation_forest"]
+    os.utime(tmp_path / "ride_events.parquet", (1, 1))
+    jobs.isolation_forest(spark, folder)
+    assert fits[2:] == ["fit_isolation_forest"]

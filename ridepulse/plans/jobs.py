@@ -3,7 +3,8 @@
 
 The caller chooses the sink (``show``, ``write.parquet``, a dashboard).  Jobs
 whose purpose includes writing (profiles, exports, streams) write under the
-session's checkpoint folder and return the rows read back.
+session's checkpoint folder and return the rows read back.  Jobs set the
+session's time zone to UTC.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ridepulse.operators import (
     emissions, fraud, lifecycle, operations, outliers, profiles, rules, segments, specials, trips, venues,
 )
-from ridepulse.session import ensure_checkpoint_dir, registry_path, work_path
+from ridepulse.session import registry_path, use_utc, work_path
 from ridepulse.sources import avro, sinks
 from ridepulse.sources.kafka import topic_file_source
 from ridepulse.sources.schemas import RIDE_EVENT
@@ -23,6 +24,7 @@ from ridepulse.streaming import consumer, vectors, windows
 
 
 def _t(spark: SparkSession, data_dir: str) -> RideTables:
+    use_utc(spark)
     return RideTables(spark, data_dir)
 
 
@@ -698,6 +700,7 @@ def operations_dashboard_refresh(spark, data_dir):
     from ridepulse.sources.schemas import RIDE_EVENT
     from ridepulse.sources.tables import scan_glob
 
+    use_utc(spark)
     rides = scan_glob(spark, f"{data_dir.rstrip('/')}/ride_events*.parquet", schema=RIDE_EVENT)
     return dashboards.operations_dashboard_refresh(rides)
 

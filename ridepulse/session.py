@@ -57,6 +57,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Set the session's time zone to UTC, in which all jobs count hours, days and weeks."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder under the checkpoint folder for one job run."""
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import at, drivers_dynamic, drivers_static, ride_row, rides, specials, users_static, venue
 from ridepulse.operators import emissions, lifecycle, operations, outliers, rules, venues
+from ridepulse.plans import jobs
 from ridepulse.sources.schemas import RIDE_EVENT, SPECIAL_EVENT
 from ridepulse.streaming import vectors, windows
 
@@ -270,3 +271,12 @@ def test_weather_and_venue_windows_scale_demand_and_traffic(spark):
     for h in plain:
         factor = 1.2 * (1.8 if h in (16, 17) else 1.0)
         assert busy[h] == pytest.approx(min(max(plain[h] * factor, 0.05), 1.0))
+
+
+def test_jobs_count_hours_in_utc_whatever_the_session_says(spark, sf0001):
+    expected = sorted(jobs.counts_by_hour_of_day(spark, sf0001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(jobs.counts_by_hour_of_day(spark, sf0001).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -6,7 +6,9 @@ and the text pieces with digits or an at sign that such words introduce are
 instances.  Patterns and instances form a graph that Spark scores in turns: a
 pattern is as reliable as the instances it introduces, an instance as the best
 pattern that introduces it.  Reliable patterns then point out identifiers that
-no form covers, such as a customer number after the same words.
+no form covers, such as a customer number after the same words.  What they
+introduce counts as known from then on and may make further patterns reliable,
+until no new one is.
 """
 
 from __future__ import annotations
@@ -128,6 +130,27 @@ def score_patterns(edges: DataFrame, turns: int = TURNS) -> DataFrame:
     return scored.groupBy("pattern").agg(F.avg("score").alias("score"), F.count("*").alias("instances"), F.max("seed").alias("seeded"))
 
 
+def reliable_patterns(edges: DataFrame) -> DataFrame:
+    """``pattern`` of all reliable patterns, from distinct ``pattern, instance, seed``.
+
+    The instances of reliable patterns become seeds for all patterns that share them; this repeats until no pattern is
+    added.  A reliable pattern's own instances are then all seeds, so it stays reliable.
+    """
+    known, before = edges.checkpoint(), 0
+    while True:
+        # Patterns that introduce nothing known have score 0.
+        reached = known.where("seed").select("pattern").distinct()
+        patterns = score_patterns(known.join(reached, "pattern")).where(
+            (F.col("score") >= LEAST_SCORE) & (F.col("instances") >= LEAST_INSTANCES)).select("pattern").checkpoint()
+        now = patterns.count()
+        if now == before:
+            return patterns
+        before = now
+        taught = known.join(patterns, "pattern").select("instance").distinct().withColumn("taught", F.lit(True))
+        known = known.join(taught, "instance", "left").select(
+            "pattern", "instance", (F.col("seed") | F.coalesce("taught", F.lit(False))).alias("seed")).checkpoint()
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, base, spans`` for each row of ``docs``: spans by form, and those with what reliable patterns introduce.
 
@@ -137,11 +160,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = scan(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     each = found.select("row", F.explode("found").alias("o")).select("row", "o.*")
     edges = each.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    # Only patterns that introduce a seed can become reliable.
-    seeded = edges.groupBy("pattern").agg(F.max("seed").alias("any")).where("any").select("pattern")
-    patterns = score_patterns(edges.join(seeded, "pattern").checkpoint()).where(
-        (F.col("score") >= LEAST_SCORE) & (F.col("instances") >= LEAST_INSTANCES)).select("pattern")
-    new = (each.where("not seed").join(patterns, "pattern").groupBy("row")
+    new = (each.where("not seed").join(reliable_patterns(edges), "pattern").groupBy("row")
            .agg(F.collect_list(F.struct(F.lit("context").alias("kind"), "start", "end")).alias("new")))
     none = F.array().cast(f"array<{SPAN}>")
     return found.join(new, "row", "left").select("doc_id", "base", F.concat("base", F.coalesce("new", none)).alias("spans"))

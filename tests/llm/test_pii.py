@@ -40,3 +40,16 @@ def test_context_finds_identifiers_of_unknown_form(make_docs, spark, tmp_path):
     assert [rows[i].spans for i in range(13, 17)] == [""] * 4
     empty = pii.find_personal_data(make_docs({0: "x"}).limit(0))
     assert empty.count() == 0
+
+
+def test_context_reaches_patterns_without_any_known_form(make_docs):
+    texts = [f"Some words and you can write to jane.{i}@example.com about it" for i in range(12)]
+    texts += [f"Please write to C-{i}00{i} today" for i in range(1, 6)] + [f"Your account number C-{i}00{i} is open" for i in range(1, 6)]
+    texts += [f"Under file reference C-{i}00{i} we keep it" for i in (7, 8, 9)] + [f"The account number C-{i}00{i} is shut" for i in (6, 7, 8, 9)]
+    texts += [f"Under file reference {x} we keep it" for x in ("C-6006", "Z-1234")] + [f"A room number {i}4471 is free" for i in range(9)]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "context"]
+             for r in pii.find_personal_data(make_docs(dict(enumerate(texts)))).collect()}
+    # Customer numbers lead from "write to" to "account number", and from there to "file reference".
+    for i, text in enumerate(texts):
+        expected = [w for w in text.split() if w[:2] in ("C-", "Z-")]
+        assert found[i] == expected, text

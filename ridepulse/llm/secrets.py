@@ -1,9 +1,10 @@
 """Secret scans with multipart credential linking.
 
 Strong secrets are reported wherever they stand.  Weak candidates, such as an
-account name, a short password or an endpoint, are ordinary text on their own;
-they are reported only when all the parts of a credential (who, what and
-where) stand within ``SCOPE`` characters of each other.
+account name, a short password or an endpoint, are ordinary text on their own.
+An identifier and a credential (who and what) are reported when they stand
+within ``SCOPE`` characters of each other, and an endpoint (where) when both
+stand as near to it.
 
 The interval join behind this runs on cells of the scope's width: each cell
 keeps the first and last place of each kind of part, and a candidate looks at
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,14 +37,16 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = re.compile(r"passw|secret|token|api_?key", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
+#: Where a name's last part begins: ``PASSWORD`` in ``DB_PASSWORD``, ``dbPassword`` and ``PGPASSWORD``, but not ``host`` in ``ghost``.
+PART = r"(?:(?<![A-Za-z0-9])(?:db|pg)?|(?-i:(?<=[a-z0-9])(?=[A-Z])))"
 #: Names before ``=`` or ``:`` that mark a part, and its value.
 WEAK = {
     "identifier": re.compile(
-        r"""\b(?:user(?:_?name|_?id)?|login|account(?:_?id)?|client_?id|access_?(?:key_?)?id)["']?\x20?[:=]\x20?["']?([\w.@+-]{3,})""", re.I | re.A),
+        PART + r"""(?:user(?:_?name|_?id)?|login|account(?:_?id)?|client_?id|access_?(?:key_?)?id)["']?\x20?[:=]\x20?["']?([\w.@+-]{3,})""", re.I | re.A),
     "credential": re.compile(
-        r"""\b(?:password|passwd|pwd|pass(?:phrase)?|secret|token|api_?key|private_?key|client_?secret)["']?\x20?[:=]\x20?["']?([^\s"',;]{4,})""", re.I | re.A),
+        PART + r"""(?:password|passwd|pwd|pass(?:phrase)?|secret(?:_?key)?|token|api_?key|private_?key|client_?secret|(?:secret_?)?access_?key)["']?\x20?[:=]\x20?["']?([^\s"',;]{4,})""", re.I | re.A),
     "endpoint": re.compile(
-        r"""\b(?:host(?:name)?|server|endpoint|url|jdbc|dsn)["']?\x20?[:=]\x20?["']?([\w./:@?&=%+-]{4,})""", re.I | re.A),
+        PART + r"""(?:host(?:name)?|server|endpoint|url|jdbc|dsn)["']?\x20?[:=]\x20?["']?([\w./:@?&=%+-]{4,})""", re.I | re.A),
 }
 #: The parts that a strong secret stands for when candidates look for partners.
 STANDS_FOR = {"assign": "credential", "hex": "credential", "access": "identifier"}
@@ -87,7 +92,7 @@ def _reaches(part: str) -> Column:
 
 
 def link_parts(found: DataFrame) -> DataFrame:
-    """``doc_key, linked``: the weak candidates with parts of both other kinds within the scope.
+    """``doc_key, linked``: identifiers and credentials within the scope of each other, and endpoints within that of both.
 
     ``found`` has the columns of ``scan``.  Rows with the same key have the same text and count once.
     """
@@ -107,10 +112,10 @@ def link_parts(found: DataFrame) -> DataFrame:
     around = sent.groupBy("doc_key", "cell").agg(*[
         F.max(F.when(F.col("side") == side, F.col("places"))).alias(side) for side in ("own", "before", "after")])
     candidates = some.select("doc_key", F.explode("weak").alias("s")).select("doc_key", "s.*").distinct().withColumn("cell", cell)
-    others = {p: [o for o in PARTS if o != p] for p in PARTS}
+    needed = {"identifier": ["credential"], "credential": ["identifier"], "endpoint": ["identifier", "credential"]}
     complete = F.lit(False)
-    for part, (one, two) in others.items():
-        complete = complete | ((F.col("kind") == part) & _reaches(one) & _reaches(two))
+    for part, partners in needed.items():
+        complete = complete | reduce(and_, map(_reaches, partners), F.col("kind") == part)
     return (candidates.join(around, ["doc_key", "cell"]).where(complete).groupBy("doc_key")
             .agg(F.collect_list(F.struct("kind", "start", "end")).alias("linked")))
 

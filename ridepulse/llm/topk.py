@@ -25,6 +25,16 @@ SHARD_ROWS = 8192
 LOWEST = -(1 << 62)
 
 
+def first_of_each(pairs: list[tuple[int, int]], k: int) -> list[tuple[int, int]]:
+    """The k best pairs of score and id, with one pair for each id."""
+    kept: dict[int, int] = {}
+    for score, name in sorted(pairs, key=lambda x: (-x[0], x[1])):
+        kept.setdefault(name, score)
+        if len(kept) == k:
+            break
+    return [(score, name) for name, score in kept.items()]
+
+
 class BallTree:
     """Balls over vectors of whole numbers; leaves hold up to ``LEAF`` of them."""
 
@@ -57,7 +67,7 @@ class BallTree:
     def search(self, queries: np.ndarray, own: np.ndarray, floor: np.ndarray, k: int) -> list[list[tuple[int, int]]]:
         """For each query, up to k pairs of score and id that may be among its best; its own id is left out.
 
-        ``floor`` has the score that a candidate must reach.
+        An id that several vectors share has the best of their scores and takes one place.  ``floor`` has the score that a candidate must reach.
         """
         bounds = queries @ np.array(self.centre).T + np.linalg.norm(queries, axis=1)[:, None] * np.array(self.radius)
         bounds += 1e-9 * np.abs(bounds) + 1e-6
@@ -79,9 +89,10 @@ class BallTree:
                 good = (scores >= limit) & (self.ids[rows] != own[q])
                 best += zip(scores[good].astype(np.int64).tolist(), self.ids[rows][good].tolist(), strict=True)
                 if len(best) >= k:
-                    best = sorted(best, key=lambda x: (-x[0], x[1]))[:k]
-                    limit = max(limit, best[-1][0])
-            out.append(best)
+                    best = first_of_each(best, k)
+                    if len(best) == k:
+                        limit = max(limit, best[-1][0])
+            out.append(first_of_each(best, k))
         return out
 
 
@@ -99,10 +110,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both inputs have ``vec_id`` and ``codes`` (whole numbers below 2**24 in size, as doubles).  Ties go to the smaller
     id; a vector is no candidate for the query of its own id, nor for queries of another length.  Every query meets
     every shard, in blocks.
+
+    Each id is one result at most, and one query: repeated rows count once, and if an id has different vectors, the score
+    of a pair of ids is the largest inner product of their vectors.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
+    # Copies are merged first, so that those of one row never fill a shard.
+    vectors, queries = (rows.select("vec_id", "codes").distinct() for rows in (vectors, queries))
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     dealt = vectors.select(F.pmod(F.xxhash64("vec_id", "codes"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"),
                            "vec_id", "codes", F.lit(LOWEST).alias("floor"))
@@ -131,13 +147,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     def against(rows: DataFrame, chosen: DataFrame) -> DataFrame:
         return rows.unionByName(chosen).groupBy("shard", "block").applyInArrow(search, "query_id long, vec_id long, score long")
 
+    def merged(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = against(dealt.where("shard = 0"), asked.select(F.lit(0).alias("shard"), "asks", "vec_id", "codes", F.lit(LOWEST).alias("floor"), "block")).checkpoint()
+    first = merged(against(dealt.where("shard = 0"), asked.select(F.lit(0).alias("shard"), "asks", "vec_id", "codes", F.lit(LOWEST).alias("floor"), "block"))).checkpoint()
     reached = first.groupBy("query_id").agg(F.sort_array(F.collect_list("score"), asc=False).alias("s")).select(
         F.col("query_id").alias("vec_id"), F.coalesce(F.get("s", F.lit(k - 1)), F.lit(LOWEST)).alias("floor"))
     others = F.explode(F.sequence(F.lit(1), F.lit(shards - 1))) if shards > 1 else F.explode(F.array().cast("array<int>"))
     sent = asked.join(reached, "vec_id", "left").select(others.alias("shard"), "asks", "vec_id", "codes", F.coalesce("floor", F.lit(LOWEST)).alias("floor"), "block")
-    found = first.union(against(dealt.where("shard > 0"), sent)).distinct()
+    found = merged(first.union(against(dealt.where("shard > 0"), sent)))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -27,3 +27,23 @@ def test_best_matches_equal_all_products(spark, monkeypatch):
     got = topk.top_k(vectors, vectors.where("vec_id % 50 = 0")).collect()
     assert len(got) == len(expected) and {tuple(r) for r in got} == expected
     assert topk.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_repeated_ids_take_one_place_each(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 40)
+    monkeypatch.setattr(topk, "LEAF", 4)
+    rng = np.random.default_rng(2)
+    rows = [(i, [float(x) for x in rng.integers(-99, 99, 4)]) for i in range(120)]
+    rows += [(200, [900.0] * 4)] * 30 + [(i, [float(x) for x in rng.integers(-300, 300, 4)]) for i in (0, 50, 7, 7, 8, 8, 8)]
+    rows += rows[50:51] * 3
+    vectors = spark.createDataFrame(rows, "vec_id long, codes array<double>")
+    expected = set()
+    for q in (0, 50, 100):
+        best: dict[int, int] = {}
+        for i, v in rows:
+            for own in (w for j, w in rows if j == q and i != q):
+                best[i] = max(best.get(i, topk.LOWEST), int(np.dot(own, v)))
+        ranked = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:5]
+        expected |= {(q, rank, i, s) for rank, (i, s) in enumerate(ranked, 1)}
+    got = topk.top_k(vectors, vectors.where("vec_id in (0, 50, 100)")).collect()
+    assert len(got) == 15 and {tuple(r) for r in got} == expected

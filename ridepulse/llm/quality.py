@@ -21,6 +21,8 @@ from ridepulse.session import ensure_checkpoint_dir
 
 GAP = r"[ \t\n\x0B\f\r]+"
 WINDOW = 8
+#: Word variety is measured in blocks of so many words, for any text repeats more of its words the longer it is.
+BLOCK = 1000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
@@ -51,7 +53,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """``docs`` with the measurements of its texts; null and empty texts have no words and all counts zero.
 
     ``n_repeat_words`` counts the words covered by windows of eight words that the text holds twice or more,
-    compared by 64-bit hashes of the window's words.
+    compared by 64-bit hashes of the window's words.  ``words_seen_before_share`` counts words that stand earlier in
+    the same block; the blocks cover the whole text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.withColumns({
@@ -86,7 +89,7 @@ def measure(docs: DataFrame) -> DataFrame:
         lambda s, p: F.struct((p + WINDOW).alias("upto"), (s["n"] + p + WINDOW - F.greatest(p, s["upto"])).alias("n")))["n"]
     counted = places.withColumns({
         "n_repeat_words": F.coalesce(covered, F.lit(0)).cast("long"),
-        "q_distinct": F.size(F.array_distinct("q_hashes")),
+        "q_distinct": F.size(F.array_distinct(F.transform("q_hashes", lambda h, i: F.xxhash64(F.floor(i / BLOCK), h)))),
         "q_stutters": F.size(F.filter(F.zip_with("q_hashes", _shifted("q_hashes", 1), lambda x, y: x == y), lambda same: same)),
     })
     n = F.col("n_words")

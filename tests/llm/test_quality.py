@@ -47,6 +47,15 @@ def test_measurements_and_verdicts(make_docs):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in rows.items() if r.kept}
 
 
+def test_clean_text_of_any_length_is_kept(make_docs):
+    rng = random.Random(4)
+    words = prose(rng, 20_000).split()
+    texts = [" ".join(rng.choices(words, k=k)) for k in (300_000, 5_000, *[100] * 40)]
+    rows = {r.doc_id: r for r in quality.judge(quality.measure(make_docs(dict(enumerate(texts))))).collect()}
+    assert all(r.kept for r in rows.values())
+    assert abs(rows[0].words_seen_before_share - rows[1].words_seen_before_share) < 0.02
+
+
 def test_empty_table_has_no_verdicts(make_docs):
     assert quality.keep_good(make_docs({0: "x"}).limit(0)).count() == 0
 

@@ -1,19 +1,21 @@
-"""Document quality by weak supervision: rules vote or abstain, and their accuracies are learnt from their agreement.
+"""Document quality by weak supervision: measurements vote, and what their votes are worth is learnt from their agreement.
 
-Each rule looks at one measurement of a document and votes good (1), bad (-1)
-or abstains (0).  Expectation-maximisation over all documents estimates how
-often each rule casts each vote on good and on bad documents, without labels.
-A document stays if its posterior probability of being good reaches one half.
+Each measurement of a document votes good (1), bad (-1) or grossly bad (-2), or
+stands in between (0).  Expectation-maximisation over all documents estimates
+the share of good documents, and how often each vote is cast on good and on bad
+ones, without labels.  A document stays if its posterior probability of being
+good reaches one half, so the other votes can outvote an objection.
 
 Measurements, votes and posteriors are Spark SQL expressions.  The estimation
 needs only the number of documents for each combination of votes, of which
-there are at most 2 to the number of rules (512), whatever the input's size.
+there are at most 4 to the number of rules (65,536), whatever the input's size.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +28,25 @@ BLOCK = 1000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-#: Measurement, largest value that votes good, smallest value that votes bad.  Most rules can only object; the
-#: last one speaks for texts whose symbols, capitals and repetitions are all in the range of plain prose.
+#: Measurement, largest value that votes good, smallest values that vote bad and grossly bad.
 RULES = (
-    ("symbols_per_word", None, 0.10),
-    ("capital_share", None, 0.30),
-    ("exclamations_per_word", None, 0.10),
-    ("repeated_share", None, 0.25),
-    ("repeated_line_share", None, 0.60),
-    ("words_seen_before_share", None, 0.85),
-    ("stutter_share", None, 0.10),
-    ("word_length_off", None, 5.0),
-    ("distance_from_prose", 1.0, None),
+    ("symbols_per_word", 0.02, 0.10, 0.30),
+    ("capital_share", 0.10, 0.30, 0.60),
+    ("exclamations_per_word", 0.02, 0.10, 0.30),
+    ("repeated_share", 0.10, 0.25, math.inf),
+    ("repeated_line_share", 0.30, 0.60, 0.80),
+    ("words_seen_before_share", 0.60, 0.85, 0.95),
+    ("stutter_share", 0.03, 0.10, 0.30),
+    ("word_length_off", 2.5, 5.0, 10.0),
 )
+#: How often each vote is cast on good and on bad documents before any are seen.
+LEVELS = (-2, -1, 0, 1)
+ON_GOOD = (0.0001, 0.0199, 0.05, 0.93)
+ON_BAD = (0.10, 0.10, 0.10, 0.70)
+#: So many documents, split between the classes by their shares, the first guess of these rates is worth; and the first
+#: guess of the odds of a good document.
+GUESS = 10
+GOOD_ODDS = 9
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -102,44 +110,42 @@ def measure(docs: DataFrame) -> DataFrame:
         "words_seen_before_share": _ratio(n - F.col("q_distinct"), n),
         "stutter_share": _ratio(F.col("q_stutters"), n),
         "word_length_off": F.abs(_ratio(F.col("word_chars"), n) - 5.5),
-    }).withColumn("distance_from_prose", F.greatest(
-        F.col("symbols_per_word") / 0.02, F.col("capital_share") / 0.10, F.col("exclamations_per_word") / 0.02,
-        F.col("stutter_share") / 0.03, F.col("words_seen_before_share") / 0.60, F.col("word_length_off") / 2.5,
-    )).drop("q_hashes", "q_windows", "q_sorted", "q_places", "q_capitals", "q_marks", "q_distinct",
+    }).drop("q_hashes", "q_windows", "q_sorted", "q_places", "q_capitals", "q_marks", "q_distinct",
              "q_stutters", "q_n_lines")
 
 
 def votes(measured: DataFrame) -> DataFrame:
-    """``measured`` with a column of one vote per rule: 1 good, -1 bad, 0 abstains."""
-    cast = [F.when(F.col(name) <= good, 1).otherwise(0) if bad is None else F.when(F.col(name) >= bad, -1).otherwise(0)
-            for name, good, bad in RULES]
+    """``measured`` with a column of one vote per rule, each one of ``LEVELS``."""
+    cast = [F.when(F.col(name) <= good, 1).when(F.col(name) >= gross, -2).when(F.col(name) >= bad, -1).otherwise(0)
+            for name, good, bad, gross in RULES]
     return measured.withColumn("q_votes", F.array(*cast))
 
 
-def learn_rules(counts: list[tuple[tuple[int, ...], int]], steps: int = 200) -> list[float]:
-    """For each rule the weight of its votes: the log odds that a vote it casts is right.
+def learn_rules(counts: list[tuple[tuple[int, ...], int]], steps: int = 1000) -> tuple[float, np.ndarray]:
+    """The log odds of a good document, and what each vote of each rule (in the order of ``LEVELS``) adds to them.
 
     ``counts`` has each combination of votes and its number of documents.  Rules are taken as independent given
-    the quality, and abstaining tells nothing.  A document's first guess is the share of good votes, with a bad
-    vote worth three good ones, for a bad document usually breaks few rules.  An accuracy starts from one right
-    and one wrong vote, so it stays between 0 and 1, and a rule without votes has weight 0.
+    the quality.  All rates are learnt but one: gross values stay as rare on good documents as first guessed.  They
+    tell the classes apart where bad documents break a single rule, which no agreement between rules can show.
     """
-    posterior = [(vote.count(1) + 1) / (vote.count(1) + 3 * vote.count(-1) + 2) for vote, _ in counts]
-    weights = [0.0] * len(RULES)
-    for _ in range(steps):
-        for j in range(len(RULES)):
-            right = wrong = 1.0
-            for good, (vote, n) in zip(posterior, counts, strict=True):
-                if vote[j]:
-                    agrees = good if vote[j] > 0 else 1 - good
-                    right, wrong = right + agrees * n, wrong + (1 - agrees) * n
-            weights[j] = math.log(right / wrong)
-        now = [1 / (1 + math.exp(-sum(w * v for w, v in zip(weights, vote, strict=True)))) for vote, _ in counts]
-        moved = max((abs(a - b) for a, b in zip(now, posterior, strict=True)), default=0.0)
-        posterior = now
-        if moved < 1e-9:
+    cast = np.array([vote for vote, _ in counts], dtype=int).reshape(-1, len(RULES), 1) == np.array(LEVELS)
+    n = np.array([count for _, count in counts], dtype=float)
+    on_good, on_bad = np.array(ON_GOOD), np.array(ON_BAD)
+    prior, weights = math.log(GOOD_ODDS), np.tile(np.log(on_good / on_bad), (len(RULES), 1))
+    before = np.full(len(n), np.inf)
+    for _ in range(steps if counts else 0):
+        odds = np.exp(prior + (cast * weights).sum(axis=(1, 2)))
+        posterior = odds / (1 + odds)
+        if np.abs(posterior - before).max() < 1e-9:
             break
-    return weights
+        before, good, bad = posterior, posterior * n, n / (1 + odds)
+        prior = math.log((good.sum() + GOOD_ODDS) / (bad.sum() + 1))
+        rates = [(np.tensordot(mass / mass.sum(), cast, 1) + GUESS / n.sum() * guess) / (1 + GUESS / n.sum())
+                 for mass, guess in ((good, on_good), (bad, on_bad))]
+        rates[0][:, 0] = on_good[0]
+        # A good vote never speaks against a document, nor an objection for it.
+        weights = np.clip(np.log(rates[0] / rates[1]), [-np.inf, -np.inf, -np.inf, 0], [0, 0, np.inf, np.inf])
+    return prior, weights
 
 
 def judge(measured: DataFrame) -> DataFrame:
@@ -152,9 +158,10 @@ def judge(measured: DataFrame) -> DataFrame:
     voted = votes(measured.withColumn("base_failed", failed))
     tally = voted.groupBy("base_failed", "q_votes").count().collect()
     counts = [(tuple(r.q_votes), r["count"]) for r in tally if not r.base_failed]
-    odds = F.lit(0.0)
-    for j, weight in enumerate(learn_rules(sorted(counts))):
-        odds = odds + F.get("q_votes", F.lit(j)) * weight
+    prior, weights = learn_rules(sorted(counts))
+    odds = F.lit(prior)
+    for j, worth in enumerate(weights.tolist()):
+        odds = odds + F.get(F.array(*map(F.lit, worth)), F.get("q_votes", F.lit(j)) - LEVELS[0])
     return (voted.withColumn("quality", 1 / (1 + F.exp(-odds)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)).drop("q_votes"))
 

@@ -60,11 +60,22 @@ def test_empty_table_has_no_verdicts(make_docs):
     assert quality.keep_good(make_docs({0: "x"}).limit(0)).count() == 0
 
 
-def test_rule_that_contradicts_the_others_loses_weight():
-    names = [r[0] for r in quality.RULES]
-    plain, loud = names.index("distance_from_prose"), names.index("capital_share")
-    vote = lambda **v: tuple(v.get(n, 0) for n in names)
-    counts = [(vote(distance_from_prose=1), 900), (vote(distance_from_prose=1, capital_share=-1), 60),
-              (vote(symbols_per_word=-1, stutter_share=-1), 40)]
-    weights = quality.learn_rules(counts)
-    assert weights[plain] > 1 > weights[loud]
+def test_other_votes_can_outvote_a_weak_objection(make_docs):
+    rng = random.Random(5)
+    clean = [prose(rng, 100) for _ in range(80)]
+    technical = [" ".join(w + "#" * (i % 8 == 0) for i, w in enumerate(prose(rng, 100).split())) for _ in range(8)]
+    # Made-up junk that breaks several rules, none of them grossly.
+    junk = [" ".join((w + "#!" * (i % 8 == 0)).upper() if i % 5 < 2 else w + "#!" * (i % 8 == 0) for i, w in enumerate(prose(rng, 100).split()))
+            for _ in range(10)]
+    texts = clean + technical + junk
+    measured = quality.measure(make_docs(dict(enumerate(texts))))
+    rows = {r.doc_id: r for r in quality.judge(measured).collect()}
+    assert all(rows[i].symbols_per_word >= 0.10 and rows[i].kept for i in range(80, 88))
+    assert all(rows[i].kept for i in range(80)) and not any(rows[i].kept for i in range(88, 98))
+
+
+def test_clean_texts_stay_among_a_majority_of_junk():
+    good, gross = (1,) * len(quality.RULES), (-2,) + (1,) * (len(quality.RULES) - 1)
+    prior, weights = quality.learn_rules([(gross, 900), (good, 100)])
+    odds = lambda vote: prior + sum(weights[j][quality.LEVELS.index(v)] for j, v in enumerate(vote))
+    assert odds(good) > 0 > odds(gross)

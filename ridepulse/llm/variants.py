@@ -4,7 +4,8 @@ Of two words that differ by one inserted, deleted or replaced letter, the edit
 touches at most one of two grams (pairs of neighbouring letters) of a word that
 share no letter.  So each word picks two such pivots among its rarest grams by
 dynamic programming, and other words are searched for them in their gram
-prefixes: their three rarest grams, which must hold an untouched pivot.
+prefixes: their three rarest grams, which must hold an untouched pivot if they
+reach as far as those of the first word.
 
 The edit stands to the right of the untouched pivot or to its left.  All letters
 up to the pivot, or all from it on, are then equal, which fixes its position, and
@@ -112,13 +113,14 @@ def gram_order(words: DataFrame) -> np.ndarray:
     return order
 
 
-def pivots(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For words of one length, given by the places of their grams in the order: which grams are pivots, and which the prefix.
+def pivots(places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For words of one length, given by the places of their grams in the order: which grams are pivots, which the prefix, and its last place.
 
     The prefix has the rarest grams, with all that are as rare as the last of them.  The pivots are the two grams of the
     prefix that share no letter and have the smallest sum of places.
     """
-    prefix = places <= np.sort(places, axis=1)[:, GRAM_PREFIX - 1:GRAM_PREFIX]
+    last = np.sort(places, axis=1)[:, GRAM_PREFIX - 1]
+    prefix = places <= last[:, None]
     cost = np.where(prefix, places, 1 << 40)
     # The best first pivot up to each gram; the second follows two letters later.
     best = np.minimum.accumulate(cost, axis=1)
@@ -127,7 +129,7 @@ def pivots(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.argmax(cost == best[rows, second - 2][:, None], axis=1)
     chosen = np.zeros_like(prefix)
     chosen[rows, first] = chosen[rows, second] = True
-    return chosen, prefix
+    return chosen, prefix, last
 
 
 def equal_letters(letters: np.ndarray, row: np.ndarray, gram: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -156,7 +158,7 @@ def equal_letters(letters: np.ndarray, row: np.ndarray, gram: np.ndarray) -> Ite
 
 
 def near_keys(words: DataFrame, order: np.ndarray) -> DataFrame:
-    """``key, pivot, word, n``: the keys of each word's pivots and of its gram prefix."""
+    """``key, pivot, last, word, n``: the keys of each word's pivots and of its gram prefix, and the place of the prefix's last gram."""
     shared = words.sparkSession.sparkContext.broadcast(order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,27 +168,28 @@ def near_keys(words: DataFrame, order: np.ndarray) -> DataFrame:
             for size in np.unique(sizes):
                 where = np.flatnonzero(sizes == size)
                 letters = np.frombuffer(b"".join(spelled[where]), dtype=np.uint8).reshape(-1, size)
-                marks = pivots(shared.value[letters[:, :-1].astype(np.int64) << 8 | letters[:, 1:]])
+                *marks, last = pivots(shared.value[letters[:, :-1].astype(np.int64) << 8 | letters[:, 1:]])
                 for pivot, mark in zip((True, False), marks, strict=True):
                     rows, keys = zip(*equal_letters(letters, *np.nonzero(mark)), strict=True)
                     rows, keys = np.concatenate(rows), np.concatenate(keys).view(np.int64)
                     picked = batch.take(pa.array(where[rows]))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.repeat(pivot, len(keys)), *picked.columns], names=["key", "pivot", "word", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.repeat(pivot, len(keys)), pa.array(last[rows]), *picked.columns],
+                                                     names=["key", "pivot", "last", "word", "n"])
 
-    return words.select("word", "n").mapInArrow(run, "key long, pivot boolean, word string, n long")
+    return words.select("word", "n").mapInArrow(run, "key long, pivot boolean, last long, word string, n long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """``word, other, other_n`` for all ordered pairs of ``words`` (``word, n``) that differ by exactly one edit.
 
-    Words are distinct, of at least four letters up to U+00FF.
+    Words are distinct, of at least four letters up to U+00FF, and must be the same each time they are read.
     """
     ensure_checkpoint_dir(words.sparkSession)
     ship_package(words.sparkSession)
-    keys = near_keys(words, gram_order(words)).distinct().checkpoint()
+    keys = near_keys(words, gram_order(words))
+    # An untouched pivot stands in the other word's prefix if that reaches as far in the order of grams.
     found = (keys.where("pivot").alias("p").join(keys.where("not pivot").alias("q"), "key")
-             .where((F.col("p.word") != F.col("q.word")) & (F.levenshtein("p.word", "q.word", 1) == 1)))
-    # A pair may be found from either word's pivots.
+             .where((F.col("p.last") <= F.col("q.last")) & (F.col("p.word") != F.col("q.word")) & (F.levenshtein("p.word", "q.word", 1) == 1)))
     both = F.explode(F.array(*[F.struct(F.col(f"{a}.word").alias("word"), F.col(f"{b}.word").alias("other"), F.col(f"{b}.n").alias("other_n"))
                                for a, b in ("pq", "qp")]))
     return found.select(both.alias("x")).select("x.*").distinct()

@@ -17,7 +17,7 @@ from ridepulse.operators import (
 )
 from ridepulse.session import registry_path, use_utc, work_path
 from ridepulse.sources import avro, sinks
-from ridepulse.sources.kafka import topic_file_source
+from ridepulse.sources.kafka import parquet_stream, topic_file_source
 from ridepulse.sources.schemas import RIDE_EVENT
 from ridepulse.sources.tables import RideTables, table_path
 from ridepulse.streaming import consumer, vectors, windows
@@ -384,8 +384,11 @@ def user_sessions(spark, data_dir):
 # ---- venues ----------------------------------------------------------------
 
 def enrich_ride_events(spark, data_dir):
-    t = _t(spark, data_dir)
-    return venues.enrich_ride_events(t.ride_events, t.special_events)
+    """Enrich the ride events as a stream with a watermark, write the enriched table and read it."""
+    paths = consumer.ConsumerPaths(work_path(spark, "streams", "enrich_ride_events"))
+    events = parquet_stream(spark, table_path(data_dir, "ride_events"), RIDE_EVENT)
+    consumer.start_enrichment(events, _t(spark, data_dir).special_events, paths).awaitTermination()
+    return consumer.read_enriched(spark, paths)
 
 
 def venue_direction(spark, data_dir):
@@ -487,36 +490,49 @@ def ingest_ride_messages(spark, data_dir):
     return consumer.read_flat_rides(spark, paths)
 
 
+def ingest_special_messages(spark, data_dir):
+    """Backfill the special event topic into the flat venue event table (restartable), then read it."""
+    paths = consumer.ConsumerPaths(work_path(spark, "streams", "ingest_special_messages"))
+    messages = topic_file_source(spark, table_path(data_dir, "special_messages"))
+    consumer.start_special_messages_ingest(messages, paths).awaitTermination()
+    return consumer.read_flat_specials(spark, paths)
+
+
 def late_event_audit(spark, data_dir):
     decoded = avro.decode_ride_messages(_t(spark, data_dir).ride_messages)
     return consumer.late_event_audit(decoded)
 
 
 def user_vectors(spark, data_dir):
-    t = _t(spark, data_dir)
-    return vectors.user_vectors(t.ride_events, t.users_static)
+    """Append the user windows of all ride events to the user vectors table, as a stream, and read it."""
+    paths = consumer.ConsumerPaths(work_path(spark, "streams", "user_vectors"))
+    events = parquet_stream(spark, table_path(data_dir, "ride_events"), RIDE_EVENT)
+    consumer.backfill_windows(consumer.start_user_vectors, events, _t(spark, data_dir).users_static, paths)
+    return consumer.read_user_vectors(spark, paths)
 
 
 def user_vectors_health(spark, data_dir):
-    return vectors.user_vectors_health(user_vectors(spark, data_dir))
+    t = _t(spark, data_dir)
+    return vectors.user_vectors_health(vectors.user_vectors(t.ride_events, t.users_static))
 
 
 def latest_user_vectors(spark, data_dir):
-    """Merge all windows into the per-user snapshot, commit it as a new version and read it back."""
-    root = work_path(spark, "tables", "user_vectors_latest")
-    merged = vectors.merge_latest(sinks.read_snapshot(spark, root), user_vectors(spark, data_dir))
-    sinks.write_snapshot(merged, root)
-    return sinks.read_snapshot(spark, root)
+    """Bring the lasting snapshot of each user's latest window up to date and read it.
+
+    The snapshot and the stream's checkpoint stay with the dataset, so the next run only merges what is new.
+    """
+    paths = consumer.ConsumerPaths(_model_root(spark, data_dir, "latest_user_vectors", "ride_events", "users_static"))
+    events = parquet_stream(spark, table_path(data_dir, "ride_events"), RIDE_EVENT)
+    consumer.backfill_windows(consumer.start_latest_vectors, events, _t(spark, data_dir).users_static, paths)
+    return sinks.read_snapshot(spark, paths.latest)
 
 
 def ride_stream_consumer(spark, data_dir):
-    """Run the whole consumer as a backfill; return the user vectors of the whole decoded topic."""
-    t = _t(spark, data_dir)
+    """Run the whole consumer as a backfill and return the user vectors table that it wrote."""
     messages = topic_file_source(spark, table_path(data_dir, "ride_messages"))
-    run = consumer.run_consumer(spark, messages, table_path(data_dir, "special_events"), t.users_static,
+    run = consumer.run_consumer(spark, messages, table_path(data_dir, "special_events"), _t(spark, data_dir).users_static,
                                 work_path(spark, "streams", "ride_stream_consumer"))
-    flat = consumer.read_flat_rides(spark, run["paths"])
-    return vectors.user_vectors(flat, t.users_static)
+    return consumer.read_user_vectors(spark, run["paths"])
 
 
 def publish_ride_events(spark, data_dir):

@@ -1,13 +1,11 @@
-"""Headerless Avro datums of the ride event schema, encoded and decoded on executors.
+"""Headerless Avro datums of the ride and special event schemas, encoded and decoded on executors.
 
 Spark's own ``from_avro`` / ``to_avro`` need the spark-avro package on the
-classpath, which plain Spark does not ship.  The small codec below runs inside
+classpath, which plain Spark does not ship.  The codec below runs inside
 ``mapInArrow`` tasks instead, one Arrow batch at a time, so the work is spread
-over all executors like any other projection.  Encoding is vectorised over
-whole columns with numpy; decoding walks each datum, since every varint and
-union branch decides where the next field starts.  The codec
-only knows the fixed ride event schema (strings, an enum, longs, ints, floats,
-doubles and nullable records), which is all the topic carries.
+over all executors like any other projection, and works on whole columns with
+numpy.  It knows strings, enums, whole numbers, floats, doubles and records,
+which is all that the topics carry.
 
 Decoding is strict: a datum must be consumed exactly, with no bytes left over,
 union branches must be valid and text must be valid UTF-8.  Anything else is
@@ -20,19 +18,16 @@ import struct
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridepulse.operators.specials import TIME_COLUMNS, parse_event_time
 from ridepulse.session import ship_package
+from ridepulse.sources.datums import NULL_RECORD, NULL_SCALAR, read_datums
 from ridepulse.sources.schemas import LOCATION_PREFIXES, RIDE_EVENT, RIDE_EVENT_SYMBOLS
 
-# Wire layout of the ride event: (field, kind, nullable, null_branch, children).
-# Nullable records put null in union branch 0, nullable scalars in branch 1.
-_OPT_SCALAR = 1
-_OPT_RECORD = 0
-
-
 # Leaves that the schema declares without a null branch; every other leaf is nullable.
 REQUIRED_LEAVES = {
     "pickup_location": {"latitude", "longitude", "city"},
@@ -64,98 +59,6 @@ def _layout():
 LAYOUT = _layout()
 
 
-class DecodeError(ValueError):
-    pass
-
-
-def _read_long(b: bytes, pos: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    n = len(b)
-    while True:
-        if pos >= n:
-            raise DecodeError("truncated varint")
-        byte = b[pos]
-        pos += 1
-        result |= (byte & 0x7F) << shift
-        if not byte & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise DecodeError("varint too long")
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def _read_scalar(kind: str, b: bytes, pos: int):
-    if kind in ("long", "int"):
-        v, pos = _read_long(b, pos)
-        if kind == "int" and not -(1 << 31) <= v < (1 << 31):
-            raise DecodeError("int out of range")
-        return v, pos
-    if kind == "string":
-        n, pos = _read_long(b, pos)
-        if n < 0 or pos + n > len(b):
-            raise DecodeError("bad string length")
-        try:
-            return b[pos:pos + n].decode("utf-8"), pos + n
-        except UnicodeDecodeError as e:
-            raise DecodeError("invalid utf-8") from e
-    if kind == "float":
-        if pos + 4 > len(b):
-            raise DecodeError("truncated float")
-        return struct.unpack_from("<f", b, pos)[0], pos + 4
-    if kind == "double":
-        if pos + 8 > len(b):
-            raise DecodeError("truncated double")
-        return struct.unpack_from("<d", b, pos)[0], pos + 8
-    raise DecodeError(kind)
-
-
-def _read_branch(b: bytes, pos: int, null_branch: int) -> tuple[bool, int]:
-    idx, pos = _read_long(b, pos)
-    if idx not in (0, 1):
-        raise DecodeError("bad union branch")
-    return idx == null_branch, pos
-
-
-def decode_ride_datum(b: bytes) -> list:
-    """Decode one datum to the 40 flat values (epoch millis for the timestamp)."""
-    if b is None:
-        raise DecodeError("null value")
-    out = []
-    pos = 0
-    for name, kind, nullable, leaves in LAYOUT:
-        if kind == "record":
-            is_null, pos = _read_branch(b, pos, _OPT_RECORD)
-            if is_null:
-                out.extend([None] * len(leaves))
-                continue
-            for _leaf, lkind, lopt in leaves:
-                if lopt:
-                    is_null, pos = _read_branch(b, pos, _OPT_SCALAR)
-                    if is_null:
-                        out.append(None)
-                        continue
-                v, pos = _read_scalar(lkind, b, pos)
-                out.append(v)
-        elif kind == "enum":
-            idx, pos = _read_long(b, pos)
-            if not 0 <= idx < len(RIDE_EVENT_SYMBOLS):
-                raise DecodeError("bad enum index")
-            out.append(RIDE_EVENT_SYMBOLS[idx])
-        else:
-            if nullable:
-                is_null, pos = _read_branch(b, pos, _OPT_SCALAR)
-                if is_null:
-                    out.append(None)
-                    continue
-            v, pos = _read_scalar(kind, b, pos)
-            out.append(v)
-    if pos != len(b):
-        raise DecodeError("bytes left over")
-    return out
-
-
 def _write_long(v: int, buf: bytearray) -> None:
     z = (v << 1) ^ (v >> 63)
     while True:
@@ -187,16 +90,16 @@ def encode_ride_event(row: dict) -> bytes:
         v = row.get(name)
         if kind == "record":
             if v is None:
-                _write_long(_OPT_RECORD, buf)
+                _write_long(NULL_RECORD, buf)
                 continue
-            _write_long(1 - _OPT_RECORD, buf)
+            _write_long(1 - NULL_RECORD, buf)
             for leaf, lkind, lopt in leaves:
                 x = v.get(leaf)
                 if lopt:
                     if x is None:
-                        _write_long(_OPT_SCALAR, buf)
+                        _write_long(NULL_SCALAR, buf)
                         continue
-                    _write_long(1 - _OPT_SCALAR, buf)
+                    _write_long(1 - NULL_SCALAR, buf)
                 elif x is None:
                     raise ValueError(f"{name}.{leaf} is required")
                 _write_scalar(lkind, x, buf)
@@ -207,9 +110,9 @@ def encode_ride_event(row: dict) -> bytes:
         else:
             if nullable:
                 if v is None:
-                    _write_long(_OPT_SCALAR, buf)
+                    _write_long(NULL_SCALAR, buf)
                     continue
-                _write_long(1 - _OPT_SCALAR, buf)
+                _write_long(1 - NULL_SCALAR, buf)
             elif v is None:
                 raise ValueError(f"{name} is required")
             _write_scalar(kind, v, buf)
@@ -230,11 +133,6 @@ def flat_ride_schema() -> T.StructType:
 
 
 FLAT_RIDE = flat_ride_schema()
-DECODED = T.StructType(FLAT_RIDE.fields + [
-    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-    T.StructField("broker_timestamp", T.TimestampType()), T.StructField("raw_value", T.BinaryType()),
-    T.StructField("decode_error", T.StringType()),
-])
 
 
 def _arrow_type(dt):
@@ -243,60 +141,69 @@ def _arrow_type(dt):
             T.TimestampType: pa.timestamp("us", tz="UTC")}[type(dt)]
 
 
-#: Microseconds of the first and last instant that a timestamp column can hold (years 1 to 9999).
-TIMESTAMP_RANGE = (-62_135_596_800_000_000, 253_402_300_799_999_999)
-
+#: Milliseconds of the first and last instant that a timestamp column can hold (years 1 to 9999).
+TIMESTAMP_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+COORDINATES = [
+    T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
+    T.StructField("broker_timestamp", T.TimestampType()), T.StructField("raw_value", T.BinaryType()),
+    T.StructField("decode_error", T.StringType()),
+]
 
-def _check_ranges(rec: list, ts_idx: int, int_idx: list[int]) -> None:
-    """Reject numbers that their columns can't hold, so that the datum is quarantined and not the batch lost."""
-    if not TIMESTAMP_RANGE[0] <= rec[ts_idx] <= TIMESTAMP_RANGE[1]:
-        raise DecodeError("timestamp out of range")
-    if any(rec[i] is not None and not -(1 << 31) <= rec[i] < 1 << 31 for i in int_idx):
-        raise DecodeError("integer out of range")
 
+def decode_messages(messages: DataFrame, layout: list[tuple], flat: T.StructType, symbols: tuple[str, ...] = ()) -> DataFrame:
+    """Decode topic records (batch or stream) to the columns ``flat`` plus the record's coordinates.
 
-def _decode_batches(batches):
-    n_flat = len(FLAT_RIDE.fields)
-    ts_idx = FLAT_RIDE.fieldNames().index("timestamp")
-    int_idx = [i for i, f in enumerate(FLAT_RIDE.fields) if isinstance(f.dataType, T.IntegerType)]
-    types = [_arrow_type(f.dataType) for f in DECODED.fields]
-    for batch in batches:
-        values = batch.column("value").to_pylist()
-        parts = batch.column("partition").to_pylist()
-        offs = batch.column("offset").to_pylist()
-        brok = batch.column("timestamp").cast(pa.timestamp("us", tz="UTC"))
-        cols = [[] for _ in range(n_flat)]
-        raw, err = [], []
-        for v in values:
-            try:
-                rec = decode_ride_datum(v)
-                rec[ts_idx] = rec[ts_idx] * 1000
-                _check_ranges(rec, ts_idx, int_idx)
-                e = None
-            except (DecodeError, ValueError, OverflowError) as ex:
-                rec = [None] * n_flat
-                e = str(ex) or type(ex).__name__
-            for i in range(n_flat):
-                cols[i].append(rec[i])
-            raw.append(v if e is not None else None)
-            err.append(e)
-        arrays = [pa.array(c, type=pa.int64()).cast(t) if i == ts_idx else pa.array(c, type=t)
-                  for i, (c, t) in enumerate(zip(cols, types[:n_flat]))]
-        arrays += [pa.array(parts, type=pa.int32()), pa.array(offs, type=pa.int64()), brok,
-                   pa.array(raw, type=pa.binary()), pa.array(err, type=pa.string())]
-        yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema(
-            [pa.field(f.name, t) for f, t in zip(DECODED.fields, types)]))
+    ``decode_error`` is null for rows that decoded completely; otherwise the flat columns are null and ``raw_value``
+    keeps the bytes for the quarantine table.  Long fields of timestamp columns hold epoch milliseconds.
+    """
+    ship_package(messages.sparkSession)
+    schema = T.StructType([*flat.fields, *COORDINATES])
+    types, names = [_arrow_type(f.dataType) for f in schema.fields], schema.fieldNames()
+
+    def run(batches):
+        for batch in batches:
+            values = batch.column("value")
+            columns, errors = read_datums(values, layout, symbols)
+            for i, kind in enumerate(types[:len(columns)]):
+                if pa.types.is_timestamp(kind):
+                    millis = columns[i]
+                    wrong = pc.fill_null(pc.or_(pc.less(millis, TIMESTAMP_RANGE[0]), pc.greater(millis, TIMESTAMP_RANGE[1])), False)
+                    errors[wrong.to_numpy(zero_copy_only=False)] = "timestamp out of range"
+                    columns[i] = pc.multiply(pc.if_else(wrong, pa.scalar(None, pa.int64()), millis), 1000).cast(kind)
+            good = pa.array(np.equal(errors, None).astype(bool))
+            columns = [pc.if_else(good, c, pa.scalar(None, c.type)) for c in columns]
+            raw = pc.if_else(good, pa.scalar(None, values.type), values)
+            columns += [batch.column("partition"), batch.column("offset"), batch.column("timestamp"), raw, pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, types, strict=True)], names=names)
+
+    return messages.select("value", "partition", "offset", "timestamp").mapInArrow(run, schema)
 
 
 def decode_ride_messages(messages: DataFrame) -> DataFrame:
-    """Decode topic records (batch or stream) to flat ride rows plus record coordinates.
+    """Flat ride rows of topic records; see ``decode_messages``."""
+    return decode_messages(messages, LAYOUT, FLAT_RIDE, tuple(RIDE_EVENT_SYMBOLS))
+
+
+#: The special event datum: no field may be null, and times are text.
+SPECIAL_LAYOUT = [
+    *[(name, "string", False, None) for name in ("type", "name", "venue_zone")],
+    ("venue_location", "record", False, [("latitude", "float", False), ("longitude", "float", False), ("address", "string", False), ("city", "string", False)]),
+    *[(name, "string", False, None) for name in TIME_COLUMNS],
+    *[(name, "int", False, None) for name in ("arrival_rides", "departure_rides", "estimated_attendees")],
+]
+_FLAT_SPECIAL_TEXT = T.StructType([
+    *[T.StructField(name, T.StringType()) for name in ("event_type", "event_name", "venue_zone")],
+    T.StructField("venue_latitude", T.FloatType()), T.StructField("venue_longitude", T.FloatType()),
+    *[T.StructField(name, T.StringType()) for name in ("venue_address", "venue_city", *TIME_COLUMNS)],
+    *[T.StructField(name, T.IntegerType()) for name in ("arrival_rides", "departure_rides", "estimated_attendees")],
+])
+FLAT_SPECIAL = T.StructType([T.StructField(f.name, T.TimestampType() if f.name in TIME_COLUMNS else f.dataType) for f in _FLAT_SPECIAL_TEXT.fields])
 
-    ``decode_error`` is null for rows that decoded completely; otherwise the flat
-    columns are null and ``raw_value`` keeps the bytes for the quarantine table.
-    """
-    ship_package(messages.sparkSession)
-    src = messages.select("value", "partition", "offset", "timestamp")
-    return src.mapInArrow(_decode_batches, DECODED)
+
+def decode_special_messages(messages: DataFrame) -> DataFrame:
+    """Flat venue event rows of topic records, with times that can't be read as null; see ``decode_messages``."""
+    decoded = decode_messages(messages, SPECIAL_LAYOUT, _FLAT_SPECIAL_TEXT)
+    return decoded.withColumns({c: parse_event_time(c) for c in TIME_COLUMNS})
 
 
 def _zigzag_varints(v: np.ndarray, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,11 +8,9 @@ which is how the jobs are exercised without a broker.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ridepulse.sources.schemas import RIDE_MESSAGE
+from ridepulse.sources.schemas import TOPIC_RECORD
 
 
 def kafka_options(bootstrap_servers: str, username: str | None = None, password: str | None = None,
@@ -39,27 +37,27 @@ def kafka_source(spark: SparkSession, topic: str, bootstrap_servers: str, userna
             .option("failOnDataLoss", "false").load())
 
 
-def stream_path(path: str) -> str:
-    """A file-stream path for ``path``: a folder as is, a single local file as a one-file glob.
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A file-stream path for ``path``: a folder as is, a single file as a one-file glob.
 
-    File stream sources watch folders; a single file is matched with a glob whose
-    last character is a one-letter class, which matches exactly that file.
+    File stream sources watch folders; a single file is matched with a glob whose last character is a one-letter class,
+    which matches exactly that file.  Spark's own file system tells which of the two it is, wherever the data lies.
     """
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return f"{path[:-1]}[{path[-1]}]" if files.exists(place) and files.getFileStatus(place).isFile() else path
 
 
 def parquet_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(spark, path))
 
 
 def topic_file_source(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of topic-shaped records read from Parquet files (for backfills and tests)."""
-    return parquet_stream(spark, path, RIDE_MESSAGE, max_files_per_trigger)
+    return parquet_stream(spark, path, TOPIC_RECORD, max_files_per_trigger)
 
 
 def publish(df: DataFrame, topic: str, bootstrap_servers: str, username: str | None = None,

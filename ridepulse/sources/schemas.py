@@ -90,7 +90,7 @@ RIDE_EVENT = T.StructType([
 LOCATION_PREFIXES = {"pickup_location": "pickup_", "dropoff_location": "dropoff_",
                      "driver_location": "driver_"}
 
-RIDE_MESSAGE = T.StructType([
+TOPIC_RECORD = T.StructType([
     T.StructField("key", T.BinaryType()),
     T.StructField("value", T.BinaryType()),
     T.StructField("topic", T.StringType()),
@@ -203,7 +203,8 @@ ZONES = T.StructType([
 
 TABLE_SCHEMAS = {
     "ride_events": RIDE_EVENT,
-    "ride_messages": RIDE_MESSAGE,
+    "ride_messages": TOPIC_RECORD,
+    "special_messages": TOPIC_RECORD,
     "special_events": SPECIAL_EVENT,
     "users_static": USERS_STATIC,
     "users_dynamic": USERS_DYNAMIC,

@@ -32,6 +32,12 @@ def path_state(spark: SparkSession, path: str) -> str:
     return f"{path} {summary.getLength()} {summary.getFileCount()} {fs.getFileStatus(p).getModificationTime()}"
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, if it isn't there, in whatever file system the path names."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def snapshot_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed versions of a snapshot table, oldest first."""
     fs, p = _fs(spark, root)

@@ -8,29 +8,39 @@ Queries (each named, each with its own checkpoint under ``root/checkpoints``):
   Each batch writes to its own ``batch_id=N`` folder with overwrite, so a batch
   replayed after a failure replaces its own output instead of duplicating it.
 * ``specials_ingest`` - flatten the special event feed to the venue table.
+* ``special_messages_ingest`` - decode the special event topic to the venue table, with a quarantine of its own.
 * ``user_vectors``   - 10-second user windows with a 20-second watermark, appended
   to a Parquet table by the exactly-once file sink.
 
-``availableNow`` triggers give a backfill that stops once it has caught up.
+``availableNow`` triggers give a backfill that stops once it has caught up.  A
+backfill of user windows ends with one row from the far future, which closes the
+windows that the last events left open.
 """
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Condition
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ridepulse.functions.columns import time_features
 from ridepulse.operators.specials import flatten_specials
-from ridepulse.operators.venues import event_relation
+from ridepulse.operators.venues import enrich_ride_events, event_relation
 from ridepulse.session import ensure_checkpoint_dir
-from ridepulse.sources.avro import DECODED, FLAT_RIDE, decode_ride_messages
+from ridepulse.sources.avro import COORDINATES, FLAT_RIDE, FLAT_SPECIAL, decode_ride_messages, decode_special_messages
 from ridepulse.sources.kafka import parquet_stream
 from ridepulse.sources.schemas import SPECIAL_EVENT
-from ridepulse.streaming.vectors import VECTOR_COLUMNS, user_vectors
+from ridepulse.sources.sinks import make_folder, snapshot_versions
+from ridepulse.sources.tables import expand_paths
+from ridepulse.streaming.vectors import VECTOR_COLUMNS, merge_latest, user_vectors
 from ridepulse.streaming.windows import DEFAULT_WATERMARK
 
 QUARANTINE_COLUMNS = ["partition", "offset", "broker_timestamp", "raw_value", "decode_error"]
@@ -45,19 +55,26 @@ class ConsumerPaths:
     quarantine: str = field(init=False)
     enriched: str = field(init=False)
     specials: str = field(init=False)
+    special_quarantine: str = field(init=False)
     vectors: str = field(init=False)
+    latest: str = field(init=False)
+    closing: str = field(init=False)
 
     def __post_init__(self):
         r = self.root.rstrip("/")
         self.rides, self.quarantine, self.enriched = f"{r}/rides", f"{r}/quarantine", f"{r}/enriched"
-        self.specials, self.vectors = f"{r}/special_events", f"{r}/user_vectors"
+        self.specials, self.special_quarantine = f"{r}/special_events", f"{r}/special_quarantine"
+        self.vectors, self.latest, self.closing = f"{r}/user_vectors", f"{r}/latest_user_vectors", f"{r}/closing"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{name}"
 
 
-def good_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("decode_error").isNull()).select(*FLAT_RIDE.fieldNames())
+LOG = logging.getLogger(__name__)
+
+
+def good_rows(decoded: DataFrame, flat: T.StructType = FLAT_RIDE) -> DataFrame:
+    return decoded.where(F.col("decode_error").isNull()).select(*flat.fieldNames())
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
@@ -106,6 +123,33 @@ def start_rides_ingest(messages: DataFrame, paths: ConsumerPaths, specials_sourc
     return w.foreachBatch(_ingest_batch(spark, paths, specials_source)).start()
 
 
+def start_special_messages_ingest(messages: DataFrame, paths: ConsumerPaths, available_now: bool = True,
+                                  name: str = "special_messages_ingest") -> StreamingQuery:
+    """Decode the special event topic and write the flat venue events and the quarantine."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            good_rows(batch, FLAT_SPECIAL).write.mode("overwrite").parquet(f"{paths.specials}/batch_id={batch_id}")
+            quarantined(batch).write.mode("overwrite").parquet(f"{paths.special_quarantine}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    w = decode_special_messages(messages).writeStream.queryName(name).option("checkpointLocation", paths.checkpoint(name))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="20 seconds")
+    return w.foreachBatch(write).start()
+
+
+def start_enrichment(events: DataFrame, specials: DataFrame, paths: ConsumerPaths, watermark: str = DEFAULT_WATERMARK,
+                     available_now: bool = True, name: str = "rides_enrichment") -> StreamingQuery:
+    """Add calendar parts and the venue relation to a stream of ride events and write the enriched table."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        enrich_ride_events(batch, specials).write.mode("overwrite").parquet(f"{paths.enriched}/batch_id={batch_id}")
+
+    w = events.withWatermark("timestamp", watermark).writeStream.queryName(name).option("checkpointLocation", paths.checkpoint(name))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="20 seconds")
+    return w.foreachBatch(write).start()
+
+
 def start_specials_ingest(spark: SparkSession, specials_source: str, paths: ConsumerPaths,
                           available_now: bool = True, name: str = "specials_ingest") -> StreamingQuery:
     """Flatten the special event feed into the venue event table (file sink, exactly once)."""
@@ -127,27 +171,109 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def start_user_vectors(messages: DataFrame, users_static: DataFrame, paths: ConsumerPaths,
+class LateRows(StreamingQueryListener):
+    """Adds up the rows that stateful operators dropped as late, over every progress report of every query."""
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+        self.ended: set[str] = set()
+        self.change = Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        with self.change:
+            self.dropped[str(event.progress.id)] += sum(int(o.numRowsDroppedByWatermark) for o in event.progress.stateOperators)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self.change:
+            self.ended.add(str(event.runId))
+            self.change.notify_all()
+
+    def of(self, query: StreamingQuery, timeout: float = 60) -> int:
+        """Late rows of a query that has ended, over all its runs since this listener was added."""
+        with self.change:
+            if not self.change.wait_for(lambda: str(query.runId) in self.ended, timeout):
+                raise TimeoutError(f"no report on the end of query {query.name}")
+            return self.dropped[str(query.id)]
+
+
+@contextmanager
+def late_rows(spark: SparkSession) -> Iterator[LateRows]:
+    """Count late rows of the queries that run meanwhile."""
+    listener = LateRows()
+    spark.streams.addListener(listener)
+    try:
+        yield listener
+    finally:
+        spark.streams.removeListener(listener)
+
+
+def start_user_vectors(events: DataFrame, users_static: DataFrame, paths: ConsumerPaths,
                        watermark: str = DEFAULT_WATERMARK, available_now: bool = True,
                        name: str = "user_vectors") -> StreamingQuery:
-    """Append closed user windows to the user vectors table."""
-    use_rocksdb_state(messages.sparkSession)
-    flat = good_rows(decode_ride_messages(messages))
-    vec = user_vectors(flat, users_static, watermark=watermark)
-    w = (vec.writeStream.queryName(name).format("parquet").option("path", paths.vectors)
+    """Append closed user windows of a stream of ride events to the user vectors table."""
+    use_rocksdb_state(events.sparkSession)
+    w = (user_vectors(events, users_static, watermark=watermark).writeStream.queryName(name).format("parquet").option("path", paths.vectors)
          .option("checkpointLocation", paths.checkpoint(name)).outputMode("append"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, summed over its recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []) if isinstance(p, dict) else getattr(p, "stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                         else getattr(op, "numRowsDroppedByWatermark", 0))
-    return total
+def start_latest_vectors(events: DataFrame, users_static: DataFrame, paths: ConsumerPaths, watermark: str = DEFAULT_WATERMARK,
+                         available_now: bool = True, name: str = "latest_user_vectors") -> StreamingQuery:
+    """Merge closed user windows into the snapshot that keeps each user's latest one.
+
+    Every micro-batch makes a new version of the snapshot, which carries the batch's number; a batch that is replayed
+    finds its version and changes nothing.  Readers see a version once it is complete, and older ones stay until the
+    owner of the table deletes them.
+    """
+    spark = events.sparkSession
+    use_rocksdb_state(spark)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, paths.latest)
+
+    w = (user_vectors(events, users_static, watermark=watermark).writeStream.queryName(name)
+         .option("checkpointLocation", paths.checkpoint(name)).outputMode("append"))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.foreachBatch(write).start()
+
+
+def merge_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Merge the windows of one micro-batch into the snapshot at ``root``, unless it has them."""
+    spark, number = batch.sparkSession, f"version={batch_id:015d}"
+    versions = snapshot_versions(spark, root)
+    if versions and versions[-1].rsplit("/", 1)[-1] >= number:
+        return
+    before = spark.read.parquet(versions[-1]) if versions else None
+    merge_latest(before, batch).write.parquet(f"{root}/{number}")
+
+
+def backfill_windows(start, events: DataFrame, users_static: DataFrame, paths: ConsumerPaths, watermark: str = DEFAULT_WATERMARK) -> int:
+    """Run ``start_user_vectors`` or ``start_latest_vectors`` over all that ``events`` has, close every window, and return the late rows.
+
+    Append mode gives out a window once a later event has closed it.  The first run reads the events, the second one a
+    single row of the far future, so this is for histories that have ended.
+    """
+    spark = events.sparkSession
+    make_folder(spark, paths.closing)
+    ending = spark.readStream.schema(events.schema).parquet(paths.closing)
+    with late_rows(spark) as late:
+        start(events.unionByName(ending), users_static, paths, watermark=watermark).awaitTermination()
+        if not any(expand_paths(spark, f"{paths.closing}/*.parquet")):
+            last = {"timestamp": F.lit("9999-01-01").cast("timestamp"), "user_id": F.lit("")}
+            row = spark.range(1).select(*[last.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in events.schema.fields])
+            row.write.mode("append").parquet(paths.closing)
+        query = start(events.unionByName(ending), users_static, paths, watermark=watermark)
+        query.awaitTermination()
+        dropped = late.of(query)
+    LOG.info("%s: %d rows came too late for their window", query.name, dropped)
+    return dropped
 
 
 def list_active_queries(spark: SparkSession) -> list[tuple[str, str]]:
@@ -175,8 +301,15 @@ def read_flat_rides(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
-    schema = T.StructType([f for f in DECODED.fields if f.name in QUARANTINE_COLUMNS])
-    return spark.read.schema(schema).parquet(paths.quarantine).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(T.StructType(COORDINATES)).parquet(paths.quarantine).select(*QUARANTINE_COLUMNS)
+
+
+def read_flat_specials(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
+    return spark.read.schema(FLAT_SPECIAL).parquet(paths.specials).select(*FLAT_SPECIAL.fieldNames())
+
+
+def read_enriched(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
+    return spark.read.parquet(paths.enriched).drop("batch_id")
 
 
 def read_user_vectors(spark: SparkSession, paths: ConsumerPaths) -> DataFrame:
@@ -187,12 +320,11 @@ def run_consumer(spark: SparkSession, messages: DataFrame, specials_source: str,
                  root: str, watermark: str = DEFAULT_WATERMARK) -> dict:
     """Run every consumer query as a backfill to completion; return paths and watermark drops."""
     paths = ConsumerPaths(root)
-    q1 = start_rides_ingest(messages, paths, specials_source)
-    q2 = start_specials_ingest(spark, specials_source, paths)
-    q3 = start_user_vectors(messages, users_static, paths, watermark=watermark)
-    for q in (q1, q2, q3):
-        q.awaitTermination()
-    return {"paths": paths, "dropped_by_watermark": rows_dropped_by_watermark(q3)}
+    running = [start_rides_ingest(messages, paths, specials_source), start_specials_ingest(spark, specials_source, paths)]
+    dropped = backfill_windows(start_user_vectors, good_rows(decode_ride_messages(messages)), users_static, paths, watermark)
+    for query in running:
+        query.awaitTermination()
+    return {"paths": paths, "dropped_by_watermark": dropped}
 
 
 def late_event_audit(decoded: DataFrame, delay_seconds: int = 20, ranges: int | None = None) -> DataFrame:

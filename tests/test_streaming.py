@@ -6,6 +6,7 @@ import os
 import struct
 import tempfile
 
+import datum_rows
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,10 +72,10 @@ def test_codec_round_trip_and_strictness(spark, sf001):
     flat = flatten_rides(sinks.valid_ride_events(ev))
     assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0
     sample = enc.first().value
-    with pytest.raises(avro.DecodeError):
-        avro.decode_ride_datum(sample[:-3])
-    with pytest.raises(avro.DecodeError):
-        avro.decode_ride_datum(sample + b"\x00")
+    with pytest.raises(datum_rows.DecodeError):
+        datum_rows.decode_datum(sample[:-3])
+    with pytest.raises(datum_rows.DecodeError):
+        datum_rows.decode_datum(sample + b"\x00")
 
 
 def test_codec_values_exact():
@@ -88,7 +89,7 @@ def test_codec_values_exact():
                                              "user_comment": "ÿ comentário", "driver_comment": None},
            "cancellation_info": None, "traffic_conditions": None, "driver_location": None,
            "app_version": "1", "platform": "Web", "session_id": "S"}
-    flat = avro.decode_ride_datum(avro.encode_ride_event(row))
+    flat = datum_rows.decode_datum(avro.encode_ride_event(row))
     names = avro.FLAT_RIDE.fieldNames()
     d = dict(zip(names, flat))
     assert d["event_type"] == "DRIVER_RATED_USER" and d["timestamp"] == 1_700_000_000_123
@@ -215,3 +216,63 @@ def test_generic_sinks_and_json_to_avro(spark, sf001):
     conformed = conform_columns(users, {"platform": "Web"}, {"signup_date": "date"})
     assert "platform" in conformed.columns and dict(conformed.dtypes)["signup_date"] == "date"
     assert len(RIDE_EVENT_SYMBOLS) == 10
+
+
+def test_file_uris_give_the_same_rows(spark, sf0001):
+    for job in (jobs.ingest_ride_messages, jobs.ride_stream_consumer):
+        plain, uri = job(spark, sf0001), job(spark, f"file:{sf0001}")
+        assert plain.count() == uri.count() > 0
+        assert plain.exceptAll(uri).count() == 0
+
+
+@pytest.fixture
+def ride_feed(spark, sf0001, tmp_path):
+    """A folder to which rows of ride events can be added as (user, second); the rides are made up."""
+    empty = RideTables(spark, sf0001).ride_events.limit(0)
+    folder = str(tmp_path / "feed")
+    empty.write.parquet(folder)
+
+    def add(*rows):
+        times = spark.createDataFrame([(u, s) for u, s in rows], "user_id string, second long")
+        events = times.select("user_id", F.timestamp_seconds(F.col("second") + 1_700_000_000).alias("timestamp"))
+        empty.unionByName(events, allowMissingColumns=True).coalesce(1).write.mode("append").parquet(folder)
+        return parquet_stream(spark, folder, RIDE_EVENT)
+    return add
+
+
+def test_late_rows_are_counted_in_full(spark, sf0001, tmp_path, ride_feed):
+    users = RideTables(spark, sf0001).users_static
+    paths = consumer.ConsumerPaths(str(tmp_path / "out"))
+    with consumer.late_rows(spark) as late:
+        query = consumer.start_user_vectors(ride_feed(("a", 0), ("b", 300)), users, paths)
+        query.awaitTermination()
+        for second in (5, 6):
+            # Both rows are older than the watermark, and each run of the query drops one.
+            query = consumer.start_user_vectors(ride_feed(("a", second), ("b", 300 + second)), users, paths)
+            query.awaitTermination()
+        assert late.of(query) == 2
+    assert [(r.user_id, r.total_rides) for r in consumer.read_user_vectors(spark, paths).collect()] == [("a", 1)]
+
+
+def test_latest_snapshot_survives_restarts_and_replays(spark, sf0001, tmp_path, ride_feed):
+    users = RideTables(spark, sf0001).users_static
+    paths = consumer.ConsumerPaths(str(tmp_path / "out"))
+    latest = lambda: sorted((r.user_id, r.window_start.second, r.total_rides) for r in sinks.read_snapshot(spark, paths.latest).collect())
+    for rows in ([("a", 0), ("b", 1), ("a", 100)], [("a", 200), ("c", 201), ("c", 202)], [("z", 10_000)]):
+        consumer.start_latest_vectors(ride_feed(*rows), users, paths).awaitTermination()
+    closed = spark.read.parquet(str(tmp_path / "feed")).where("user_id != 'z'")
+    expected = sorted((r.user_id, r.window_start.second, r.total_rides) for r in vectors.latest_user_vectors(vectors.user_vectors(closed, users)).collect())
+    assert latest() == expected and len(expected) == 3
+    versions = sinks.snapshot_versions(spark, paths.latest)
+    consumer.merge_batch(vectors.user_vectors(closed, users), 0, paths.latest)
+    assert sinks.snapshot_versions(spark, paths.latest) == versions and latest() == expected
+
+
+def test_vector_streams_equal_the_batch(spark, sf0001):
+    t = RideTables(spark, sf0001)
+    batch = vectors.user_vectors(t.ride_events, t.users_static)
+    for got, want in ((jobs.user_vectors(spark, sf0001), batch), (jobs.latest_user_vectors(spark, sf0001), vectors.latest_user_vectors(batch)),
+                      (jobs.latest_user_vectors(spark, sf0001), vectors.latest_user_vectors(batch))):
+        keys = ["user_id", "window_start", "window_end", "total_rides", "max_distance_km", "age", "signup_date"]
+        assert got.count() == want.count() > 0
+        assert got.select(keys).exceptAll(want.select(keys)).count() == 0

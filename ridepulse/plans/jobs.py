@@ -637,9 +637,33 @@ def kmeans_select_k(spark, data_dir):
     return segments.kmeans_select_k(_saved_matrix(spark, data_dir))
 
 
-def train_segmentation_models(spark, data_dir, k=4):
-    """Score all users with the saved scaler and clusters, which are fitted first if the dataset has none."""
-    return _segments(spark, data_dir, k)[1]
+def _trained_segmentation(spark, data_dir, k=4, refit=False):
+    """The dataset's saved segmentation with its codes; fitted on all users first if none is saved, or if asked to.
+
+    Unlike the models of single analyses, it stays as it is when the data changes.
+    """
+    root = registry_path(spark, f"trained-segmentation-{k}", data_dir)
+    saved = None if refit else sinks.latest_version_folder(spark, root, marker="model/_SUCCESS")
+    fitted = segments.load_segmentation(spark, saved) if saved else None
+    if fitted is None:
+        t, saved = _t(spark, data_dir), sinks.write_version_folder(root)
+        codes = segments.fit_codes(t.ride_events, t.special_events, t.users_static)
+        segments.save_segmentation(spark, {**_segmentation(spark, data_dir, k)[1], "codes": codes}, saved)
+        fitted = segments.load_segmentation(spark, saved)
+    return fitted
+
+
+def train_segmentation_models(spark, data_dir, k=4, refit=False):
+    """Score all users with the saved codes, scaler and clusters, which are fitted first if the dataset has none."""
+    t, fitted = _t(spark, data_dir), _trained_segmentation(spark, data_dir, k, refit)
+    return segments.score_users(t.ride_events, t.special_events, t.users_static, fitted).drop("features")
+
+
+def segment_new_users(spark, data_dir):
+    """Score the users of the ride topic with the saved segmentation, without fitting it anew."""
+    t, fitted = _t(spark, data_dir), _trained_segmentation(spark, data_dir)
+    rides = consumer.nest_rides(consumer.good_rows(avro.decode_ride_messages(t.ride_messages)))
+    return segments.score_users(rides, t.special_events, t.users_static, fitted)
 
 
 # ---- outliers --------------------------------------------------------------

@@ -31,9 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from ridepulse.functions.columns import time_features
 from ridepulse.operators.specials import flatten_specials
-from ridepulse.operators.venues import enrich_ride_events, event_relation
+from ridepulse.operators.venues import enrich_ride_events
 from ridepulse.session import ensure_checkpoint_dir
 from ridepulse.sources.avro import COORDINATES, FLAT_RIDE, FLAT_SPECIAL, decode_ride_messages, decode_special_messages
 from ridepulse.sources.kafka import parquet_stream
@@ -44,8 +43,6 @@ from ridepulse.streaming.vectors import VECTOR_COLUMNS, merge_latest, user_vecto
 from ridepulse.streaming.windows import DEFAULT_WATERMARK
 
 QUARANTINE_COLUMNS = ["partition", "offset", "broker_timestamp", "raw_value", "decode_error"]
-ENRICHED_COLUMNS = ["event_id", "ride_id", "timestamp", "month", "day", "hour", "day_of_week", "day_of_year",
-                    "is_weekend", "event_relation", "event_name"]
 
 
 @dataclass
@@ -81,19 +78,15 @@ def quarantined(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("decode_error").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
-def _nest_locations(flat: DataFrame) -> DataFrame:
-    """The two location records the venue relation reads, rebuilt from flat columns."""
-    return flat.select(
-        "event_id", "ride_id", "timestamp",
-        F.struct(F.col("pickup_latitude").alias("latitude"), F.col("pickup_longitude").alias("longitude"))
-        .alias("pickup_location"),
-        F.struct(F.col("dropoff_latitude").alias("latitude"), F.col("dropoff_longitude").alias("longitude"))
-        .alias("dropoff_location"))
+def nest_rides(flat: DataFrame) -> DataFrame:
+    """Flat rides with the nested columns that the ride operators read: both places and the distance."""
+    place = lambda end: F.struct(F.col(f"{end}_latitude").alias("latitude"), F.col(f"{end}_longitude").alias("longitude"))
+    return flat.select("event_id", "ride_id", "user_id", "timestamp", place("pickup").alias("pickup_location"),
+                       place("dropoff").alias("dropoff_location"), F.struct("distance_km").alias("ride_details"))
 
 
 def enrich_flat(flat: DataFrame, specials: DataFrame) -> DataFrame:
-    rel = event_relation(_nest_locations(flat), specials)
-    return time_features(rel).select(*ENRICHED_COLUMNS)
+    return enrich_ride_events(nest_rides(flat), specials)
 
 
 def _ingest_batch(spark: SparkSession, paths: ConsumerPaths, specials_source: str | None):

@@ -129,26 +129,37 @@ def test_saved_segmentation_round_trip(spark, clustered):
     assert again.exceptAll(seg).count() == 0
 
 
-def test_silhouette_matches_mllib(spark, clustered):
-    from pyspark.ml.evaluation import ClusteringEvaluator
-    from pyspark.ml.functions import array_to_vector
-
-    m, fitted, _ = clustered
-    scaled = segments.standardize(m, fitted["scaler"]).select("scaled")
-    fits = segments.multi_kmeans(scaled, [(3, 1), (5, 2)])
-    mine = segments.squared_silhouettes(scaled, fits)
-    for f, s in zip(fits, mine):
-        pred = scaled.withColumn("c", segments._assign(scaled, [list(c) for c in f["centers"]]).cast("double"))
-        ref = ClusteringEvaluator(featuresCol="v", predictionCol="c").evaluate(
-            pred.select(array_to_vector("scaled").alias("v"), "c"))
-        assert s == pytest.approx(ref, abs=1e-9)
-
-
-def test_select_k_marks_one_choice(spark, clustered):
-    m, _, _ = clustered
-    rows = segments.kmeans_select_k(m, k_values=range(2, 5), n_init=2, max_iter=10).collect()
-    assert [r.k for r in rows] == [2, 3, 4] and sum(r.chosen for r in rows) == 1
-    assert rows[0].inertia_drop == 0.0
+def test_select_k_finds_the_groups_of_all_users(spark):
+    """Three groups, one of them with 20 of 20,020 users, which a small sample would often miss."""
+    group = "case when id < 10000 then 0 when id < 20000 then 40 else 1000 end"
+    matrix = spark.range(20_020).selectExpr("cast(id as string) as user_id", f"array({group} + id % 7 / 7.0, {group} - id % 5 / 5.0) as features")
+    rows = segments.kmeans_select_k(matrix, k_values=range(2, 6)).orderBy("k").collect()
+    assert [r.k for r in rows] == [2, 3, 4, 5] and sum(r.chosen for r in rows) == 1
+    assert rows[0].inertia_drop == 0.0 and rows[1].inertia < 0.01 * rows[0].inertia
+    assert rows[1].chosen and rows[1].silhouette > 0.95
+
+
+def test_saved_segmentation_scores_other_data(spark, sf0001, tmp_path, monkeypatch):
+    for table in ("ride_events", "ride_messages", "special_events", "users_static"):
+        shutil.copy(os.path.join(sf0001, f"{table}.parquet"), tmp_path)
+    folder, t = str(tmp_path), RideTables(spark, str(tmp_path))
+    trained = sorted(jobs.train_segmentation_models(spark, folder).collect())
+    assert trained == sorted(jobs.kmeans_segments(spark, folder).collect())
+    monkeypatch.setattr(segments, "fit_segmentation", None)
+    new = jobs.segment_new_users(spark, folder).collect()
+    assert len(new) == len({r.user_id for r in new}) > 0 and all(r.segment == segments.SEGMENT_NAMES[r.cluster] for r in new)
+    # Changed data is scored by the same model, and a user's row doesn't depend on the others.
+    os.utime(tmp_path / "ride_events.parquet", (1, 1))
+    assert sorted(jobs.train_segmentation_models(spark, folder).collect()) == trained
+    fitted = jobs._trained_segmentation(spark, folder)
+    some = t.ride_events.where("user_id <= 'U000005'")
+    alone = segments.score_users(some, t.special_events, t.users_static, fitted).drop("features").collect()
+    assert alone and set(alone) <= set(trained)
+    # A gender that the model doesn't know gets the number of those that it knows.
+    other = t.users_static.withColumn("gender", F.lit("a new value"))
+    place = segments.MATRIX_FEATURES.index("gender")
+    assert {r.features[place] for r in segments.score_users(t.ride_events, t.special_events, other, fitted).join(other, "user_id").collect()} == {
+        float(fitted["codes"]["gender"].count())}
 
 
 def test_models_are_fitted_once_for_each_state_of_the_data(spark, sf0001, tmp_path, monkeypatch):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import ASSIGNED, COMPLETED, REQUESTED, dense_grid, is_type
-from ridepulse.functions.stats import broadcast_if_small
+from ridepulse.functions.stats import attach_scalars, broadcast_if_small
 from ridepulse.operators.specials import parse_event_time
 
 EARTH_RADIUS_KM = 6371.0
@@ -261,67 +261,44 @@ FROM es
 
 # ---------------------------------------------------------------- demand, traffic and surge
 
-# Demand factor of each hour (0..23) for each day type.
-HOURLY_DEMAND = {
-    "weekday": [0.2, 0.1, 0.1, 0.1, 0.2, 0.5, 1.0, 1.8, 2.2, 1.7, 1.0, 1.0, 1.3, 1.2, 1.0, 0.9, 1.2, 1.8, 2.0,
-                1.6, 1.2, 1.0, 0.7, 0.4],
-    "weekend": [0.5, 0.4, 0.3, 0.2, 0.1, 0.1, 0.2, 0.3, 0.5, 0.8, 1.2, 1.5, 1.7, 1.6, 1.5, 1.4, 1.3, 1.4, 1.6,
-                1.8, 1.9, 1.6, 1.3, 0.8],
-    "friday": [0.3, 0.2, 0.1, 0.1, 0.2, 0.5, 1.0, 1.8, 2.0, 1.7, 1.0, 1.0, 1.3, 1.2, 1.0, 1.0, 1.2, 1.8, 1.9,
-               1.8, 1.7, 1.6, 1.5, 1.0],
-    "holiday": [0.4, 0.3, 0.2, 0.1, 0.1, 0.1, 0.2, 0.3, 0.5, 0.8, 1.1, 1.3, 1.5, 1.4, 1.3, 1.2, 1.2, 1.3, 1.5,
-                1.6, 1.7, 1.5, 1.2, 0.7],
-}
-# Demand factor of each weekday, Monday first.
-WEEKDAY_DEMAND = [1.1, 0.9, 1.05, 1.1, 1.3, 1.2, 0.9]
-# Demand factor of each month, January first.
-MONTH_DEMAND = [0.85, 0.9, 0.95, 1.0, 1.05, 1.1, 1.2, 1.1, 1.2, 1.0, 0.95, 1.15]
-
-# Traffic level (0 free flowing .. 1 gridlock) of each hour for weekdays and weekends.
-HOURLY_TRAFFIC = {
-    "weekday": [0.1, 0.05, 0.05, 0.05, 0.1, 0.2, 0.4, 0.7, 0.9, 0.7, 0.5, 0.5, 0.6, 0.5, 0.5, 0.5, 0.6, 0.8, 0.9,
-                0.7, 0.5, 0.4, 0.3, 0.2],
-    "weekend": [0.2, 0.2, 0.1, 0.05, 0.05, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.7, 0.6, 0.6, 0.6, 0.6, 0.6,
-                0.5, 0.5, 0.4, 0.3, 0.3],
-}
-# Traffic factor of each weekday, Monday first.
-WEEKDAY_TRAFFIC = [0.9, 1.0, 1.0, 1.05, 1.2, 0.8, 0.7]
-# Traffic factor of a weather type on its date; other types have none.
-WEATHER_TRAFFIC = {"rain": 1.2, "snow": 1.5, "severe": 2.0}
-# Traffic factor of a venue event over its ride activity window.
+#: Traffic factor of a venue event over its ride activity window, where the event names none.
 VENUE_TRAFFIC = {"concert": 1.8, "sports": 2.2}
 
 
-def _lookup(values: list, index: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(float(v)) for v in values]), (index + 1).cast("int"))
+def with_base_factor(points: DataFrame, t: str, factors: DataFrame, model: str, day_type: Column, name: str) -> DataFrame:
+    """Add ``name``: the product of the model's hour, weekday and month factors at the time ``t``.
 
-
-def _hourly(table: dict, kind: Column, hour: Column) -> Column:
-    expr = None
-    for k, vals in table.items():
-        v = _lookup(vals, hour)
-        expr = F.when(kind == k, v) if expr is None else expr.when(kind == k, v)
-    return expr
+    ``factors`` has ``model, kind, day_type, number, factor``; hours are looked up by ``day_type``.  A factor that the
+    table lacks is 1.
+    """
+    own, out, product = factors.where(F.col("model") == model), points.withColumn("_kind", day_type), F.lit(1.0)
+    for kind, number in (("hour", F.hour(t)), ("weekday", F.weekday(t)), ("month", F.month(t))):
+        table = own.where(F.col("kind") == kind).groupBy(F.col("number").alias(f"_{kind}"), F.col("day_type").alias("_of")).agg(
+            F.first("factor").alias(f"_{kind}_factor"))
+        if kind == "hour":
+            table = table.withColumnRenamed("_of", "_kind")
+        out = out.withColumn(f"_{kind}", number.cast("long")).join(
+            broadcast_if_small(table.drop("_of")), [f"_{kind}", "_kind"] if kind == "hour" else f"_{kind}", "left")
+        product = product * F.coalesce(f"_{kind}_factor", F.lit(1.0))
+    return out.withColumn(name, product).drop("_kind", *[f"_{kind}{end}" for kind in ("hour", "weekday", "month") for end in ("", "_factor")])
 
 
 def _event_windows(specials: DataFrame) -> DataFrame:
-    """(kind, s, e, f, weather_type) of the weather and venue windows that modify demand and traffic.
+    """``kind, s, e, f``: the windows of special events that modify demand or traffic, with their factors.
 
-    Weather windows span the event and carry its demand factor; venue windows
-    span arrivals to departures and carry the venue type's traffic factor.
+    Weather events span their own time and have a factor for demand and one for traffic.  Venue events span arrivals
+    to departures and slow traffic.
     """
     w = specials.select(
-        "type", "weather_type", parse_event_time("event_start").alias("s"),
-        parse_event_time("event_end").alias("e"), "demand_factor",
+        "type", parse_event_time("event_start").alias("s"), parse_event_time("event_end").alias("e"), "demand_factor", "traffic_factor",
         parse_event_time("arrivals_start").alias("a"), parse_event_time("departures_end").alias("d"))
-    wx = w.where(F.col("type") == "weather").select(
-        F.lit("weather").alias("kind"), "s", "e", F.col("demand_factor").cast("double").alias("f"), "weather_type")
-    venue_factor = F.try_element_at(F.create_map(*[x for k, v in VENUE_TRAFFIC.items()
-                                                   for x in (F.lit(k), F.lit(v))]), F.col("type"))
+    weather = w.where(F.col("type") == "weather")
+    usual = F.try_element_at(F.create_map(*[F.lit(x) for pair in VENUE_TRAFFIC.items() for x in pair]), F.col("type"))
     venues = w.where(F.col("type").isin(list(VENUE_TRAFFIC))).select(
-        F.lit("venue").alias("kind"), F.col("a").alias("s"), F.col("d").alias("e"), venue_factor.alias("f"),
-        F.col("type").alias("weather_type"))
-    return wx.unionByName(venues)
+        F.lit("traffic").alias("kind"), F.col("a").alias("s"), F.col("d").alias("e"), F.coalesce("traffic_factor", usual).alias("f"))
+    for kind in ("demand", "traffic"):
+        venues = venues.unionByName(weather.select(F.lit(kind).alias("kind"), "s", "e", F.col(f"{kind}_factor").alias("f")))
+    return venues.withColumn("f", F.col("f").cast("double"))
 
 
 def _covering_product(points: DataFrame, t: str, windows: DataFrame, kind: str, name: str,
@@ -351,61 +328,49 @@ def _covering_product(points: DataFrame, t: str, windows: DataFrame, kind: str,
     return out.withColumn(name, F.coalesce(F.col(name), F.lit(1.0)).cast("double"))
 
 
-def demand_multiplier(t: Column, day_type: Column | None = None) -> Column:
-    """Hourly factor for the day type x weekday factor x month factor (events excluded).
-
-    Pass a precomputed ``day_type`` column to keep the holiday calendar out of
-    every factor lookup.
-    """
-    kind = day_type if day_type is not None else day_type_of(F.to_date(t))
-    return (_hourly(HOURLY_DEMAND, kind, F.hour(t)) * _lookup(WEEKDAY_DEMAND, F.weekday(t))
-            * _lookup(MONTH_DEMAND, F.month(t) - 1))
-
-
 def _activity_hours(events: DataFrame) -> DataFrame:
     b = events.agg(F.date_trunc("hour", F.min("timestamp")).alias("lo"),
                    F.date_trunc("hour", F.max("timestamp")).alias("hi"))
     return dense_grid(b, "lo", "hi", "hour", "hour_start")
 
 
-def _with_day_type(df: DataFrame, ts: str) -> DataFrame:
-    return df.withColumn("_day_type", day_type_of(F.to_date(F.col(ts))))
+def _with_demand(points: DataFrame, t: str, specials: DataFrame, factors: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Add the day type, the base demand and the demand under the weather that covers the time ``t``."""
+    typed = points.withColumn("day_type", day_type_of(F.to_date(t)))
+    based = with_base_factor(typed, t, factors, "demand", F.col("day_type"), "base_multiplier")
+    covered = _covering_product(based, t, _event_windows(specials), "demand", "_weather", bucket_seconds)
+    return covered.withColumn("demand_multiplier", F.col("base_multiplier") * F.col("_weather")).drop("_weather")
 
 
-def demand_index(events: DataFrame, specials: DataFrame) -> DataFrame:
+def demand_index(events: DataFrame, specials: DataFrame, factors: DataFrame) -> DataFrame:
     """Expected demand multiplier of every hour of the ride activity range.
 
     City-wide weather events covering the hour multiply it by their demand factor;
     venue events are area-specific and leave the city-wide index unchanged.
     """
-    hours = _covering_product(_with_day_type(_activity_hours(events), "hour_start"), "hour_start",
-                              _event_windows(specials), "weather", "_weather")
-    t = F.col("hour_start")
-    base = demand_multiplier(t, F.col("_day_type"))
-    return hours.select("hour_start", F.col("_day_type").alias("day_type"), base.alias("base_multiplier"),
-                        (base * F.col("_weather")).alias("demand_multiplier"))
+    return _with_demand(_activity_hours(events), "hour_start", specials, factors).select(
+        "hour_start", "day_type", "base_multiplier", "demand_multiplier")
 
 
-def demand_forecast(events: DataFrame, specials: DataFrame, base_demand: float = 100.0,
+def demand_forecast(events: DataFrame, specials: DataFrame, factors: DataFrame, base_demand: float = 100.0,
                     granularity_minutes: int = 60) -> DataFrame:
-    """Expected rides per interval from the mean demand at four evenly spaced times, beside observed requests."""
+    """Expected rides per interval from the mean demand at four evenly spaced times, beside observed requests.
+
+    ``base_demand`` is the number of rides in an hour of multiplier 1; intervals must divide an hour.
+    """
+    if not 0 < granularity_minutes <= 60 or 60 % granularity_minutes:
+        raise ValueError("granularity_minutes must divide 60")
     step = granularity_minutes * 60
-    b = events.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
-    lo = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("lo")) / step) * step)
-    hi = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("hi")) / step) * step)
-    grid = b.select(F.explode(F.sequence(lo, hi, F.expr(f"INTERVAL {granularity_minutes} MINUTES")))
-                    .alias("interval_start"))
-    offsets = F.array(*[F.lit(int(i * step / 4)) for i in range(4)])
-    samples = grid.select("interval_start", F.explode(offsets).alias("_off")).withColumn(
-        "_t", F.timestamp_seconds(F.unix_seconds("interval_start") + F.col("_off")))
-    samples = _covering_product(_with_day_type(samples, "_t"), "_t", _event_windows(specials), "weather",
-                                "_weather", bucket_seconds=max(1, step // 4))
-    mult = demand_multiplier(F.col("_t"), F.col("_day_type")) * F.col("_weather")
-    per = samples.groupBy("interval_start").agg(F.avg(mult).alias("avg_multiplier"))
+    interval = lambda t: F.timestamp_seconds(F.floor(F.unix_seconds(t) / step) * step)
+    span = events.agg(interval(F.min("timestamp")).alias("_first"), interval(F.max("timestamp")).alias("_last"))
+    starts = F.explode(F.array(*[F.timestamp_seconds(F.unix_seconds("_hour") + s) for s in range(0, 3600, step)]))
+    hours = dense_grid(span.select(*[F.date_trunc("hour", c).alias(c) for c in span.columns]), "_first", "_last", "hour", "_hour")
+    grid = attach_scalars(hours.select(starts.alias("interval_start")), span).where("interval_start between _first and _last").select("interval_start")
+    quarters = F.explode(F.array(*[F.timestamp_seconds(F.unix_seconds("interval_start") + i * step // 4) for i in range(4)]))
+    samples = _with_demand(grid.select("interval_start", quarters.alias("_t")), "_t", specials, factors, max(1, step // 4))
+    per = samples.groupBy("interval_start").agg(F.avg("demand_multiplier").alias("avg_multiplier"))
     expected = F.floor(F.lit(base_demand) * F.col("avg_multiplier") * (granularity_minutes / 60.0)).cast("bigint")
-    observed = (events.where(is_type(REQUESTED))
-                .groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / step) * step).alias("interval_start"))
-                .agg(F.count(F.lit(1)).alias("observed_requests")))
+    observed = events.where(is_type(REQUESTED)).groupBy(interval("timestamp").alias("interval_start")).agg(F.count(F.lit(1)).alias("observed_requests"))
     return (per.select("interval_start", "avg_multiplier", expected.alias("expected_rides"))
             .join(observed, "interval_start", "left")
             .select("interval_start", "avg_multiplier", "expected_rides",
@@ -416,32 +381,21 @@ def traffic_descriptor(level: Column) -> Column:
     return (F.when(level < 0.3, "LOW").when(level < 0.6, "MEDIUM").when(level < 0.8, "HIGH").otherwise("SEVERE"))
 
 
-def traffic_index(events: DataFrame, specials: DataFrame) -> DataFrame:
+def traffic_index(events: DataFrame, specials: DataFrame, factors: DataFrame) -> DataFrame:
     """Traffic level of every activity hour with its descriptor and trip delay factor.
 
-    level = hourly level x weekday factor x that date's weather factor x every
-    venue event covering the hour, clipped to 0.05 .. 1.
+    level = hourly level x weekday factor x the factor of every weather and venue event covering the hour, clipped to
+    0.05 .. 1.
     """
-    windows = _event_windows(specials)
-    wmap = F.create_map(*[x for k, v in WEATHER_TRAFFIC.items() for x in (F.lit(k), F.lit(v))])
-    # Weather acts on the whole date it starts on: one factor per date.
-    by_date = (windows.where((F.col("kind") == "weather") & F.col("s").isNotNull())
-               .groupBy(F.to_date("s").alias("_date"))
-               .agg(F.product(F.coalesce(F.try_element_at(wmap, F.col("weather_type")), F.lit(1.0)))
-                    .alias("_wx")))
-    hours = _covering_product(_activity_hours(events), "hour_start", windows, "venue", "_venues")
-    hours = hours.withColumn("_date", F.to_date("hour_start")).join(by_date, "_date", "left")
-    t = F.col("hour_start")
-    kind = F.when(F.weekday(t) >= 5, "weekend").otherwise("weekday")
-    base = _hourly(HOURLY_TRAFFIC, kind, F.hour(t)) * _lookup(WEEKDAY_TRAFFIC, F.weekday(t))
-    weather = F.coalesce(F.col("_wx"), F.lit(1.0))
-    level = F.least(F.greatest(base * weather * F.col("_venues"), F.lit(0.05)), F.lit(1.0))
-    return hours.select("hour_start", level.alias("traffic_level"),
-                        traffic_descriptor(level).alias("traffic_descriptor"),
+    hours = _covering_product(_activity_hours(events), "hour_start", _event_windows(specials), "traffic", "_events")
+    kind = F.when(F.weekday("hour_start") >= 5, "weekend").otherwise("weekday")
+    based = with_base_factor(hours, "hour_start", factors, "traffic", kind, "_base")
+    level = F.least(F.greatest(F.col("_base") * F.col("_events"), F.lit(0.05)), F.lit(1.0))
+    return based.select("hour_start", level.alias("traffic_level"), traffic_descriptor(level).alias("traffic_descriptor"),
                         (1.0 + 1.5 * level).alias("delay_factor"))
 
 
-def surge_pricing(events: DataFrame, specials: DataFrame, drivers_static: DataFrame) -> DataFrame:
+def surge_pricing(events: DataFrame, specials: DataFrame, drivers_static: DataFrame, factors: DataFrame) -> DataFrame:
     """Surge each hour should carry: 1 + clip(demand - 1 + 0.5 / free drivers, 0, 2), 3.0 with none free.
 
     free = fleet size minus distinct drivers assigned in the hour.  Every hour of the ride activity range has a
@@ -451,18 +405,13 @@ def surge_pricing(events: DataFrame, specials: DataFrame, drivers_static: DataFr
     busy = (events.where(is_type(ASSIGNED) & F.col("driver_id").isNotNull())
             .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
             .agg(F.count_distinct("driver_id").alias("busy_drivers")))
-    hours = (_activity_hours(events).join(busy, "hour_start", "left").fillna(0, ["busy_drivers"])
-             .withColumnRenamed("hour_start", "_ws"))
-    j = _with_day_type(hours, "_ws").join(fleet, how="left", on=F.lit(True))
-    j = _covering_product(j, "_ws", _event_windows(specials), "weather", "_weather")
-    t = F.col("_ws")
-    demand = demand_multiplier(t, F.col("_day_type")) * F.col("_weather")
+    hours = _activity_hours(events).join(busy, "hour_start", "left").fillna(0, ["busy_drivers"])
+    j = attach_scalars(_with_demand(hours, "hour_start", specials, factors), fleet)
     free = F.col("fleet") - F.col("busy_drivers")
-    raw = 1.0 + F.least(F.lit(2.0), F.greatest(F.lit(0.0), (demand - 1.0) + 0.5 / free.cast("double")))
+    raw = 1.0 + F.least(F.lit(2.0), F.greatest(F.lit(0.0), (F.col("demand_multiplier") - 1.0) + 0.5 / free.cast("double")))
     surge = F.when(free <= 0, F.lit(3.0)).otherwise(F.round(raw, 1))
-    return j.select(t.alias("window_start"), (t + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                    demand.alias("demand_multiplier"), "busy_drivers", free.alias("free_drivers"),
-                    surge.alias("surge_multiplier"))
+    return j.select(F.col("hour_start").alias("window_start"), (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "demand_multiplier", "busy_drivers", free.alias("free_drivers"), surge.alias("surge_multiplier"))
 
 
 # ---------------------------------------------------------------- vehicles

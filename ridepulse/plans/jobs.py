@@ -427,22 +427,22 @@ def day_type(spark, data_dir):
 
 def demand_index(spark, data_dir):
     t = _t(spark, data_dir)
-    return rules.demand_index(t.ride_events, t.special_events)
+    return rules.demand_index(t.ride_events, t.special_events, t.calendar_factors)
 
 
 def demand_forecast(spark, data_dir):
     t = _t(spark, data_dir)
-    return rules.demand_forecast(t.ride_events, t.special_events)
+    return rules.demand_forecast(t.ride_events, t.special_events, t.calendar_factors)
 
 
 def traffic_index(spark, data_dir):
     t = _t(spark, data_dir)
-    return rules.traffic_index(t.ride_events, t.special_events)
+    return rules.traffic_index(t.ride_events, t.special_events, t.calendar_factors)
 
 
 def surge_pricing(spark, data_dir):
     t = _t(spark, data_dir)
-    return rules.surge_pricing(t.ride_events, t.special_events, t.drivers_static)
+    return rules.surge_pricing(t.ride_events, t.special_events, t.drivers_static, t.calendar_factors)
 
 
 def vehicle_class(spark, data_dir):

@@ -201,7 +201,14 @@ ZONES = T.StructType([
     T.StructField("address_templates", T.ArrayType(T.StringType())),
 ])
 
+#: Factors of the city's demand and traffic models by hour, weekday (0 = Monday) and month.
+CALENDAR_FACTORS = T.StructType([
+    T.StructField("model", T.StringType()), T.StructField("kind", T.StringType()), T.StructField("day_type", T.StringType()),
+    T.StructField("number", T.LongType()), T.StructField("factor", T.DoubleType()),
+])
+
 TABLE_SCHEMAS = {
+    "calendar_factors": CALENDAR_FACTORS,
     "ride_events": RIDE_EVENT,
     "ride_messages": TOPIC_RECORD,
     "special_messages": TOPIC_RECORD,

@@ -256,21 +256,30 @@ def test_weather_and_venue_windows_scale_demand_and_traffic(spark):
     weather[names.index("event_start")] = "2026-03-16 13:00:00"
     weather[names.index("event_end")] = "2026-03-16 15:00:00"
     weather[names.index("demand_factor")] = 1.5
+    weather[names.index("traffic_factor")] = 1.25
     concert = list(venue("Made-up Concert", "concert", 40.0, -3.0, arrivals_start="2026-03-16 16:00:00"))
     concert[names.index("departures_end")] = "2026-03-16T17:00:00"
     ev = rides(spark, [ride_row("e1", "r1", "RIDE_REQUESTED", 0), ride_row("e2", "r2", "RIDE_REQUESTED", 5 * 3600)])
     with_events = specials(spark, [tuple(weather), tuple(concert)])
-    none = specials(spark, [])
-    demand = {r.hour_start.hour: r for r in rules.demand_index(ev, with_events).collect()}
+    # A Monday in March; other days, hours and months have factors that must not count.
+    rows = [("demand", "hour", kind, h, h / 10) for h in range(24) for kind in ("weekday", "weekend")] + [
+        ("demand", "weekday", "all", 0, 1.1), ("demand", "weekday", "all", 1, 9.0), ("demand", "month", "all", 3, 0.5),
+        ("traffic", "hour", "weekday", 13, 0.4), ("traffic", "hour", "weekday", 16, 0.3), ("traffic", "weekday", "all", 0, 0.9)]
+    factors = spark.createDataFrame(rows, "model string, kind string, day_type string, number long, factor double")
+    demand = {r.hour_start.hour: r for r in rules.demand_index(ev, with_events, factors).collect()}
     assert sorted(demand) == [12, 13, 14, 15, 16, 17]
     for h, r in demand.items():
-        factor = 1.5 if 13 <= h <= 15 else 1.0
-        assert r.demand_multiplier == pytest.approx(r.base_multiplier * factor)
-    plain = {r.hour_start.hour: r.traffic_level for r in rules.traffic_index(ev, none).collect()}
-    busy = {r.hour_start.hour: r.traffic_level for r in rules.traffic_index(ev, with_events).collect()}
-    for h in plain:
-        factor = 1.2 * (1.8 if h in (16, 17) else 1.0)
-        assert busy[h] == pytest.approx(min(max(plain[h] * factor, 0.05), 1.0))
+        assert r.base_multiplier == pytest.approx(h / 10 * 1.1 * 0.5)
+        assert r.demand_multiplier == pytest.approx(r.base_multiplier * (1.5 if 13 <= h <= 15 else 1.0))
+    traffic = {r.hour_start.hour: r.traffic_level for r in rules.traffic_index(ev, with_events, factors).collect()}
+    assert traffic[13] == pytest.approx(0.4 * 0.9 * 1.25) and traffic[16] == pytest.approx(0.3 * 0.9 * 1.8)
+    assert traffic[12] == pytest.approx(0.9) and traffic[14] == 1.0
+    forecast = rules.demand_forecast(ev, with_events, factors, base_demand=200, granularity_minutes=30).orderBy("interval_start").collect()
+    assert [(r.interval_start.hour, r.interval_start.minute) for r in forecast] == [(h, m) for h in range(12, 17) for m in (0, 30)] + [(17, 0)]
+    assert [r.observed_requests for r in forecast] == [1] + [0] * 9 + [1]
+    assert forecast[0].expected_rides == int(200 * 1.2 * 1.1 * 0.5 / 2)
+    # The rain ends at 15:00, which is the first of four times in that half hour.
+    assert forecast[6].avg_multiplier == pytest.approx(1.5 * 1.1 * 0.5 * (1.5 + 3) / 4)
 
 
 def test_jobs_count_hours_in_utc_whatever_the_session_says(spark, sf0001):

@@ -68,7 +68,9 @@ def test_surge_covers_hours_without_assignments(spark):
     events = rides(spark, [ride_row("e1", "R1", "RIDE_REQUESTED", 0), ride_row("e2", "R1", "DRIVER_ASSIGNED", 60, driver_id="D1"),
                            ride_row("e3", "R2", "RIDE_REQUESTED", 3 * 3600)])
     fleet = drivers_static(spark, [("D1", "Test Car", "Economy", "gas"), ("D2", "Test Car", "Economy", "gas")])
-    rows = rules.surge_pricing(events, specials(spark, []), fleet).orderBy("window_start").collect()
+    factors = spark.createDataFrame([("demand", "hour", "weekday", h, 2.5) for h in (12, 13)], "model string, kind string, day_type string, number long, factor double")
+    rows = rules.surge_pricing(events, specials(spark, []), fleet, factors).orderBy("window_start").collect()
+    assert [r.surge_multiplier for r in rows] == [3.0, 2.8, 1.3, 1.3]
     assert [(r.busy_drivers, r.free_drivers) for r in rows] == [(1, 1), (0, 2), (0, 2), (0, 2)]
     assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
 

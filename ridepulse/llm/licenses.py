@@ -3,12 +3,14 @@
 A notice may have up to ``k`` character edits.  Split into ``k + 1`` pieces, at
 least one piece must then stand unchanged, so exact search for the pieces finds
 every candidate place.  There the ``regex`` library matches the whole notice
-with a bounded number of errors, which verifies the edits and gives the span.
+with a bounded number of errors, which verifies the edits and gives the span.  The
+words that tell one license from another must stand there.
 Texts are compared as lower-case words with single spaces.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,15 +26,22 @@ IS_GAP = byte_set(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Short notices, their label and the edits they may have (about one in twelve characters).
+#: Short notices, their label, the edits they may have (about one in twelve characters), and the words that tell the
+#: license from others, which must stand there (a regular expression, for look-alike letters and dots).
 NOTICES = (
-    ("released under the mit license", "mit", 2),
-    ("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
-    ("licensed under the apache license version 2 0", "apache", 3),
-    ("licensed under the gnu general public license version 3", "gpl", 4),
-    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", 7),
-    ("licensed under cc by nc 4 0", "cc-by-nc", 2),
-    ("licensed under the mozilla public license version 2 0", "mpl", 4),
+    ("released under the mit license", "mit", 2, "m[i1l]t"),
+    ("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6, "free of charge"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "isc", 8, "without fee"),
+    ("released under the isc license", "isc", 2, "isc"),
+    ("licensed under the apache license version 2 0", "apache", 3, "apache"),
+    ("licensed under the gnu general public license version 3", "gpl", 4, "gnu general"),
+    ("licensed under the gnu lesser general public license version 3", "lgpl", 4, "lesser"),
+    ("licensed under the gnu affero general public license version 3", "agpl", 4, "affero"),
+    ("redistribution and use in source and binary forms with or without modification are permitted", "bsd", 7, "binary"),
+    *((f"licensed under cc {parts} 4 0", f"cc-{parts.replace(' ', '-')}", 2, f"c ?c {parts} 4")
+      for parts in ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")),
+    ("licensed under the mozilla public license version 2 0", "mpl", 4, "mozilla"),
+    ("licensed under the eclipse public license version 2 0", "epl", 4, "eclipse"),
 )
 
 FIELDS = "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, notices string"
@@ -62,8 +71,8 @@ def _places(text: bytes, part: bytes) -> Iterator[int]:
 def find_notices(text: bytes, bounds: np.ndarray) -> list[tuple[int, str, int, int, int, int]]:
     """``document, label, start byte, end byte, edits, length`` of the notices in documents that ``bounds`` delimit."""
     found = []
-    for notice, label, edits in NOTICES:
-        windows = set()
+    for notice, label, edits, words in NOTICES:
+        windows, exact = set(), re.compile(rf"(?<![^ ]){words}(?![^ ])".encode())
         for offset, part in pieces(notice, edits):
             for at in _places(text, part):
                 row = int(np.searchsorted(bounds, at, side="right")) - 1
@@ -71,7 +80,7 @@ def find_notices(text: bytes, bounds: np.ndarray) -> list[tuple[int, str, int, i
         upto = -1
         for row, start, end in sorted(windows):
             match = _pattern(notice, edits).search(text, max(start, upto), end) if end > upto else None
-            if match:
+            if match and exact.search(text, match.start(), match.end()):
                 upto = match.end()
                 found.append((row, label, match.start(), match.end(), sum(match.fuzzy_counts), len(notice)))
     return found

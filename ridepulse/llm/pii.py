@@ -7,8 +7,8 @@ instances.  Patterns and instances form a graph that Spark scores in turns: a
 pattern is as reliable as the instances it introduces, an instance as the best
 pattern that introduces it.  Reliable patterns then point out identifiers that
 no form covers, such as a customer number after the same words.  What they
-introduce counts as known from then on and may make further patterns reliable,
-until no new one is.
+introduce is trusted a little less and may make further patterns reliable, until
+no new one is.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 SPACE = re.compile(r"[\x20\x09-\x0D]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Amounts, such as 60,000, $1.50 or 12.5%, identify nobody.
+AMOUNT = re.compile(r"[^\w]*(?:[0-9]{1,3}(?:[,.][0-9]{3})+(?:[.,][0-9]+)?|[0-9]+[.,][0-9]+)[^\w]*")
 OCCURRENCE = "struct<pattern:string,instance:string,start:int,end:int,seed:boolean>"
 OCCURRENCES = pa.list_(pa.struct([("pattern", pa.string()), ("instance", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("seed", pa.bool_())]))
 
@@ -77,6 +79,17 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def words_before(text: str, end: int) -> list[str]:
+    """The last two words that end before ``end``, as a whole, however long they are."""
+    size = 60
+    while True:
+        # Of three words in sight, the last two are whole.
+        words = text[max(0, end - size):end].split()
+        if len(words) > 2 or size >= end:
+            return words[-2:]
+        size *= 4
+
+
 def occurrences(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, bool]]:
     """Pieces with a digit or an at sign after two words: the words, the piece, its place and whether its form is known."""
     out, upto, known = [], 0, sorted(known, key=lambda s: s[1])
@@ -92,8 +105,8 @@ def occurrences(text: str, known: list[tuple[str, int, int]]) -> list[tuple[str,
         seed = k < len(known) and known[k][1] < end
         if seed:
             end = max(end, known[k][2])
-        words = text[max(0, begin - 60):begin].split()[-2:]
-        if len(words) == 2 and end - begin >= 5 and not any(MARK.search(w) for w in words):
+        words = words_before(text, begin)
+        if len(words) == 2 and end - begin >= 5 and (seed or not AMOUNT.fullmatch(text, begin, end)) and not any(MARK.search(w) for w in words):
             out.append((" ".join(words).lower(), text[begin:end], begin, end, seed))
         upto = end
         mark = MARK.search(text, end)
@@ -116,39 +129,40 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def score_patterns(edges: DataFrame, turns: int = TURNS) -> DataFrame:
-    """``pattern, score, instances`` from distinct ``pattern, instance, seed``.
+    """``pattern, score, instances`` from distinct ``pattern, instance, trust``.
 
-    Seeds have score 1.  In each turn a pattern gets the mean score of its instances, and an unknown instance the
-    score of its best pattern.  The first turn counts unknown instances as 0.
+    In each turn a pattern gets the mean score of its instances, and an instance without trust of its own the score of
+    its best pattern.  The first turn counts such instances as 0.
     """
-    scored = edges.select("pattern", "instance", "seed", F.col("seed").cast("double").alias("score"))
+    scored = edges.select("pattern", "instance", "trust", F.col("trust").alias("score"))
     for _ in range(turns - 1):
         patterns = scored.groupBy("pattern").agg(F.avg("score").alias("p"))
         best = scored.join(patterns, "pattern").groupBy("instance").agg(F.max("p").alias("best"))
         scored = scored.join(best, "instance").select(
-            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("best")).alias("score")).checkpoint()
-    return scored.groupBy("pattern").agg(F.avg("score").alias("score"), F.count("*").alias("instances"), F.max("seed").alias("seeded"))
+            "pattern", "instance", "trust", F.when(F.col("trust") > 0, F.col("trust")).otherwise(F.col("best")).alias("score")).checkpoint()
+    return scored.groupBy("pattern").agg(F.avg("score").alias("score"), F.count("*").alias("instances"))
 
 
 def reliable_patterns(edges: DataFrame) -> DataFrame:
-    """``pattern`` of all reliable patterns, from distinct ``pattern, instance, seed``.
+    """``pattern, score`` of all reliable patterns, from distinct ``pattern, instance, seed``.
 
-    The instances of reliable patterns become seeds for all patterns that share them; this repeats until no pattern is
-    added.  A reliable pattern's own instances are then all seeds, so it stays reliable.
+    Seeds are trusted fully.  What a reliable pattern introduces is trusted as far as the pattern was when it became
+    reliable, and may make further patterns reliable; this repeats until none is added.  Trust thus falls with each step
+    from the seeds.
     """
-    known, before = edges.checkpoint(), 0
+    known, before = edges.select("pattern", "instance", F.col("seed").cast("double").alias("trust")).checkpoint(), 0
     while True:
         # Patterns that introduce nothing known have score 0.
-        reached = known.where("seed").select("pattern").distinct()
+        reached = known.where("trust > 0").select("pattern").distinct()
         patterns = score_patterns(known.join(reached, "pattern")).where(
-            (F.col("score") >= LEAST_SCORE) & (F.col("instances") >= LEAST_INSTANCES)).select("pattern").checkpoint()
+            (F.col("score") >= LEAST_SCORE) & (F.col("instances") >= LEAST_INSTANCES)).select("pattern", "score").checkpoint()
         now = patterns.count()
         if now == before:
             return patterns
         before = now
-        taught = known.join(patterns, "pattern").select("instance").distinct().withColumn("taught", F.lit(True))
+        taught = known.join(patterns, "pattern").groupBy("instance").agg(F.max("score").alias("taught"))
         known = known.join(taught, "instance", "left").select(
-            "pattern", "instance", (F.col("seed") | F.coalesce("taught", F.lit(False))).alias("seed")).checkpoint()
+            "pattern", "instance", F.when(F.col("trust") > 0, F.col("trust")).otherwise(F.coalesce("taught", F.lit(0.0))).alias("trust")).checkpoint()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -160,7 +174,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = scan(docs).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     each = found.select("row", F.explode("found").alias("o")).select("row", "o.*")
     edges = each.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    new = (each.where("not seed").join(reliable_patterns(edges), "pattern").groupBy("row")
+    new = (each.where("not seed").join(reliable_patterns(edges).select("pattern"), "pattern").groupBy("row")
            .agg(F.collect_list(F.struct(F.lit("context").alias("kind"), "start", "end")).alias("new")))
     none = F.array().cast(f"array<{SPAN}>")
     return found.join(new, "row", "left").select("doc_id", "base", F.concat("base", F.coalesce("new", none)).alias("spans"))

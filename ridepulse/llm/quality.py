@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from ridepulse.session import ensure_checkpoint_dir
 
 GAP = r"[ \t\n\x0B\f\r]+"
+#: All but characters of scripts that are written without spaces between words.
+UNSPACED = r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]+"
 WINDOW = 8
 #: Word variety is measured in blocks of so many words, for any text repeats more of its words the longer it is.
 BLOCK = 1000
@@ -109,7 +111,9 @@ def measure(docs: DataFrame) -> DataFrame:
         "repeated_line_share": _ratio(F.col("n_dup_lines"), F.col("q_n_lines")),
         "words_seen_before_share": _ratio(n - F.col("q_distinct"), n),
         "stutter_share": _ratio(F.col("q_stutters"), n),
-        "word_length_off": F.abs(_ratio(F.col("word_chars"), n) - 5.5),
+        # Runs between spaces are no words in scripts that don't use spaces, so their length says nothing there.
+        "word_length_off": F.when((F.col("word_chars") > 8 * n) & (2 * F.length(F.regexp_replace(text, UNSPACED, "")) > F.col("word_chars")), 0.0)
+        .otherwise(F.abs(_ratio(F.col("word_chars"), n) - 5.5)),
     }).drop("q_hashes", "q_windows", "q_sorted", "q_places", "q_capitals", "q_marks", "q_distinct",
              "q_stutters", "q_n_lines")
 
@@ -167,10 +171,15 @@ def judge(measured: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass the base rules and are more likely good than not; null and empty texts go."""
+    """The documents that pass the base rules and are more likely good than not; null and empty texts go.
+
+    Repeated rows are judged alike, and all columns come back as they were, whatever their names.
+    """
+    # Under numbered names, no column clashes with a measurement.
+    own = {name: "text" if name == "text" else f"q_own_{i}" for i, name in enumerate(docs.columns)}
     # The row number keeps Spark from moving the filter below the measurements, which it would then repeat many times.
-    judged = judge(measure(docs)).withColumn("q_row", F.monotonically_increasing_id())
-    return judged.where(F.col("kept") & (F.col("q_row") >= 0)).select(*docs.columns)
+    judged = judge(measure(docs.toDF(*own.values()))).withColumn("q_row", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("q_row") >= 0)).select(*[F.col(inner).alias(name) for name, inner in own.items()])
 
 
 def quality_verdicts(spark, data_dir: str) -> DataFrame:

@@ -48,6 +48,8 @@ WEAK = {
     "endpoint": re.compile(
         PART + r"""(?:host(?:name)?|server|endpoint|url|jdbc|dsn)["']?\x20?[:=]\x20?["']?([\w./:@?&=%+-]{4,})""", re.I | re.A),
 }
+#: User, password and host inside an address, as in ``https://user:password@host``.
+ADDRESS = re.compile(r"://([^\s:/@]+):([^\s/@]+)@([\w.-]+)")
 #: The parts that a strong secret stands for when candidates look for partners.
 STANDS_FOR = {"assign": "credential", "hex": "credential", "access": "identifier"}
 
@@ -66,7 +68,10 @@ def weak_spans(text: str) -> list[tuple[str, int, int]]:
     """Values that may be parts of a credential."""
     if "=" not in text and ":" not in text:
         return []
-    return [(kind, *m.span(1)) for kind, pattern in WEAK.items() for m in pattern.finditer(text)]
+    found = [(kind, *m.span(1)) for kind, pattern in WEAK.items() for m in pattern.finditer(text)]
+    if "://" in text:
+        found += [(kind, *m.span(i)) for m in ADDRESS.finditer(text) for i, kind in enumerate(PARTS, 1)]
+    return found
 
 
 def scan(docs: DataFrame) -> DataFrame:

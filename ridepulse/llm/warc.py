@@ -11,6 +11,7 @@ from __future__ import annotations
 import struct
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 import zstandard
@@ -26,6 +27,10 @@ DICTIONARY_BYTES = 64 << 10
 BUFFER_BYTES = 4 << 20
 SAMPLES = 400
 LEVEL = 3
+#: What stands before a page in its record, as the response to a request.
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
+#: The kind of revisit whose payload is that of another record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Shorter payloads are always stored.
 LEAST_SHARED = 1000
 
@@ -47,17 +52,27 @@ def classify(pages: DataFrame) -> DataFrame:
         "page_id", "url", "payload", "digest", F.when(F.col("last") != F.col("page_id"), F.col("last")).alias("refers_to"))
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit has no block."""
+def record_id(run: uuid.UUID, page_id: int | None) -> str:
+    """The id of a page's record in one run of the writer; any task can name it."""
+    return f"<{(uuid.uuid4() if page_id is None else uuid.uuid5(run, str(page_id))).urn}>"
+
+
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+           run: uuid.UUID = uuid.NAMESPACE_URL, date: str = "1970-01-01T00:00:00Z") -> bytes:
+    """One WARC 1.1 record: an HTTP response with the page, or a revisit without a block."""
     target = (url or "").replace("\r", "%0D").replace("\n", "%0A")
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-             f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Target-URI: {target}",
-             f"WARC-Payload-Digest: sha1:{digest}", f"X-Payload-Length: {len(payload)}"]
-    if refers_to is not None:
-        lines.append(f"WARC-Refers-To: <urn:page:{refers_to}>")
-        payload = b""
-    head = "\r\n".join([*lines, f"Content-Length: {len(payload)}"]).encode()
-    return head + b"\r\n\r\n" + payload + b"\r\n\r\n"
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {record_id(run, page_id)}",
+             f"WARC-Date: {date}", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest}", "Content-Type: application/http; msgtype=response",
+             f"X-Payload-Length: {len(payload)}"]
+    if page_id is not None:
+        lines.append(f"X-Page-ID: {page_id}")
+    if refers_to is None:
+        block = HTTP_HEAD + payload
+    else:
+        lines += [f"WARC-Profile: {SAME_PAYLOAD}", f"WARC-Refers-To: {record_id(run, refers_to)}", f"X-Refers-To-Page: {refers_to}"]
+        block = b""
+    head = "\r\n".join([*lines, f"Content-Length: {len(block)}"]).encode()
+    return head + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def parse(raw: bytes) -> tuple[dict[str, str], bytes]:
@@ -122,17 +137,19 @@ def write_archives(pages: DataFrame, folder: str) -> list[str]:
     own and only finished ones are returned, so a lost executor leaves at most an unused file.
     """
     ship_package(pages.sparkSession)
+    this_run, date = uuid.uuid4(), datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyarrow import fs
 
-        rows = (record(*row) for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        rows = (record(*row, this_run, date) for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
         frames = compress(rows)
         first = next(frames, None)
         if first is not None:
             store, path = fs.FileSystem.from_uri(folder)
             name = f"{uuid.uuid4().hex}.warc.zst"
-            with store.open_output_stream(f"{path}/{name}") as out:
+            # By its name the file would be compressed once more, as a whole.
+            with store.open_output_stream(f"{path}/{name}", compression=None) as out:
                 out.write(first)
                 for frame in frames:
                     out.write(frame)
@@ -150,8 +167,7 @@ def read_archives(spark, archives: list[str]) -> DataFrame:
     ship_package(spark)
 
     def number(text: str | None) -> int | None:
-        digits = (text or "").removeprefix("<urn:page:").rstrip(">")
-        return int(digits) if digits else None
+        return int(text) if text else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
@@ -162,13 +178,13 @@ def read_archives(spark, archives: list[str]) -> DataFrame:
             for archive in batch.column(0).to_pylist():
                 store, path = fs.FileSystem.from_uri(archive)
                 rows = []
-                with store.open_input_stream(path) as stream:
+                with store.open_input_stream(path, compression=None) as stream:
                     for fields, block in read_archive(stream):
                         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-                        if fields["WARC-Type"] == "response" and hashlib.sha1(block).hexdigest() != digest:
+                        if fields["WARC-Type"] == "response" and hashlib.sha1(block.removeprefix(HTTP_HEAD)).hexdigest() != digest:
                             raise ValueError(f"{archive}: a payload doesn't match its digest")
-                        rows.append((number(fields["WARC-Record-ID"]), int(fields["X-Payload-Length"]), digest,
-                                     fields["WARC-Type"], number(fields.get("WARC-Refers-To"))))
+                        rows.append((number(fields.get("X-Page-ID")), int(fields["X-Payload-Length"]), digest,
+                                     fields["WARC-Type"], number(fields.get("X-Refers-To-Page"))))
                 for first in range(0, len(rows), 10_000):
                     columns = zip(*rows[first:first + 10_000], strict=True)
                     kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())

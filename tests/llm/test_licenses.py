@@ -32,3 +32,13 @@ def test_phrases_and_notices(make_docs):
     assert [rows[i].labels for i in range(5, 10)] == ["mit", "cc-by-nc", "bsd", "", "apache,cc-by-nc"]
     assert rows[5].notices == "mit:0:5" and 0.9 < rows[5].score < 1 and rows[8].score == 0
     assert licenses.find_licenses(make_docs({0: "x"}).limit(0)).count() == 0
+
+
+def test_each_license_gets_its_own_label(make_docs):
+    texts = {"Licensed under CC BY 4.0": "cc-by", "Licenced under CC BY-SA 4.0": "cc-by-sa", "licensed under CC-BY-ND-4.0": "cc-by-nd",
+             "Licensed undr CC BY-NC 4.0": "cc-by-nc", "Licensed under CC BY-NC-SA 4.0": "cc-by-nc-sa", "Licensed under CC BY-NC-ND 4.0": "cc-by-nc-nd",
+             "Licensed under the GNU Lesser General Public Licence, version 3": "lgpl", "Licensed under the GNU Afero General Public License": "gpl",
+             "Licensed under the GNU Affero General Public Licence version 3": "agpl", "Released under the ISC Licence": "isc", "Released under the XIT License": "",
+             "Licensed under the Eclipse Public License, Version 2.0": "epl", "Permission is hereby granted, free of charge, to any person obtaining copies": "mit"}
+    rows = {r.doc_id: r.labels for r in licenses.find_licenses(make_docs(dict(enumerate(texts)))).collect()}
+    assert {text: rows[i] for i, text in enumerate(texts)} == texts

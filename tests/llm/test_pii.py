@@ -53,3 +53,18 @@ def test_context_reaches_patterns_without_any_known_form(make_docs):
     for i, text in enumerate(texts):
         expected = [w for w in text.split() if w[:2] in ("C-", "Z-")]
         assert found[i] == expected, text
+
+
+def test_patterns_do_not_drift_to_ordinary_numbers(make_docs):
+    numbers = ["10,000", "20,000", "30,000", "40,000", "50,000"]
+    texts = [f"Some words and you can write to jane.{i}@example.com about it" for i in range(40)] + [f"They write to {n} people" for n in numbers]
+    texts += [f"It has more than {n} seats" for n in (*numbers, "60,000")]
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(make_docs(dict(enumerate(texts)))).collect()}
+    assert all(s.kind != "context" for i in range(45, len(texts)) for s in found[i])
+
+
+def test_context_after_very_long_words(make_docs):
+    long = "w" * 70
+    texts = [f"see {long} contact jane.{i}@example.com now" for i in range(8)] + [f"see {long} contact ID-4471 now", f"see {'v' * 70} contact ID-4471 now"]
+    found = {r.doc_id: [(s.kind, s.start) for s in r.spans] for r in pii.find_personal_data(make_docs(dict(enumerate(texts)))).collect()}
+    assert found[8] == [("context", 83)] and found[9] == []

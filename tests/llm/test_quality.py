@@ -79,3 +79,17 @@ def test_clean_texts_stay_among_a_majority_of_junk():
     prior, weights = quality.learn_rules([(gross, 900), (good, 100)])
     odds = lambda vote: prior + sum(weights[j][quality.LEVELS.index(v)] for j, v in enumerate(vote))
     assert odds(good) > 0 > odds(gross)
+
+
+def test_scripts_without_spaces_are_kept(make_docs):
+    """Made-up Chinese, Japanese and Thai texts with a space after each clause, among other clean texts."""
+    rng = random.Random(6)
+    letters = {"zh": range(0x4E00, 0x5E00), "ja": range(0x3041, 0x3097), "th": range(0x0E01, 0x0E2F)}
+    texts = [" ".join("".join(chr(rng.choice(span)) for _ in range(rng.randrange(15, 35))) for _ in range(60)) for span in letters.values() for _ in range(8)]
+    texts += [prose(rng, 100) for _ in range(40)] + ["".join(rng.choice("abcdefgh") for _ in range(900)) + " " + " ".join("x" * 30 for _ in range(30))]
+    docs = make_docs(dict(enumerate(texts))).selectExpr("*", "7 as quality", "-1 as n_words", "'own' as kept")
+    kept = quality.keep_good(docs)
+    assert kept.columns == docs.columns
+    rows = kept.collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts) - 1))
+    assert {(r.quality, r.n_words, r.kept) for r in rows} == {(7, -1, "own")}

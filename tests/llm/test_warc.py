@@ -36,3 +36,17 @@ def test_records_are_frames_behind_a_dictionary():
         assert raw[:4] == (0x184D2A5D).to_bytes(4, "little")
         back = list(warc.read_archive(io.BytesIO(raw)))
         assert [b for _, b in back] == [warc.parse(r)[1] for r in some]
+
+
+def test_records_have_the_fields_that_readers_need(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://example.com/{i}", "<p>same page</p>" * 100) for i in range(3)] + [(None, None, "x"), (None, None, "x")],
+                                  "page_id long, url string, html string")
+    records = []
+    for archive in warc.write_archives(pages.repartition(2), f"file://{tmp_path}/pages"):
+        with open(archive.removeprefix("file://"), "rb") as stream:
+            records += warc.read_archive(stream)
+    ids = {fields["WARC-Record-ID"] for fields, _ in records}
+    assert len(ids) == 5 and all({"WARC-Type", "WARC-Date", "Content-Length", "Content-Type"} <= set(fields) for fields, _ in records)
+    revisits = [fields for fields, _ in records if fields["WARC-Type"] == "revisit"]
+    assert len(revisits) == 2 and all(f["WARC-Refers-To"] in ids and f["WARC-Profile"] == warc.SAME_PAYLOAD for f in revisits)
+    assert all(block.startswith(b"HTTP/1.1 200 OK") for fields, block in records if fields["WARC-Type"] == "response")

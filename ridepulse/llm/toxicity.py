@@ -39,6 +39,8 @@ TURNS = 4
 WORST = 3
 #: Harmless words in each turn: so many drawn at random, and as many that look the most toxic.
 HARMLESS = 10_000
+#: Words that are scored at a time while learning.
+CHUNK = 20_000
 THRESHOLD = 0.3
 
 #: Steps to the second and third letter of a subsequence, and its weight: one skipped letter costs two fifths.
@@ -119,40 +121,48 @@ class Machine:
 
 
 class Vocabulary:
-    """Distinct words as rows of weighted subsequences."""
+    """Distinct words.  Their subsequences are many times larger and are found anew for the words at hand."""
 
     def __init__(self, words: list[bytes]) -> None:
-        symbols = np.frombuffer(b"".join(b"\0" + w for w in words), dtype=np.uint8)
-        starts = np.append(np.flatnonzero(symbols == 0), len(symbols))
-        parts = [(np.searchsorted(starts, at, side="right") - 1, number, np.full(len(at), weight, np.float32))
-                 for at, number, weight in subsequences(symbols)]
+        self.symbols = np.frombuffer(b"".join(b"\0" + w for w in words), dtype=np.uint8)
+        self.starts, self.size = np.append(np.flatnonzero(self.symbols == 0), len(self.symbols)), len(words)
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """The score of every word under these weights."""
+        parts = []
+        for first in range(0, self.size, CHUNK):
+            starts = self.starts[first:first + CHUNK + 1]
+            parts.append(word_scores(self.symbols[starts[0]:starts[-1]], starts - starts[0], weights))
+        return np.concatenate(parts)
+
+    def entries(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Subsequences of ``words`` as row, number and weight, ordered by row; each row has length one."""
+        sizes = self.starts[words + 1] - self.starts[words]
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        symbols = self.symbols[np.arange(starts[-1]) + np.repeat(self.starts[words] - starts[:-1], sizes)]
+        parts = [(np.searchsorted(starts, at, side="right") - 1, number, np.full(len(at), weight)) for at, number, weight in subsequences(symbols)]
         rows, numbers, weights = (np.concatenate(x) for x in zip(*parts, strict=True))
         order = np.argsort(rows, kind="stable")
-        self.rows, self.numbers, self.weights, self.size = rows[order].astype(np.int32), numbers[order], weights[order], len(words)
-        self.weights = self.weights / np.sqrt(np.bincount(self.rows, self.weights ** 2, self.size))[self.rows].astype(np.float32)
-        self.first = np.searchsorted(self.rows, np.arange(self.size + 1))
-
-    def similar(self, words: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-        """The kernel between each of ``words`` and each of ``landmarks``."""
-        table, place = self.spread(landmarks)
-        out = np.empty((len(words), len(landmarks)), dtype=np.float32)
-        for at in range(0, len(words), 2000):
-            some = words[at:at + 2000]
-            sizes = self.first[some + 1] - self.first[some]
-            edges = np.cumsum(sizes) - sizes
-            entries = np.arange(sizes.sum()) + np.repeat(self.first[some] - edges, sizes)
-            out[at:at + 2000] = np.add.reduceat(table[place[self.numbers[entries]]] * self.weights[entries, None], edges)
-        return out
+        rows, numbers, weights = rows[order], numbers[order], weights[order]
+        return rows, numbers, weights / np.sqrt(np.bincount(rows, weights ** 2, len(words)))[rows]
+
+    def similar(self, words: np.ndarray, table: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The kernel between each of ``words`` and each landmark of ``spread``."""
+        out = []
+        for at in range(0, len(words), 500):
+            rows, numbers, weights = self.entries(words[at:at + 500])
+            upto = np.cumsum(table[place[numbers]] * weights[:, None], axis=0)
+            out.append(np.diff(upto[np.searchsorted(rows, np.arange(rows[-1] + 1), side="right") - 1], axis=0, prepend=0).astype(np.float32))
+        return np.concatenate(out)
 
     def spread(self, landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The landmarks' weights by subsequence, and the row of each subsequence in that table (0 for all others)."""
-        entries = [np.arange(self.first[w], self.first[w + 1]) for w in landmarks]
-        used = np.unique(self.numbers[np.concatenate(entries)])
+        rows, numbers, weights = self.entries(landmarks)
+        used = np.unique(numbers)
         place = np.zeros(SYMBOLS ** 3, dtype=np.int32)
         place[used] = np.arange(len(used)) + 1
         table = np.zeros((len(used) + 1, len(landmarks)), dtype=np.float32)
-        for j, at in enumerate(entries):
-            np.add.at(table[:, j], place[self.numbers[at]], self.weights[at])
+        np.add.at(table, (place[numbers], rows), weights)
         return table, place
 
 
@@ -176,16 +186,17 @@ def train(clean: pa.Table, toxic: pa.Table, n_clean: int, n_toxic: int, turns: i
     words, said = Vocabulary(every.dictionary.to_pylist()), every.indices.to_numpy()[len(clean):]
     harmless = np.bincount(every.indices.to_numpy()[:len(clean)], clean["n"].to_numpy(), words.size)
     doc, sentence = toxic["doc"].to_numpy(), toxic["sentence"].to_numpy()
-    _, once = np.unique(np.column_stack((doc, said)), axis=0, return_index=True)
-    suspect = np.bincount(said[once], minlength=words.size)
+    once = np.unique(np.unique(doc, return_inverse=True)[1] * words.size + said) % words.size
+    suspect = np.bincount(once, minlength=words.size)
     # Before the first turn, words are as suspicious as the labels of their documents make them.
     score = suspect * np.log((suspect + 0.5) / n_toxic / ((harmless + 0.5) / n_clean))
     landmarks = np.unique(np.concatenate([np.argsort(-x, kind="stable")[:LANDMARKS // 2] for x in (score, suspect + harmless)]))
-    values, vectors = np.linalg.eigh(words.similar(landmarks, landmarks) + 1e-3 * np.eye(len(landmarks)))
-    project = vectors / np.sqrt(np.maximum(values, 1e-3))
     table, place = words.spread(landmarks)
+    values, axes = np.linalg.eigh(words.similar(landmarks, table, place) + 1e-3 * np.eye(len(landmarks)))
+    project = axes / np.sqrt(np.maximum(values, 1e-3))
     drawn = np.random.default_rng(7).permutation(np.flatnonzero(harmless))[:HARMLESS]
-    negative = drawn
+    negative, known = drawn, np.full(words.size, -1)
+    vectors = np.zeros((0, len(landmarks)), dtype=np.float32)
     for _ in range(turns):
         # Each sentence's worst word, then each document's worst sentences.
         order = np.lexsort((said, -score[said], sentence, doc))
@@ -195,10 +206,14 @@ def train(clean: pa.Table, toxic: pa.Table, n_clean: int, n_toxic: int, turns: i
         rank = np.arange(len(lead)) - np.searchsorted(doc[lead], doc[lead])
         positive, times = np.unique(said[lead[rank < WORST]], return_counts=True)
         chosen = np.concatenate((positive, negative))
-        fitted = separate(words.similar(chosen, landmarks) @ project, np.arange(len(chosen)) < len(positive),
+        new = np.unique(chosen[known[chosen] < 0])
+        if len(new):
+            known[new] = len(vectors) + np.arange(len(new))
+            vectors = np.concatenate((vectors, (words.similar(new, table, place) @ project).astype(np.float32)))
+        fitted = separate(vectors[known[chosen]], np.arange(len(chosen)) < len(positive),
                           np.concatenate((times, harmless[negative])))
         weights, bias = (table @ (project @ fitted[:-1]))[place], float(fitted[-1])
-        score = np.bincount(words.rows, words.weights * weights[words.numbers], words.size) + bias
+        score = words.scores(weights) + bias
         clean_words = np.flatnonzero(harmless)
         negative = np.unique(np.concatenate((drawn, clean_words[np.argsort(-score[clean_words], kind="stable")[:HARMLESS]])))
     return weights, bias
@@ -252,8 +267,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> Machine:
                                              names=["doc", "toxic", "sentence", "word"])
 
     said = sample.mapInArrow(read, "doc long, toxic int, sentence long, word binary").where(F.length("word") > 0).checkpoint()
-    clean = said.where("toxic = 0").groupBy("word").agg(F.count("*").alias("n")).orderBy("word").toArrow()
-    toxic = said.where("toxic = 1").select("doc", "sentence", "word").orderBy("doc", "sentence", "word").toArrow()
+    clean = said.where("toxic = 0").groupBy("word").agg(F.count("*").alias("n")).toArrow().sort_by("word")
+    toxic = said.where("toxic = 1").select("doc", "sentence", "word").toArrow().sort_by([(c, "ascending") for c in ("doc", "sentence", "word")])
     taken = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if not len(clean) or not len(toxic):
         share = total.get(1, 0) / max(1, sum(total.values()))

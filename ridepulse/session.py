@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -71,6 +71,13 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "ridepulse", *parts, uuid.uuid4().hex)
 
 
+def saved_table(df: DataFrame, *name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh work folder and read it back, so that several steps can use it at the cost of one."""
+    path = work_path(df.sparkSession, *name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[int] = set()
 
 

@@ -19,7 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.session import ensure_checkpoint_dir
+from ridepulse.llm.text import with_plain_names
+from ridepulse.session import ensure_checkpoint_dir, saved_table
 
 GAP = r"[ \t\n\x0B\f\r]+"
 #: All but characters of scripts that are written without spaces between words.
@@ -173,13 +174,11 @@ def judge(measured: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass the base rules and are more likely good than not; null and empty texts go.
 
-    Repeated rows are judged alike, and all columns come back as they were, whatever their names.
+    Repeated rows are judged alike, and all columns come back as they were, whatever their names.  An empty table stays
+    empty.  The documents are written with their measurements once, because learning comes before judging.
     """
-    # Under numbered names, no column clashes with a measurement.
-    own = {name: "text" if name == "text" else f"q_own_{i}" for i, name in enumerate(docs.columns)}
-    # The row number keeps Spark from moving the filter below the measurements, which it would then repeat many times.
-    judged = judge(measure(docs.toDF(*own.values()))).withColumn("q_row", F.monotonically_increasing_id())
-    return judged.where(F.col("kept") & (F.col("q_row") >= 0)).select(*[F.col(inner).alias(name) for name, inner in own.items()])
+    plain, own = with_plain_names(docs, "text")
+    return judge(saved_table(measure(plain), "quality")).where("kept").select(*own)
 
 
 def quality_verdicts(spark, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ridepulse.llm.components import components
-from ridepulse.llm.text import Block, blocks
-from ridepulse.session import ensure_checkpoint_dir, ship_package
+from ridepulse.llm.text import Block, blocks, with_plain_names
+from ridepulse.session import ensure_checkpoint_dir, saved_table, ship_package
 
 SEED = 42
 BITS = 64
@@ -195,15 +195,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` without near duplicates: of each group, the document with the smallest id (a null id if there is no other)."""
+    """``docs`` without near duplicates: of each group, the document with the smallest id (a null id if there is no other).
+
+    Rows that share this id are ordered by a hash of all their columns but maps, and rows that are equal there count as
+    one.  Null and empty texts form one group with all others of fingerprint zero.  An empty table stays empty.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = with_fingerprint(docs, shingle_words, "simhash_mark")
-    marks = marked.select("doc_id", F.col("simhash_mark").alias("fingerprint")).checkpoint()
-    groups = fingerprint_groups(marks, max_bits).select(
-        F.col("fingerprint").alias("simhash_mark"), F.col("root").alias("simhash_root"),
-        F.col("component_id").alias("simhash_id"))
-    kept = marked.join(groups, "simhash_mark").where(F.col("doc_id").eqNullSafe(F.col("simhash_id")))
-    return kept.dropDuplicates(["simhash_root"]).select(*docs.columns)
+    plain, own = with_plain_names(docs, "doc_id", "text")
+    row = F.xxhash64(*[name for name, kind in plain.dtypes if "map<" not in kind])
+    marked = saved_table(with_fingerprint(plain.withColumn("row", row), shingle_words), "fingerprints")
+    groups = fingerprint_groups(marked.select("doc_id", "fingerprint"), max_bits)
+    least = (marked.select("doc_id", "fingerprint", "row").join(groups, "fingerprint")
+             .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy("root").agg(F.min(F.struct("row", "fingerprint")).alias("first")).select("first.row", "first.fingerprint"))
+    # Joined by row, copies of one text don't meet in one task.
+    return marked.join(least, ["row", "fingerprint"]).dropDuplicates(["row", "fingerprint"]).select(*own)
 
 
 def simhash_groups(spark, data_dir: str) -> DataFrame:

@@ -38,6 +38,12 @@ def document_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["doc_id"], docs["text"])
 
 
+def with_plain_names(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but the ``used`` ones named by number, so none clashes with working columns, and the way back."""
+    own = {name: name if name in used else f"own_{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*own.values()), [F.col(inner).alias(name) for name, inner in own.items()]
+
+
 @dataclass
 class Block:
     """Consecutive documents: their rows, the UTF-8 bytes of their texts and where each text starts."""

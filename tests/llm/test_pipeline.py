@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import corpus_pipeline
+import pytest
 from test_quality import prose
 
 
@@ -27,6 +28,27 @@ def test_from_documents_to_sequences(spark, make_docs, tmp_path):
         assert all(a + n == b for (a, n), (b, _) in zip(sorted(placed), sorted(placed)[1:], strict=False)) and min(placed)[0] == 0
 
 
+def test_goes_on_after_the_last_finished_stage(spark, make_docs, tmp_path, monkeypatch):
+    rng = random.Random(13)
+    make_docs({i: prose(rng, 60) for i in range(20)}).write.parquet(f"{tmp_path}/documents.parquet")
+    calls, stages = [], corpus_pipeline.STAGES
+
+    def watched(number, stage, fails):
+        def run(spark, docs, data_dir):
+            calls.append(number)
+            if fails:
+                raise OSError("stopped on purpose")
+            return stage(spark, docs, data_dir)
+        return run
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(i, stage, i == 3)) for i, (name, stage) in enumerate(stages)])
+    with pytest.raises(OSError, match="on purpose"):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(i, stage, False)) for i, (name, stage) in enumerate(stages)])
+    again = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/run")
+    assert calls == [0, 1, 2, 3, 3, 4] and again.count() > 0
+
+
 def test_empty_table(spark, make_docs, tmp_path):
     make_docs([]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

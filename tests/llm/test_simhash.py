@@ -82,3 +82,12 @@ def test_null_and_repeated_ids_and_empty_table(make_docs):
     assert got == [("7", "7"), ("7", "7"), ("None", "7"), ("None", "None")]
     assert sorted(str(r.doc_id) for r in simhash.keep_one_per_group(docs).collect()) == ["7", "None"]
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_where_ids_and_column_names_repeat(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(7, text, "a", 1), (7, text, "b", 2), (7, text + " more", "c", 3), (9, text, "d", 4), (8, "another text", "e", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string, row int")
+    first = {tuple(r) for r in simhash.keep_one_per_group(docs, max_bits=20).collect()}
+    again = {tuple(r) for r in simhash.keep_one_per_group(docs.repartition(5), max_bits=20).collect()}
+    assert first == again and len(first) == 2 and first <= set(rows) and rows[4] in first

@@ -2,8 +2,13 @@
 
 Each stage takes the documents that the one before it left and returns
 documents with the same columns; the last one returns where every piece of
-every document goes.  ``run`` writes each stage's result as Parquet in the
-checkpoint folder, so a lost executor never repeats earlier stages.
+every document goes.  ``run`` writes each stage's result as Parquet, so a
+lost executor never repeats earlier stages, and a run that was stopped can go
+on in its folder.
+
+Every stage takes rows as they come: null texts count as empty, repeated rows are
+separate documents, an empty table gives an empty result, and columns beyond
+those of the documents pass through.
 """
 
 from __future__ import annotations
@@ -14,15 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.llm import mixing, packing, quality, secrets, simhash
 from ridepulse.session import ensure_checkpoint_dir
+from ridepulse.sources.sinks import latest_version_folder, write_version_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, null and empty texts among them."""
     return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: the one with the smallest id."""
     return simhash.keep_one_per_group(docs)
 
 
@@ -50,12 +56,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table and return the packed pieces."""
-    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table and return the packed pieces.
+
+    Stages that an earlier run finished in ``folder`` are read from there; without a folder, a new one in the
+    checkpoint folder is used.
+    """
+    folder = folder or f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
+        finished = latest_version_folder(spark, f"{folder}/{number}")
+        path = finished or write_version_folder(f"{folder}/{number}")
+        if finished is None:
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -32,7 +32,10 @@ def _s(expr):
 
 
 def ride_facts(events: DataFrame) -> DataFrame:
-    """One row per ride_id with set flags, row counts and gap partial sums."""
+    """One row per ride_id with set flags, row counts, gap partial sums and the clock hours of its requests.
+
+    The figures below take this table as ``facts``, so a caller that wants several of them computes it once.
+    """
     ts = epoch_micros("timestamp")
     utd = F.col("ratings.user_to_driver_rating").cast("double")
     dtu = F.col("ratings.driver_to_user_rating").cast("double")
@@ -80,6 +83,7 @@ def ride_facts(events: DataFrame) -> DataFrame:
         _s(F.when(is_type(COMPLETED), F.col("ride_details.distance_km").cast("double"))).alias("s_dist"),
         F.count(F.when(is_type(COMPLETED), F.col("ride_details.distance_km"))).alias("c_dist"),
         _s("_wait").alias("s_wait"), F.count("_wait").alias("c_wait"),
+        F.collect_set(F.when(is_type(REQUESTED), F.date_trunc("hour", "timestamp"))).alias("request_hours"),
     )
 
 
@@ -93,13 +97,13 @@ def _flags(facts: DataFrame) -> DataFrame:
     )
 
 
-def ride_status_counts(events: DataFrame) -> DataFrame:
+def ride_status_counts(events: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Pending, active, completed and cancelled rides by set algebra on distinct ride ids.
 
     terminal = completed | cancelled; pending = requested - terminal (it includes
     active rides); active = started - terminal.
     """
-    f = _flags(ride_facts(events))
+    f = _flags(facts or ride_facts(events))
     terminal = F.col("com") | F.col("can")
     return f.agg(
         F.count_if(F.col("req") & ~terminal).alias("pending"),
@@ -185,9 +189,9 @@ def _pair_mean(facts: DataFrame, a: str, b: str, scale: float, pairs_name: str,
     )
 
 
-def driver_response_time(events: DataFrame) -> DataFrame:
+def driver_response_time(events: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Mean seconds over every (request, assignment) pair of the same ride."""
-    return _pair_mean(ride_facts(events), "requested", "assigned", MICROS, "pairs",
+    return _pair_mean(facts or ride_facts(events), "requested", "assigned", MICROS, "pairs",
                       "avg_response_seconds")
 
 
@@ -199,9 +203,9 @@ WHERE r.event_type = 'RIDE_REQUESTED' AND a.event_type = 'DRIVER_ASSIGNED'
 """
 
 
-def ride_duration(events: DataFrame) -> DataFrame:
+def ride_duration(events: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Mean minutes over every (start, completion) pair of the same ride."""
-    return _pair_mean(ride_facts(events), "started", "completed", 60 * MICROS, "pairs",
+    return _pair_mean(facts or ride_facts(events), "started", "completed", 60 * MICROS, "pairs",
                       "avg_trip_minutes")
 
 
@@ -257,9 +261,9 @@ FROM m
 """
 
 
-def efficiency_summary(events: DataFrame) -> DataFrame:
+def efficiency_summary(events: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Mean actual/estimated ratio of completed rows and % within estimate."""
-    facts = ride_facts(events)
+    facts = facts or ride_facts(events)
     trips = F.coalesce(F.sum("c_ratio"), F.lit(0)).cast("bigint")
     return facts.agg(
         trips.alias("trips"),
@@ -322,9 +326,9 @@ FROM m, c
 """
 
 
-def ride_kpis(events: DataFrame) -> DataFrame:
+def ride_kpis(events: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """Headline KPIs: row counts, cancellation and acceptance %, satisfaction x 100."""
-    facts = ride_facts(events)
+    facts = facts or ride_facts(events)
     agg = facts.agg(
         F.coalesce(F.sum(F.col("n_started") + F.col("n_arrived")), F.lit(0)).cast("bigint").alias("active_rides"),
         F.coalesce(F.sum("n_requested"), F.lit(0)).cast("bigint").alias("requested_rides"),
@@ -369,9 +373,9 @@ FROM m, c
 """
 
 
-def ride_metrics(events: DataFrame) -> DataFrame:
+def ride_metrics(events: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """The eleven summary metrics of the operations summary."""
-    facts = ride_facts(events)
+    facts = facts or ride_facts(events)
     canceled = F.sum(F.col("n_cancel_user") + F.col("n_cancel_driver"))
     requested = F.sum("n_requested")
     cr = F.coalesce(safe_ratio(canceled, requested) * 100.0, F.lit(0.0))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.functions.columns import (
-    ASSIGNED, COMPLETED, REQUESTED, STARTED, dense_grid, efficiency_ratio, epoch_micros,
+    ASSIGNED, COMPLETED, REQUESTED, dense_grid, efficiency_ratio, epoch_micros,
     is_type, weekday_index, weekday_name,
 )
+from ridepulse.operators.lifecycle import ride_facts
 
 MICROS = 1_000_000.0
 
@@ -27,8 +28,12 @@ def _requests(events: DataFrame) -> DataFrame:
 
 def hourly_requests_dense(events: DataFrame) -> DataFrame:
     """Distinct requested rides per clock hour, every hour from first to last, zero-filled."""
-    counts = (_requests(events).select(F.date_trunc("hour", "timestamp").alias("hour_start"), "ride_id")
-              .groupBy("hour_start").agg(F.count_distinct("ride_id").alias("requests")))
+    return dense_hours(_requests(events).select(F.date_trunc("hour", "timestamp").alias("hour_start"), "ride_id")
+                       .groupBy("hour_start").agg(F.count_distinct("ride_id").alias("requests")))
+
+
+def dense_hours(counts: DataFrame) -> DataFrame:
+    """``hour_start, requests`` with a zero for every hour that is missing between the first and the last."""
     bounds = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
     grid = dense_grid(bounds, "lo", "hi", "hour", "hour_start")
     return (grid.join(counts, "hour_start", "left")
@@ -46,10 +51,14 @@ SELECT g.hour_start, coalesce(c.requests, 0) AS requests FROM g LEFT JOIN c USIN
 
 def hourly_request_stats(events: DataFrame) -> DataFrame:
     """Mean and maximum request rows per observed clock hour, and the number of hours."""
-    counts = (_requests(events).groupBy(F.date_trunc("hour", "timestamp").alias("h"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    return counts.agg(F.avg("n").cast("double").alias("mean_per_hour"),
-                      F.max("n").cast("bigint").alias("max_per_hour"),
+    return hour_stats(_requests(events).groupBy(F.date_trunc("hour", "timestamp").alias("h"))
+                      .agg(F.count(F.lit(1)).alias("requests")))
+
+
+def hour_stats(counts: DataFrame) -> DataFrame:
+    """Mean, maximum and number of the hourly ``requests``."""
+    return counts.agg(F.avg("requests").cast("double").alias("mean_per_hour"),
+                      F.max("requests").cast("bigint").alias("max_per_hour"),
                       F.count(F.lit(1)).alias("hours"))
 
 
@@ -87,7 +96,16 @@ FROM ride_events WHERE event_type = 'RIDE_REQUESTED' GROUP BY 1, 2
 """
 
 
-def _top3(counts: DataFrame, order_col: str, cols: list[str]) -> DataFrame:
+def minute_load(events: DataFrame) -> DataFrame:
+    """Per clock minute: rows, request rows, and the sum and number of efficiency ratios."""
+    ratio = efficiency_ratio()
+    return events.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(is_type(REQUESTED)).alias("requests"),
+        F.sum(ratio).alias("s_ratio"), F.count(ratio).alias("c_ratio"))
+
+
+def top_three(counts: DataFrame, order_col: str, cols: list[str]) -> DataFrame:
+    """The three rows with the most ``requests``, ranked; ties go to the smaller ``order_col``."""
     # counts has at most 24 (hours) or 7 (weekdays) rows: a global window is bounded.
     w = Window.orderBy(F.col("requests").desc(), F.col(order_col).asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -98,7 +116,7 @@ def peak_hours(events: DataFrame) -> DataFrame:
     """The three hours of day with the most request rows; ties to the earlier hour."""
     counts = _requests(events).groupBy(F.hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("requests"))
-    return _top3(counts, "hour", ["hour"])
+    return top_three(counts, "hour", ["hour"])
 
 
 PEAK_HOURS_SQL = """
@@ -113,7 +131,7 @@ def busiest_days(events: DataFrame) -> DataFrame:
     """The three weekdays with the most request rows; ties to the earlier weekday."""
     counts = _requests(events).groupBy(weekday_index("timestamp").alias("wd")).agg(
         F.count(F.lit(1)).alias("requests"))
-    out = _top3(counts, "wd", ["wd"])
+    out = top_three(counts, "wd", ["wd"])
     return out.select("rank", weekday_name(F.col("wd")).alias("weekday_name"), "requests")
 
 
@@ -151,39 +169,37 @@ GROUP BY driver_id
 """
 
 
-def driver_pair_metrics(events: DataFrame) -> DataFrame:
-    """Per driver: response-time and trip-time pair sums and distinct completed rides.
+def driver_parts(events: DataFrame) -> DataFrame:
+    """Per ride and driver: assignments, completions and received ratings, each with its number and sum."""
+    ts, rating = epoch_micros("timestamp"), F.col("ratings.user_to_driver_rating").cast("double")
+    rows = events.where(F.col("driver_id").isNotNull() & (is_type(ASSIGNED, COMPLETED) | rating.isNotNull()))
+    return rows.groupBy("ride_id", "driver_id").agg(
+        F.count_if(is_type(ASSIGNED)).alias("nA"), F.sum(F.when(is_type(ASSIGNED), ts)).alias("sA"),
+        F.count_if(is_type(COMPLETED)).alias("nC"), F.sum(F.when(is_type(COMPLETED), ts)).alias("sC"),
+        F.count(rating).alias("n_rated"), F.sum(rating).alias("s_rated"))
+
+
+def driver_scorecard(events: DataFrame, parts: DataFrame | None = None, facts: DataFrame | None = None) -> DataFrame:
+    """Rated drivers with tier, mean response seconds, completed rides and mean trip minutes.
 
     Pairs are (request, assignment-by-this-driver) and (start, completion-by-this-
-    driver) of one ride; their counts and gap sums come from per-ride and per
-    (ride, driver) partial aggregates, never from materialised pairs.
+    driver) of one ride; their counts and gap sums come from per-ride (``facts``) and per
+    (ride, driver) partial aggregates (``parts``), never from materialised pairs.
     """
-    ts = epoch_micros("timestamp")
-    ride_side = (events.where(is_type(REQUESTED, STARTED)).groupBy("ride_id").agg(
-        F.count_if(is_type(REQUESTED)).alias("nR"), F.sum(F.when(is_type(REQUESTED), ts)).alias("sR"),
-        F.count_if(is_type(STARTED)).alias("nS"), F.sum(F.when(is_type(STARTED), ts)).alias("sS")))
-    drv_side = (events.where(F.col("driver_id").isNotNull() & is_type(ASSIGNED, COMPLETED))
-                .groupBy("ride_id", "driver_id").agg(
-                    F.count_if(is_type(ASSIGNED)).alias("nA"), F.sum(F.when(is_type(ASSIGNED), ts)).alias("sA"),
-                    F.count_if(is_type(COMPLETED)).alias("nC"), F.sum(F.when(is_type(COMPLETED), ts)).alias("sC")))
-    j = drv_side.join(ride_side, "ride_id", "left").fillna(0, ["nR", "sR", "nS", "sS"])
     z = F.lit(0)
-    return j.groupBy("driver_id").agg(
+    rides = (facts or ride_facts(events)).select(
+        "ride_id", F.col("n_requested").alias("nR"), F.coalesce("s_requested", z).alias("sR"),
+        F.col("n_started").alias("nS"), F.coalesce("s_started", z).alias("sS"))
+    j = (parts or driver_parts(events)).join(rides, "ride_id", "left").fillna(0, ["nR", "sR", "nS", "sS"])
+    per = j.groupBy("driver_id").agg(
         F.sum(F.col("nR") * F.col("nA")).alias("resp_pairs"),
         F.sum((F.col("nR") * F.coalesce("sA", z) - F.col("nA") * F.col("sR")).cast("double")).alias("resp_gap"),
         F.sum(F.col("nS") * F.col("nC")).alias("trip_pairs"),
         F.sum((F.col("nS") * F.coalesce("sC", z) - F.col("nC") * F.col("sS")).cast("double")).alias("trip_gap"),
         F.count_if(F.col("nC") > 0).alias("completed_rides"),
-    )
-
-
-def driver_scorecard(events: DataFrame) -> DataFrame:
-    """Rated drivers with tier, mean response seconds, completed rides and mean trip minutes."""
-    tiers = driver_rating_tier(events)
-    pm = driver_pair_metrics(events)
-    j = tiers.join(pm, "driver_id", "left")
-    return j.select(
-        "driver_id", "avg_rating", "tier",
+        F.try_divide(F.sum("s_rated"), F.sum("n_rated").cast("double")).alias("avg_rating"))
+    return per.where(F.col("avg_rating").isNotNull()).select(
+        "driver_id", "avg_rating", rating_tier(F.col("avg_rating")).alias("tier"),
         F.try_divide(F.col("resp_gap"), F.col("resp_pairs").cast("double") * MICROS).alias("avg_response_seconds"),
         F.when(F.col("completed_rides") > 0, F.col("completed_rides")).cast("bigint").alias("completed_rides"),
         F.try_divide(F.col("trip_gap"), F.col("trip_pairs").cast("double") * (60 * MICROS)).alias("avg_trip_minutes"),
@@ -214,9 +230,9 @@ def _tier_frame(spark):
     return spark.createDataFrame([(t, i) for i, t in enumerate(TIERS)], "tier string, _order int")
 
 
-def driver_tier_summary(events: DataFrame) -> DataFrame:
+def driver_tier_summary(events: DataFrame, parts: DataFrame | None = None, facts: DataFrame | None = None) -> DataFrame:
     """Exactly three rows (Gold, Silver, Bronze): driver count and unweighted means."""
-    sc = driver_scorecard(events)
+    sc = driver_scorecard(events, parts, facts)
     agg = sc.groupBy("tier").agg(
         F.count(F.lit(1)).alias("drivers"),
         F.avg("avg_response_seconds").alias("avg_response_seconds"),
@@ -333,9 +349,13 @@ def rolling_efficiency(events: DataFrame, window_minutes: int = 15) -> DataFrame
     aggregate instead of an ordered window over the whole timeline.
     """
     ratio = efficiency_ratio()
-    mm = (events.select(F.date_trunc("minute", "timestamp").alias("minute"), ratio.alias("ratio"))
-          .where(F.col("ratio").isNotNull())
-          .groupBy("minute").agg(F.avg("ratio").alias("minute_ratio")))
+    return rolling_means(events.select(F.date_trunc("minute", "timestamp").alias("minute"), ratio.alias("ratio"))
+                         .where(F.col("ratio").isNotNull())
+                         .groupBy("minute").agg(F.avg("ratio").alias("minute_ratio")), window_minutes)
+
+
+def rolling_means(mm: DataFrame, window_minutes: int = 15) -> DataFrame:
+    """Every minute from the first to the last of ``minute, minute_ratio`` with its trailing mean."""
     contrib = mm.select(
         F.explode(F.sequence(F.col("minute"),
                              F.col("minute") + F.expr(f"INTERVAL {window_minutes - 1} MINUTES"),

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from ridepulse.operators import outliers, segments
+from ridepulse.operators import lifecycle, operations, outliers, segments
 from ridepulse.plans import dashboards, jobs
 from ridepulse.sources import avro
 from ridepulse.sources.tables import RideTables
@@ -76,18 +76,25 @@ def test_user_outlier_rates_count_flagged_rows(spark, sf001):
         assert r.outlier_pct == pytest.approx(100.0 * n / rows if rows else 0.0)
 
 
-def test_dashboard_refresh_holds_every_figure(spark, sf001):
+def test_dashboard_refresh_equals_the_single_figures(spark, sf001):
     events = RideTables(spark, sf001).ride_events
-    page = dashboards.operations_dashboard_refresh(events)
-    rows = {(r.figure, r.key, r.metric): r.value for r in page.collect()}
-    for name, (df, keys) in dashboards.operations_figures(events).items():
-        melted = {(r.figure, r.key, r.metric): r.value for r in dashboards.melt(df, name, keys).collect()}
-        assert melted, name
-        for k, v in melted.items():
-            assert k in rows
-            assert (rows[k] is None and v is None) or rows[k] == pytest.approx(v, nan_ok=True)
-    figures = {f for f, _, _ in rows}
-    assert figures == set(dashboards.operations_figures(events))
+    got = {(r.figure, r.key, r.metric): r.value for r in dashboards.operations_dashboard_refresh(events).collect()}
+    single = {
+        "kpis": (lifecycle.ride_kpis, []), "status_counts": (lifecycle.ride_status_counts, []),
+        "ride_metrics": (lifecycle.ride_metrics, []), "hourly_requests": (operations.hourly_requests_dense, ["hour_start"]),
+        "hourly_request_stats": (operations.hourly_request_stats, []), "hour_of_day": (operations.counts_by_hour_of_day, ["hour"]),
+        "weekday_requests": (operations.requests_by_weekday, ["weekday_name"]), "peak_hours": (operations.peak_hours, ["rank", "hour"]),
+        "busiest_days": (operations.busiest_days, ["rank", "weekday_name"]), "response_time": (lifecycle.driver_response_time, []),
+        "trip_duration": (lifecycle.ride_duration, []), "tier_summary": (operations.driver_tier_summary, ["tier"]),
+        "efficiency": (lifecycle.efficiency_summary, []), "rolling_efficiency": (operations.rolling_efficiency, ["minute"])}
+    want = {}
+    for name, (figure, keys) in single.items():
+        rows = {(r.figure, r.key, r.metric): r.value for r in dashboards.melt(figure(events), name, keys).collect()}
+        assert rows, name
+        want |= rows
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert got[key] == (None if value is None else pytest.approx(value, nan_ok=True)), key
 
 
 def _late_brute_force(rows, delay=20):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from ridepulse.plans import jobs
+import pytest
+
+from ridepulse.operators import segments
+from ridepulse.plans import dashboards, jobs
 
 
 def _plan(df) -> str:
@@ -37,3 +40,13 @@ def test_no_python_udfs_in_analytics(spark, sf001):
 def test_sessions_are_partitioned_by_key(spark, sf001):
     p = _plan(jobs.user_sessions(spark, sf001))
     assert "hashpartitioning(user_id" in p
+
+
+@pytest.mark.parametrize(("job", "module", "scans"), [
+    ("operations_dashboard_refresh", dashboards, 3), ("emissions_dashboard_refresh", dashboards, 1), ("user_feature_matrix", segments, 2)])
+def test_figures_share_their_scans_of_the_ride_events(spark, sf001, monkeypatch, job, module, scans):
+    plans, saved_table = [], module.saved_table
+    monkeypatch.setattr(module, "saved_table", lambda df, *name: plans.append(_plan(df)) or saved_table(df, *name))
+    plans.append(_plan(getattr(jobs, job)(spark, sf001)))
+    lines = [line for plan in plans for line in plan.splitlines()]
+    assert sum("FileScan parquet" in line and "ride_events" in line for line in lines) == scans
